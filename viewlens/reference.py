@@ -1,0 +1,25 @@
+"""Reference SQL of the queries whose answer is fully defined.
+
+Each ``<query>.sql`` file sits beside the module that defines the query. It states the
+query's result in plain DuckDB SQL over views named after the tables, as an independent
+check of the Spark implementation.
+"""
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_FOLDERS = (_HERE / "plans", _HERE / "streaming")
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of one query."""
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text(encoding="utf-8")
+    raise KeyError(name)
