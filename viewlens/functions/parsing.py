@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 # Accepted form of the count token (``\z``: end of input, so a trailing newline is rejected).
 COUNT_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
-# Date part of a dump file name, with the hour when it is followed by ``0000``.
-FILE_TIME = r"pageviews-([0-9]{8})-(?:([0-9]{2})0000)?"
+# The same form, capturing the integer part.
+COUNT_VALUE = r"^(-?[0-9]+)(?:\.[0-9]+)?\z"
+# Date part of a dump file name, with the hour when it is followed by ``0000``:
+# ``pageviews-YYYYMMDD-`` (19 characters) or ``pageviews-YYYYMMDD-HH0000`` (25).
+FILE_TIME = r"pageviews-[0-9]{8}-(?:[0-9]{2}0000)?"
 
 
 def tokens(value: Column) -> Column:
@@ -34,18 +37,28 @@ def count_has_form(tok: Column) -> Column:
 
 
 def parse_count(tok: Column) -> Column:
-    """Integer part of an accepted count token as a long; null on junk or overflow."""
-    integer_part = F.regexp_extract(tok, r"^(-?[0-9]+)", 1)
-    return F.when(count_has_form(tok), integer_part.try_cast("long"))
+    """Integer part of an accepted count token as a long; null on junk or overflow.
+
+    One regex both checks the form and captures the integer part (empty when the form is
+    wrong, which ``try_cast`` turns into null).
+    """
+    return F.regexp_extract(tok, COUNT_VALUE, 1).try_cast("long")
+
+
+def file_time_match(file_name: Column) -> Column:
+    """The first ``pageviews-YYYYMMDD-[HH0000]`` part of a file name, or ``""``."""
+    return F.regexp_extract(file_name, FILE_TIME, 0)
 
 
 def file_date(file_name: Column) -> Column:
     """``yyyyMMdd`` after ``pageviews-`` and before the next ``-``; null if absent or invalid."""
-    digits = F.regexp_extract(file_name, FILE_TIME, 1)
-    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+    match = file_time_match(file_name)
+    return F.when(match != "", F.try_to_date(F.substring(match, 11, 8), "yyyyMMdd"))
 
 
 def file_hour(file_name: Column) -> Column:
     """The two digits after the date when followed by ``0000``; null without a valid date."""
-    digits = F.regexp_extract(file_name, FILE_TIME, 2)
-    return F.when(file_date(file_name).isNotNull() & (digits != ""), digits.try_cast("int"))
+    match = file_time_match(file_name)
+    return F.when(
+        file_date(file_name).isNotNull() & (F.length(match) == 25), F.substring(match, 20, 2).try_cast("int")
+    )

@@ -23,13 +23,26 @@ def exclude_titles(facts: DataFrame, titles: Iterable[str] = HOME_TITLES) -> Dat
     return facts.where(~F.col("page").isin(*titles))
 
 
+def literal_prefixes_regex(prefixes: Iterable[str]) -> str:
+    """Anchored regex matching any of the literal prefixes (each quoted with ``\\Q...\\E``)."""
+    quoted = []
+    for p in prefixes:
+        if "\\E" in p:
+            raise ValueError(f"prefix cannot contain \\E: {p!r}")
+        quoted.append(f"\\Q{p}\\E")
+    return "^(?:" + "|".join(quoted) + ")"
+
+
 def namespace_condition(prefixes: Iterable[str] = NAMESPACE_PREFIXES):
-    """True when the page starts with any of the literal, case-sensitive prefixes."""
-    conds = [F.col("page").startswith(p) for p in prefixes]
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    return cond
+    """True when the page starts with any of the literal, case-sensitive prefixes.
+
+    One anchored regex instead of a chain of ``startswith``: a filter re-evaluates the
+    parsed page for every predicate, so a single test keeps the parse to one pass.
+    """
+    prefixes = list(prefixes)
+    if not prefixes:
+        return F.lit(False)
+    return F.coalesce(F.col("page").rlike(literal_prefixes_regex(prefixes)), F.lit(False))
 
 
 def exclude_namespaces(facts: DataFrame, prefixes: Iterable[str] = NAMESPACE_PREFIXES) -> DataFrame:
