@@ -74,3 +74,25 @@ def run_throughput(ledger: DataFrame) -> DataFrame:
         F.sum("rows_in").alias("rows_in"),
         F.sum("duration_s").alias("seconds"),
     ).withColumn("rows_per_s", F.col("rows_in") / F.col("seconds"))
+
+
+def run_outliers(ledger: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Distinct runs slower than ``factor`` times the median of their kind and parallelism.
+
+    The median comes from a small per-(kind, parallelism) aggregate joined back on its key.
+    """
+    runs = distinct_runs(ledger).withColumn("kind", job_kind(F.col("job")))
+    medians = runs.groupBy("kind", "parallelism").agg(F.median("duration_s").alias("median_s"))
+    return (
+        runs.join(medians, ["kind", "parallelism"])
+        .where(F.col("duration_s") > F.lit(factor) * F.col("median_s"))
+        .select(
+            "run_id",
+            "job",
+            "kind",
+            "parallelism",
+            "duration_s",
+            "median_s",
+            (F.col("duration_s") / F.col("median_s")).alias("ratio"),
+        )
+    )

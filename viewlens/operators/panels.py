@@ -174,3 +174,41 @@ def waiting_app_episodes(counts: DataFrame, step_s: int = STEP_S) -> DataFrame:
         F.count(F.lit(1)).alias("points"),
         F.max("apps").alias("max_waiting"),
     ).drop("_episode")
+
+
+def target_down_episodes(samples: DataFrame) -> DataFrame:
+    """Stretches in which a scrape target reported ``up`` = 0.
+
+    One sample per series and ts (greatest value), nulls ignored. An episode is a maximal
+    run of consecutive samples of a series with value 0; it ends at its last 0 sample and
+    ``recovered_at`` is the next sample (null while still down).
+    """
+    ups = select_series(samples, "up").where(F.col("value").isNotNull())
+    per_scrape = ups.groupBy("series", "ts").agg(F.first("labels").alias("labels"), F.max("value").alias("value"))
+    w = Window.partitionBy("series").orderBy("ts")
+    down = F.col("value") == 0
+    marked = per_scrape.select(
+        "series",
+        "labels",
+        "ts",
+        down.alias("down"),
+        (down & F.coalesce(F.lag("value").over(w) != 0, F.lit(True))).cast("int").alias("_start"),
+        F.lead("ts").over(w).alias("_next_ts"),
+    ).withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    episodes = marked.where("down").groupBy("series", "_episode").agg(
+        F.first("labels").alias("labels"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("samples"),
+        F.max_by("_next_ts", "ts").alias("recovered_at"),
+    )
+    return episodes.select(
+        "series",
+        label(F.col("labels"), "cluster").alias("cluster"),
+        label(F.col("labels"), "job").alias("job"),
+        label(F.col("labels"), "instance").alias("instance"),
+        "start_ts",
+        "end_ts",
+        "samples",
+        "recovered_at",
+    )

@@ -154,3 +154,8 @@ def monitoring_dashboard(spark: SparkSession, tables_dir: str, as_of=None, span:
     )
     points = reduce(DataFrame.unionByName, [live, apps, cpu, mem, net])
     return points.where((F.col("t") >= start) & (F.col("t") <= end))
+
+
+def target_down_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which each scrape target reported down."""
+    return panels.target_down_episodes(samples_of(spark, tables_dir))

@@ -33,3 +33,8 @@ def latest_run_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input rows per second of runs that counted their input."""
     return ledger.run_throughput(_ledger(spark, tables_dir))
+
+
+def run_outliers(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
+    """Runs more than ``factor`` times slower than their kind's median."""
+    return ledger.run_outliers(_ledger(spark, tables_dir), factor)
