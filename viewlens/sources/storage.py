@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def make_dir_exclusive(spark: SparkSession, path: str) -> None:
     """Create a folder, failing if it already exists (write-once outputs)."""
     fs, p = _fs_path(spark, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.sources.schemas import TABLES
+from viewlens.sources.storage import is_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,3 +13,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table with its declared schema (no inference, pruned columns)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the rows of one landing table, new files being new rows.
+
+    The table is either a folder of Parquet files ``<folder>/<name>.parquet/`` or a single
+    file of that name directly in ``folder``.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

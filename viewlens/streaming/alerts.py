@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from viewlens.functions.rules import REQUIRED_SERVICES, WORKER_JOB
 from viewlens.operators.health import missing_array
-from viewlens.sources import schemas
+from viewlens.sources.tables import stream_table
 from viewlens.sources.storage import new_work_dir, path_exists
 from viewlens.streaming.tables import run_to_end, upsert_partitions
 
@@ -104,11 +104,7 @@ def alerts_from(folded: DataFrame, required=REQUIRED_SERVICES) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+    return stream_table(spark, folder, name)
 
 
 def stream_health_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from viewlens.functions.parsing import file_date
 from viewlens.operators import facts as fx
 from viewlens.sources.storage import new_work_dir, path_exists
-from viewlens.streaming.ingest import complete_dumps, landed_table_stream
+from viewlens.streaming.ingest import complete_dumps, dump_lines_stream
 from viewlens.streaming.tables import run_to_end, upsert_partitions
 
 DAILY = T.StructType(
@@ -83,8 +83,8 @@ def maintain_daily_table(lines: DataFrame, table: str, checkpoint: str, availabl
     return run_to_end(writer, checkpoint, available_now)
 
 
-def upsert_daily_page_views(spark: SparkSession, tables_dir: str, work: str | None = None, glob: str = "dump_lines.parquet") -> DataFrame:
+def upsert_daily_page_views(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Fold every landed file of ``tables_dir`` into the daily table and return it."""
     work = work or new_work_dir(spark, "daily_page_views")
-    maintain_daily_table(landed_table_stream(spark, tables_dir, glob, 1), f"{work}/daily", f"{work}/_checkpoint")
+    maintain_daily_table(dump_lines_stream(spark, tables_dir, 1), f"{work}/daily", f"{work}/_checkpoint")
     return daily_page_views(spark, f"{work}/daily")

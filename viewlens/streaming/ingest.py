@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewlens.operators import facts as fx
 from viewlens.sources.schemas import DUMP_LINES, FACTS
 from viewlens.sources.storage import new_work_dir
+from viewlens.sources.tables import stream_table
 from viewlens.streaming.tables import run_to_end
 
 QUARANTINE_COLUMNS = ("month_dir", "file_name", "value", "reason")
@@ -72,14 +73,17 @@ def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
     return spark.read.schema(FACTS).parquet(facts_path).select(*FACTS.fieldNames())
 
 
-def ingest_dumps(
-    spark: SparkSession, tables_dir: str, target: str | None = None, glob: str = "dump_lines.parquet"
-) -> DataFrame:
+def dump_lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the ``dump_lines`` table of ``tables_dir`` (a file or a folder of files)."""
+    return stream_table(spark, tables_dir, "dump_lines", files_per_batch)
+
+
+def ingest_dumps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load every not-yet-loaded landed file of ``tables_dir`` into the fact table at
     ``target`` (a new folder under the shared folder by default) and return the table."""
     target = target or new_work_dir(spark, "facts")
     load_facts(
-        landed_table_stream(spark, tables_dir, glob),
+        dump_lines_stream(spark, tables_dir),
         f"{target}/facts",
         f"{target}/_checkpoint",
         f"{target}/quarantine",
@@ -88,12 +92,12 @@ def ingest_dumps(
 
 
 def stream_ingest_dumps(
-    spark: SparkSession, tables_dir: str, target: str | None = None, glob: str = "dump_lines.parquet", files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, target: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
     """The loader as an unbounded stream, one landed file per micro-batch; drained here
     with an available-now trigger and returned as the committed table."""
     target = target or new_work_dir(spark, "facts_stream")
     load_facts(
-        landed_table_stream(spark, tables_dir, glob, files_per_batch), f"{target}/facts", f"{target}/_checkpoint"
+        dump_lines_stream(spark, tables_dir, files_per_batch), f"{target}/facts", f"{target}/_checkpoint"
     )
     return read_facts(spark, f"{target}/facts")

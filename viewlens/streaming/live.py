@@ -14,9 +14,9 @@ from viewlens.functions.rules import WORKER_JOB
 from viewlens.functions.timegrid import MICROS_PER_DAY, grid_instants, micros_to_ts
 from viewlens.operators import facts as fx, traffic
 from viewlens.operators.timeseries import SPAN_S, STEP_S, select_series
-from viewlens.sources.schemas import METRIC_SAMPLES
 from viewlens.sources.storage import new_work_dir, path_exists
-from viewlens.streaming.ingest import complete_dumps, landed_table_stream
+from viewlens.sources.tables import stream_table
+from viewlens.streaming.ingest import complete_dumps, dump_lines_stream
 from viewlens.streaming.tables import run_to_end, upsert_partitions
 
 PAGE_BUCKETS = 32
@@ -69,10 +69,10 @@ def hourly_totals_from(spark: SparkSession, table: str) -> DataFrame:
     return rows.groupBy("date", "hour").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages"))
 
 
-def stream_hourly_totals(spark: SparkSession, tables_dir: str, work: str | None = None, glob: str = "dump_lines.parquet") -> DataFrame:
+def stream_hourly_totals(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Hourly French totals over everything landed, late files included."""
     work = work or new_work_dir(spark, "hourly_totals")
-    maintain_hour_pages(landed_table_stream(spark, tables_dir, glob, 1), f"{work}/hour_pages", f"{work}/_checkpoint")
+    maintain_hour_pages(dump_lines_stream(spark, tables_dir, 1), f"{work}/hour_pages", f"{work}/_checkpoint")
     return hourly_totals_from(spark, f"{work}/hour_pages")
 
 
@@ -88,11 +88,11 @@ def maintain_page_totals(lines: DataFrame, table: str, checkpoint: str, availabl
 
 
 def stream_top_pages(
-    spark: SparkSession, tables_dir: str, k: int = 100, work: str | None = None, glob: str = "dump_lines.parquet"
+    spark: SparkSession, tables_dir: str, k: int = 100, work: str | None = None
 ) -> DataFrame:
     """Top-k French articles over everything landed so far."""
     work = work or new_work_dir(spark, "top_pages")
-    maintain_page_totals(landed_table_stream(spark, tables_dir, glob, 1), f"{work}/page_totals", f"{work}/_checkpoint")
+    maintain_page_totals(dump_lines_stream(spark, tables_dir, 1), f"{work}/page_totals", f"{work}/_checkpoint")
     totals = _read_or_empty(spark, f"{work}/page_totals", PAGE_TOTALS)
     return traffic.top_k(totals.select("page", "views"), k)
 
@@ -129,9 +129,9 @@ def live_targets_from(spark: SparkSession, table: str) -> DataFrame:
     return rows.groupBy("cluster", micros_to_ts(F.col("t_us")).alias("t")).agg(F.sum("newest.value").alias("live"))
 
 
-def stream_live_targets(spark: SparkSession, tables_dir: str, work: str | None = None, glob: str = "metric_samples.parquet") -> DataFrame:
+def stream_live_targets(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Worker targets up per cluster and instant, maintained as samples land."""
     work = work or new_work_dir(spark, "live_targets")
-    samples = spark.readStream.schema(METRIC_SAMPLES).option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).parquet(tables_dir)
+    samples = stream_table(spark, tables_dir, "metric_samples", 1)
     maintain_live_targets(samples, f"{work}/points", f"{work}/_checkpoint")
     return live_targets_from(spark, f"{work}/points")
