@@ -116,3 +116,12 @@ def test_results_do_not_depend_on_partitioning(lines):
     base = traffic.top_pages(facts).collect()
     assert traffic.top_pages(facts.repartition(7)).collect() == base
     assert traffic.top_pages(facts.coalesce(1)).collect() == base
+
+
+def test_load_pageviews_and_file_time(spark, scratch):
+    from viewlens.sources.dumps import load_pageviews
+
+    facts = load_pageviews(spark, write_dumps(scratch), "2024-01")
+    assert facts.count() == 17
+    timed = fx.with_file_time(spark.createDataFrame([("pageviews-20240101-230000.gz",)], "file_name string"))
+    assert tuple(timed.first()) == ("pageviews-20240101-230000.gz", dt.date(2024, 1, 1), 23)

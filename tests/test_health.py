@@ -92,3 +92,11 @@ def test_stream_alerts_match_batch(spark, scratch):
         6: ["containers_unreachable"],
         7: ["master_unreachable", "targets_unreachable"],
     }
+
+
+def test_reconcile_and_capacity_parts(spark):
+    snaps, containers, targets, workers = _tables(spark)
+    rec = {r.snapshot_id: (r.worker_containers, r.up_worker_targets, r.worker_mismatch) for r in health.reconcile_workers(snaps, containers, targets).collect()}
+    assert rec[1] == (2, 2, False) and rec[2] == (2, 1, True) and rec[6] == (None, 2, None)
+    cap = {r.snapshot_id: (r.alive_workers, r.alive_cores) for r in health.cluster_capacity(snaps, workers).collect()}
+    assert cap[1] == (2, 4) and cap[3] == (2, 2) and cap[5] == (0, 0) and cap[7] == (None, None)

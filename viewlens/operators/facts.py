@@ -43,6 +43,16 @@ def line_prefix_filter(projects: Iterable[str], title: str | None = None) -> Col
     return cond
 
 
+def with_file_time(df: DataFrame) -> DataFrame:
+    """Add ``date`` and ``hour`` taken from ``file_name`` (the file's labels, never shifted)."""
+    return df.withColumns({"date": file_date(F.col("file_name")), "hour": file_hour(F.col("file_name"))})
+
+
+def input_rows(facts: DataFrame) -> int:
+    """Number of well-formed facts (all projects), as recorded in a run's ``rows_in``."""
+    return facts.count()
+
+
 def parse_lines(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Every line with its parsed fields; ``views`` is null when the count is unusable.
 

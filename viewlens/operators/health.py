@@ -50,6 +50,32 @@ def missing_array(seen, required: Iterable[str] = REQUIRED_SERVICES):
     return F.array_sort(F.array_except(req, F.coalesce(seen, F.array().cast("array<string>"))))
 
 
+def reconcile_workers(snapshots: DataFrame, containers: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per snapshot: worker containers, worker targets up, and whether the two differ
+    (null when either list did not answer)."""
+    joined = snapshots.join(container_facts(containers), "snapshot_id", "left").join(
+        target_facts(targets), "snapshot_id", "left"
+    )
+    wc = F.when(F.col("containers_ok"), F.coalesce(F.col("_worker_containers"), F.lit(0)).cast("long"))
+    up = F.when(F.col("targets_ok"), F.coalesce(F.col("_up_targets"), F.lit(0)).cast("long"))
+    return joined.select(
+        "snapshot_id", wc.alias("worker_containers"), up.alias("up_worker_targets"), (wc != up).alias("worker_mismatch")
+    )
+
+
+def cluster_capacity(snapshots: DataFrame, workers: DataFrame) -> DataFrame:
+    """Per snapshot: alive workers, their cores (missing counts as 0) and active applications;
+    null capacity when the master did not answer."""
+    joined = snapshots.join(worker_facts(workers), "snapshot_id", "left")
+    m_ok = F.col("master_ok")
+    return joined.select(
+        "snapshot_id",
+        F.when(m_ok, F.coalesce(F.col("_alive"), F.lit(0)).cast("long")).alias("alive_workers"),
+        F.when(m_ok, F.coalesce(F.col("_cores"), F.lit(0)).cast("long")).alias("alive_cores"),
+        "active_apps",
+    )
+
+
 def health_check(
     snapshots: DataFrame,
     containers: DataFrame,

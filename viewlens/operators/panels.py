@@ -53,11 +53,18 @@ def network_sent(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S)
     return sent.select("cluster", "name", "t", negated.alias("bytes_per_s"))
 
 
+def combine_series(named_frames: dict[str, DataFrame], label_col: str = "direction") -> DataFrame:
+    """Stack several results with the same columns, each tagged with its label."""
+    frames = [df.withColumn(label_col, F.lit(name)) for name, df in named_frames.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def network_traffic(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
     """Received and sent rates stacked into one result labelled by ``direction``."""
-    rx = network_received(samples, span_s, step_s).withColumn("direction", F.lit("received"))
-    tx = network_sent(samples, span_s, step_s).withColumn("direction", F.lit("sent"))
-    return rx.unionByName(tx).select("cluster", "name", "direction", "t", "bytes_per_s")
+    stacked = combine_series(
+        {"received": network_received(samples, span_s, step_s), "sent": network_sent(samples, span_s, step_s)}
+    )
+    return stacked.select("cluster", "name", "direction", "t", "bytes_per_s")
 
 
 def memory_by_container(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:

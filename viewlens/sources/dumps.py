@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 DUMP_GLOB = "*.gz"
 
 
+def with_source_file(text: DataFrame) -> DataFrame:
+    """Tag each line with the name of the file it came from.
+
+    ``_metadata.file_name`` is deterministic, so filters on parsed fields still move below
+    the projection (``input_file_name()`` would keep them above it).
+    """
+    return text.withColumn("file_name", F.col("_metadata.file_name"))
+
+
 def _lines_from_text(text: DataFrame, month_dir) -> DataFrame:
     return text.select(
         month_dir.alias("month_dir"),
@@ -54,3 +63,11 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("length").cast("long").alias("length"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def load_pageviews(spark: SparkSession, root: str, month: str) -> DataFrame:
+    """Typed facts ``(month_dir, file_name, project, page, views, date, hour)`` of one month
+    folder of raw gzip dumps."""
+    from viewlens.operators.facts import to_facts
+
+    return to_facts(scan_dumps(spark, root, month))
