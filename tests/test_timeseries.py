@@ -92,3 +92,31 @@ def test_live_targets_sums_worker_up(spark):
     assert got[0] == 1.0 and got[10] == 2.0
     status = panels.live_worker_status(panels.live_targets(up1.union(up2))).collect()
     assert [(r.live, r.status) for r in status] == [(2.0, "green")]
+
+
+def test_running_max_matches_plain_window(spark):
+    rnd = random.Random(3)
+    rows = []
+    for key in ["a", "b"]:
+        t = 0
+        for _ in range(400):
+            t += rnd.choice([1, 7, 30, 200])
+            rows.append((key, EPOCH + dt.timedelta(seconds=t), rnd.choice([None, float(rnd.randint(0, 99))])))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    got = ts.running_max(df, "k", "ts", "v", "m", bucket_s=120)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("k").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_down_episodes(spark):
+    pts = [(0, 1.0), (10, 0.0), (20, 0.0), (30, 1.0), (40, 0.0), (7300, 0.0)]
+    samples = _samples(spark, "up", pts, {"job": "spark-workers", "instance": "w1"})
+    got = sorted(
+        (int((r.start_ts - EPOCH).total_seconds()), int((r.end_ts - EPOCH).total_seconds()), r.samples,
+         None if r.recovered_at is None else int((r.recovered_at - EPOCH).total_seconds()))
+        for r in panels.target_down_episodes(samples).collect()
+    )
+    assert got == [(10, 20, 2, 30), (40, 7300, 2, None)]

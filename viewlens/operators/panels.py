@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.rules import MASTER_JOB, WORKER_JOB
 from viewlens.functions.series import label
-from viewlens.operators.timeseries import SPAN_S, STEP_S, counter_rate, gauge_series, select_series
+from viewlens.operators.timeseries import (
+    SPAN_S,
+    STEP_S,
+    counter_rate,
+    gauge_series,
+    running_max,
+    select_series,
+    with_previous,
+)
 
 SPARK_CONTAINERS = "spark-.*"
 SPARK_WORKERS = "spark-worker.*"
@@ -165,22 +173,22 @@ def target_availability(samples: DataFrame) -> DataFrame:
 def waiting_app_episodes(counts: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """Maximal runs of grid instants, ``step_s`` apart, with waiting applications.
 
-    Gaps and islands: an instant starts an episode when the previous waiting instant of
-    its cluster is not exactly one step earlier; a running count of starts numbers them.
+    Gaps and islands without ordering a cluster in one task: an instant starts an episode
+    when the previous waiting instant is not exactly one step earlier (bucketed previous
+    row), and each instant belongs to the latest start so far (bucketed running maximum).
     """
     waiting = counts.where((F.col("state") == "waiting") & (F.col("apps") > 0)).select("cluster", "t", "apps")
-    w = Window.partitionBy("cluster").orderBy("t")
-    prev = F.lag("t").over(w)
-    starts = waiting.withColumn(
-        "_start",
-        (prev.isNull() | (F.unix_micros("t") - F.unix_micros(prev) != F.lit(step_s * 1_000_000))).cast("int"),
-    ).withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("cluster", "_episode").agg(
-        F.min("t").alias("start_t"),
+    paired = with_previous(waiting, "cluster", "t", [])
+    gap = F.unix_micros("t") - F.unix_micros("prev_t")
+    starts = paired.withColumn(
+        "_start_t", F.when(F.col("prev_t").isNull() | (gap != F.lit(step_s * 1_000_000)), F.col("t"))
+    )
+    numbered = running_max(starts, "cluster", "t", "_start_t", "start_t")
+    return numbered.groupBy("cluster", "start_t").agg(
         F.max("t").alias("end_t"),
         F.count(F.lit(1)).alias("points"),
         F.max("apps").alias("max_waiting"),
-    ).drop("_episode")
+    )
 
 
 def target_down_episodes(samples: DataFrame) -> DataFrame:
@@ -188,28 +196,26 @@ def target_down_episodes(samples: DataFrame) -> DataFrame:
 
     One sample per series and ts (greatest value), nulls ignored. An episode is a maximal
     run of consecutive samples of a series with value 0; it ends at its last 0 sample and
-    ``recovered_at`` is the next sample (null while still down).
+    ``recovered_at`` is the next sample (null while still down). Built from the bucketed
+    previous-sample and running-maximum operators, so a long series is never ordered in
+    one task.
     """
     ups = select_series(samples, "up").where(F.col("value").isNotNull())
     per_scrape = ups.groupBy("series", "ts").agg(F.first("labels").alias("labels"), F.max("value").alias("value"))
-    w = Window.partitionBy("series").orderBy("ts")
+    paired = with_previous(per_scrape, "series", "ts", ["value"])
     down = F.col("value") == 0
-    marked = per_scrape.select(
-        "series",
-        "labels",
-        "ts",
-        down.alias("down"),
-        (down & F.coalesce(F.lag("value").over(w) != 0, F.lit(True))).cast("int").alias("_start"),
-        F.lead("ts").over(w).alias("_next_ts"),
-    ).withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    episodes = marked.where("down").groupBy("series", "_episode").agg(
+    was_down = F.coalesce(F.col("prev_value") == 0, F.lit(False))
+    marked = paired.withColumn("_start_ts", F.when(down & ~was_down, F.col("ts")))
+    numbered = running_max(marked, "series", "ts", "_start_ts", "start_ts")
+    episodes = numbered.where(down).groupBy("series", "start_ts").agg(
         F.first("labels").alias("labels"),
-        F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("samples"),
-        F.max_by("_next_ts", "ts").alias("recovered_at"),
     )
-    return episodes.select(
+    recoveries = paired.where(~down & was_down).select(
+        "series", F.col("prev_ts").alias("end_ts"), F.col("ts").alias("recovered_at")
+    )
+    return episodes.join(recoveries, ["series", "end_ts"], "left").select(
         "series",
         label(F.col("labels"), "cluster").alias("cluster"),
         label(F.col("labels"), "job").alias("job"),

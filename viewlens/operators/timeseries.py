@@ -94,6 +94,25 @@ def with_previous(df: DataFrame, key: str, order: str, carry: list[str], bucket_
     )
 
 
+def running_max(df: DataFrame, key: str, order: str, value: str, out: str, bucket_s: int = 3600) -> DataFrame:
+    """Add ``out``: the maximum of ``value`` over the rows of the same key up to and
+    including the current one in ``order`` (an instant column); nulls are skipped.
+
+    Like :func:`with_previous`, the running maximum is taken inside time buckets and the
+    maximum of all earlier buckets comes from a window over the small per-bucket table, so
+    no key is ordered in a single task.
+    """
+    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_s * MICROS_PER_SECOND))
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = b.withColumn("_within", F.max(value).over(inner))
+    per_bucket = b.groupBy(key, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    outer = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(key, "_bucket", F.max("_bucket_max").over(outer).alias("_before"))
+    joined = within.join(before, [key, "_bucket"], "left")
+    return joined.select(*df.columns, F.greatest(F.col("_within"), F.col("_before")).alias(out))
+
+
 def counter_rate(series: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
     """Per-second increase of each counter series over ``(t - span, t]`` at every grid ``t``.
 
