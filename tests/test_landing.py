@@ -73,3 +73,19 @@ def test_raw_and_table_paths_agree(spark, scratch):
     table = spark.read.parquet(table_dir)
     assert traffic.top_pages(fx.to_facts(raw)).collect() == traffic.top_pages(fx.to_facts(table)).collect()
     assert {r.month_dir for r in raw.select("month_dir").distinct().collect()} == {"2024-01"}
+
+
+def test_reports_from_the_fact_table(spark, scratch):
+    from viewlens.operators import traffic
+    from viewlens.plans.jobs import audited_run
+    from viewlens.plans.pageviews import facts_from_table
+    from viewlens.sources.dumps import load_pageviews
+
+    root = write_dumps(os.path.join(scratch, "landing"))
+    target = os.path.join(scratch, "facts")
+    load_facts(landed_dumps_stream(spark, root), target, os.path.join(scratch, "ckpt"))
+    table_facts = facts_from_table(spark, target, "2024-01", ("fr", "fr.m"))
+    assert traffic.top_pages(table_facts).collect() == traffic.top_pages(load_pageviews(spark, root, "2024-01")).collect()
+    run = audited_run(spark, "top100", "2024-01", traffic.top_pages, None, os.path.join(scratch, "out"),
+                      facts=facts_from_table(spark, target), count_input=True)
+    assert (run.rows_in, run.rows_out) == (17, 7)

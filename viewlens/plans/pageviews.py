@@ -30,6 +30,20 @@ def facts_of(spark: SparkSession, tables_dir: str, month: str | None = None, pro
     return fx.to_facts(lines)
 
 
+def facts_from_table(spark: SparkSession, facts_path: str, month: str | None = None, projects=None) -> DataFrame:
+    """Facts read back from the typed, date-partitioned table the ingest job maintains.
+
+    Reports over a large history should start here rather than re-parse raw lines: the
+    month and site filters reach the Parquet reader as ``EqualTo`` and ``In``.
+    """
+    from viewlens.streaming.ingest import read_facts
+
+    facts = fx.in_month(read_facts(spark, facts_path), month)
+    if projects is not None:
+        facts = facts.where(F.col("project").isin(*projects))
+    return facts
+
+
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine report: every line that yields no fact, with its reason."""
     return fx.malformed_lines(lines_of(spark, tables_dir))
