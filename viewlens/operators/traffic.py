@@ -215,12 +215,15 @@ def trending_pages(facts: DataFrame, **rules) -> DataFrame:
 
     Each daily total is emitted for its own day and for the next one, then summed; days
     after the last date of the input are dropped. No window, so a hot page is just a key.
+    The daily totals are checkpointed once: the last date is read from them, which keeps
+    the raw lines from being scanned and parsed a second time for that scalar.
     """
     daily = (
         articles(facts, **rules)
         .where(F.col("date").isNotNull())
         .groupBy("page", "date")
         .agg(F.sum("views").alias("views"))
+        .checkpoint(eager=True)
     )
     last_day = daily.select(F.max("date")).scalar()
     shifted = daily.select(

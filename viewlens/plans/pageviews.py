@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.rules import FRENCH_PROJECTS
 from viewlens.operators import coverage, facts as fx, sketches, traffic
+from viewlens.sources.storage import shared_dir
 from viewlens.sources.tables import read_table
 
 DEFAULT_MONTH = "2025-03"
@@ -96,7 +97,8 @@ def title_variants(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MO
 
 
 def trending_pages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Day-over-day change of each ranked article."""
+    """Day-over-day change of each ranked article (daily totals checkpointed once)."""
+    shared_dir(spark)
     return traffic.trending_pages(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
 
 
