@@ -59,3 +59,13 @@ def test_no_python_evaluation(spark, folder, query):
 def test_health_check_joins_on_snapshot_keys(spark, folder):
     text = plan(health.cluster_health_check(spark, folder))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_dashboard_range_reaches_the_scan(spark, folder):
+    text = plan(monitoring.recent_samples(spark, folder))
+    assert "GreaterThanOrEqual(ts," in text and "LessThanOrEqual(ts," in text
+
+
+def test_network_panel_reads_samples_once(spark, folder):
+    text = plan(monitoring.network_traffic(spark, folder))
+    assert "Union" not in text

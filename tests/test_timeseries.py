@@ -120,3 +120,10 @@ def test_down_episodes(spark):
         for r in panels.target_down_episodes(samples).collect()
     )
     assert got == [(10, 20, 2, 30), (40, 7300, 2, None)]
+
+
+def test_combine_series_labels_each_frame(spark):
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2,), (3,)], "x int")
+    got = sorted(tuple(r) for r in panels.combine_series({"rx": a, "tx": b}).collect())
+    assert got == [(1, "rx"), (2, "tx"), (3, "tx")]

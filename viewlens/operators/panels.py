@@ -47,18 +47,31 @@ def cpu_by_container(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STE
     )
 
 
+NETWORK_METRICS = {
+    "container_network_receive_bytes_total": "received",
+    "container_network_transmit_bytes_total": "sent",
+}
+
+
+def _network_rates(samples: DataFrame, span_s: int, step_s: int, directions) -> DataFrame:
+    """Per-worker rates of the selected network counters in one pass, by direction."""
+    metrics = [m for m, d in NETWORK_METRICS.items() if d in directions]
+    picked = select_series(samples, None, matches={"name": SPARK_WORKERS}, metric_filter=F.col("metric").isin(*metrics))
+    direction = F.coalesce(*[F.when(F.col("series").startswith(m + "{"), F.lit(d)) for m, d in NETWORK_METRICS.items()])
+    rates = counter_rate(picked, span_s, step_s).withColumn("direction", direction)
+    summed = rates.groupBy("cluster", "name", "direction", "t").agg(F.sum("rate").alias("rate"))
+    signed = F.when(F.col("direction") == "received", F.col("rate")).when(F.col("rate") == 0, F.lit(0.0)).otherwise(-F.col("rate"))
+    return summed.select("cluster", "name", "direction", "t", signed.alias("bytes_per_s"))
+
+
 def network_received(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
     """``(cluster, name, t, bytes_per_s)`` received by each worker container."""
-    return _rate_by_name(
-        samples, "container_network_receive_bytes_total", SPARK_WORKERS, span_s, step_s
-    ).withColumnRenamed("rate", "bytes_per_s")
+    return _network_rates(samples, span_s, step_s, ("received",)).drop("direction")
 
 
 def network_sent(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
     """Bytes sent per second, negated so it plots below the axis (0.0, never -0.0)."""
-    sent = _rate_by_name(samples, "container_network_transmit_bytes_total", SPARK_WORKERS, span_s, step_s)
-    negated = F.when(F.col("rate") == 0, F.lit(0.0)).otherwise(-F.col("rate"))
-    return sent.select("cluster", "name", "t", negated.alias("bytes_per_s"))
+    return _network_rates(samples, span_s, step_s, ("sent",)).drop("direction")
 
 
 def combine_series(named_frames: dict[str, DataFrame], label_col: str = "direction") -> DataFrame:
@@ -68,11 +81,9 @@ def combine_series(named_frames: dict[str, DataFrame], label_col: str = "directi
 
 
 def network_traffic(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
-    """Received and sent rates stacked into one result labelled by ``direction``."""
-    stacked = combine_series(
-        {"received": network_received(samples, span_s, step_s), "sent": network_sent(samples, span_s, step_s)}
-    )
-    return stacked.select("cluster", "name", "direction", "t", "bytes_per_s")
+    """Received and negated sent rates in one labelled result, computed in one pass over
+    both counters (their series keys differ by metric, so rates never mix)."""
+    return _network_rates(samples, span_s, step_s, ("received", "sent"))
 
 
 def memory_by_container(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:

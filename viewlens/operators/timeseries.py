@@ -46,17 +46,31 @@ def select_series(
     )
 
 
+def newest_instant(samples: DataFrame):
+    """The greatest ``ts`` of the samples, read once as a driver-side value (one column)."""
+    return samples.select(F.max("ts")).first()[0]
+
+
+def in_range(samples: DataFrame, as_of=None, span: str = "30 minutes", widen: str | None = None) -> DataFrame:
+    """Samples with ``as_of - span (- widen) <= ts <= as_of``.
+
+    ``as_of`` defaults to the newest sample. The bounds are literals, so the range reaches
+    the Parquet reader and row groups outside it are skipped.
+    """
+    end = newest_instant(samples) if as_of is None else as_of
+    if end is None:
+        return samples.limit(0)
+    end_col = F.lit(end).cast("timestamp")
+    low = end_col - F.expr(f"INTERVAL {span}")
+    if widen:
+        low = low - F.expr(f"INTERVAL {widen}")
+    return samples.where((F.col("ts") >= low) & (F.col("ts") <= end_col))
+
+
 def recent_samples(samples: DataFrame, as_of=None, span: str = "30 minutes") -> DataFrame:
-    """Samples with ``as_of - span <= ts <= as_of``; ``as_of`` defaults to the newest sample
-    (a scalar subquery, so the job stays one plan and repeats for a fixed ``as_of``)."""
-    if as_of is None:
-        as_of_col = samples.select(F.max("ts")).scalar()
-    elif isinstance(as_of, Column):
-        as_of_col = as_of
-    else:
-        as_of_col = F.lit(as_of).cast("timestamp")
-    low = as_of_col - F.expr(f"INTERVAL {span}")
-    return samples.where((F.col("ts") >= low) & (F.col("ts") <= as_of_col)).select(
+    """Samples with ``as_of - span <= ts <= as_of``, with their series keys; ``as_of``
+    defaults to the newest sample, and a fixed ``as_of`` makes the result repeat."""
+    return in_range(samples, as_of, span).select(
         "metric", series_key(F.col("metric"), F.col("labels")).alias("series"), "ts", "value"
     )
 
@@ -74,16 +88,19 @@ def with_previous(df: DataFrame, key: str, order: str, carry: list[str], bucket_
     A long series is not sorted in one task: rows are split into time buckets, ``lag``
     runs inside each ``(key, bucket)``, and the first row of a bucket takes the last row of
     the nearest earlier non-empty bucket, found by a window over the small per-bucket table.
+    Rows with a null key or instant are dropped.
     """
     bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_s * MICROS_PER_SECOND))
     cols = [order, *carry]
-    b = df.withColumn("_bucket", bucket)
+    b = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(order)
     lagged = b.select("*", *[F.lag(c).over(inner).alias(f"prev_{c}") for c in cols])
-    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*cols)).alias("_last"))
+    # The per-bucket last rows come from the windowed rows, which are already partitioned
+    # by (key, bucket): both branches share one exchange of the input.
+    last = lagged.groupBy(key, "_bucket").agg(F.max(F.struct(*cols)).alias("_last"))
     outer = Window.partitionBy(key).orderBy("_bucket")
     carried = last.select(key, "_bucket", F.lag("_last").over(outer).alias("_before"))
-    joined = lagged.join(carried, [key, "_bucket"], "left")
+    joined = lagged.join(carried, [key, "_bucket"])
     first_in_bucket = F.col(f"prev_{order}").isNull()
     return joined.select(
         *[c for c in df.columns],
@@ -100,16 +117,16 @@ def running_max(df: DataFrame, key: str, order: str, value: str, out: str, bucke
 
     Like :func:`with_previous`, the running maximum is taken inside time buckets and the
     maximum of all earlier buckets comes from a window over the small per-bucket table, so
-    no key is ordered in a single task.
+    no key is ordered in a single task. Rows with a null key or instant are dropped.
     """
     bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_s * MICROS_PER_SECOND))
-    b = df.withColumn("_bucket", bucket)
+    b = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within = b.withColumn("_within", F.max(value).over(inner))
-    per_bucket = b.groupBy(key, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    per_bucket = within.groupBy(key, "_bucket").agg(F.max(value).alias("_bucket_max"))
     outer = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(key, "_bucket", F.max("_bucket_max").over(outer).alias("_before"))
-    joined = within.join(before, [key, "_bucket"], "left")
+    joined = within.join(before, [key, "_bucket"])
     return joined.select(*df.columns, F.greatest(F.col("_within"), F.col("_before")).alias(out))
 
 

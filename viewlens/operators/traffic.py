@@ -196,13 +196,15 @@ def variant_key(page):
 def title_variants(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
     """Titles that differ only by case or underscore/space, which the jobs keep apart.
 
-    Totals per page first, then a count of pages per key over that (much smaller) table.
+    Totals per page first, checkpointed once, then a count of pages per key over that (much
+    smaller) table joined back on the key; the lines are parsed a single time.
     """
     per_page = (
         keep_projects(facts, projects)
         .groupBy("page")
         .agg(F.sum("views").alias("views"))
         .withColumn("variant_key", variant_key(F.col("page")))
+        .checkpoint(eager=True)
     )
     counts = per_page.groupBy("variant_key").agg(F.count(F.lit(1)).alias("variants")).where(
         F.col("variants") >= 2

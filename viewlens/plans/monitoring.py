@@ -124,15 +124,14 @@ def monitoring_dashboard(spark: SparkSession, tables_dir: str, as_of=None, span:
 
     ``(panel, cluster, name, label, t, value)``: the time-series points of the five panels
     within ``[as_of - span, as_of]`` (``as_of`` defaults to the newest sample). Samples
-    are restricted to the range widened by one minute first, so the first windows are whole.
+    are restricted to the range widened by one minute first, so the first windows are whole;
+    the bounds are literals and reach the Parquet reader.
     """
     samples = samples_of(spark, tables_dir)
-    if as_of is None:
-        end = samples.select(F.max("ts")).scalar()
-    else:
-        end = F.lit(as_of).cast("timestamp")
-    start = end - F.expr(f"INTERVAL {span}")
-    window = samples.where((F.col("ts") > start - F.expr("INTERVAL 60 SECONDS")) & (F.col("ts") <= end))
+    end = ts.newest_instant(samples) if as_of is None else as_of
+    window = ts.in_range(samples, end, span, widen="60 seconds")
+    end_col = F.lit(end).cast("timestamp")
+    start = end_col - F.expr(f"INTERVAL {span}")
     live = panels.live_targets(window).select(
         F.lit("live_workers").alias("panel"), "cluster", F.lit(None).cast("string").alias("name"),
         F.lit("workers").alias("label"), "t", F.col("live").alias("value"),
@@ -153,7 +152,7 @@ def monitoring_dashboard(spark: SparkSession, tables_dir: str, as_of=None, span:
         "t", F.col("bytes_per_s").alias("value"),
     )
     points = reduce(DataFrame.unionByName, [live, apps, cpu, mem, net])
-    return points.where((F.col("t") >= start) & (F.col("t") <= end))
+    return points.where((F.col("t") >= start) & (F.col("t") <= end_col))
 
 
 def target_down_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

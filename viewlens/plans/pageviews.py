@@ -93,6 +93,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_variants(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """French titles differing only by case or underscore/space."""
+    shared_dir(spark)
     return traffic.title_variants(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
 
 
