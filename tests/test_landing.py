@@ -89,3 +89,31 @@ def test_reports_from_the_fact_table(spark, scratch):
     run = audited_run(spark, "top100", "2024-01", traffic.top_pages, None, os.path.join(scratch, "out"),
                       facts=facts_from_table(spark, target), count_input=True)
     assert (run.rows_in, run.rows_out) == (17, 7)
+
+
+def test_stream_stopped_mid_way_resumes_without_duplicates(spark, scratch):
+    import time
+
+    from viewlens.streaming.ingest import landed_table_stream
+
+    root = write_dumps(os.path.join(scratch, "landing"))
+    table = os.path.join(scratch, "lines")
+    scan_all_dumps(spark, root).repartition(4).write.parquet(table)
+    target = os.path.join(scratch, "facts")
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def start(available_now):
+        stream = landed_table_stream(spark, table, files_per_batch=1)
+        return load_facts(stream, target, ckpt, available_now=available_now)[0]
+
+    running = start(available_now=False)
+    deadline = time.time() + 120
+    while (running.lastProgress is None or running.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.2)
+    running.stop()
+    partial = read_facts(spark, target).count()
+    assert 0 < partial <= 17
+    start(available_now=True)
+    assert read_facts(spark, target).count() == 17
+    start(available_now=True)
+    assert read_facts(spark, target).count() == 17

@@ -61,3 +61,11 @@ def test_approx_cpu_quantiles_rank_bounds(spark):
             assert v in vals
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_hourly_profile_sums_to_the_french_total(spark):
+    folder = data_dir("sf0.01")
+    french = traffic.keep_projects(pageviews.facts_of(spark, folder, "2025-03"))
+    total = french.select(F.sum("views")).first()[0]
+    profile = traffic.hourly_profile(french).select(F.sum("views")).first()[0]
+    assert profile == total
