@@ -57,12 +57,18 @@ def late_files(files: DataFrame, allowed_delay_s: int = 3 * 3600) -> DataFrame:
 
 
 def hour_coverage(lines: DataFrame) -> DataFrame:
-    """Per date: distinct hours with lines, hours missing out of 24, and lines on that date."""
-    dated = lines.select(file_date(F.col("file_name")).alias("date"), file_hour(F.col("file_name")).alias("hour"))
+    """Per date: distinct hours with lines, hours missing out of 24, and lines on that date.
+
+    Lines are counted per file first; dates and hours are read from the file names.
+    """
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    dated = per_file.select(
+        file_date(F.col("file_name")).alias("date"), file_hour(F.col("file_name")).alias("hour"), "lines"
+    )
     return (
         dated.where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.count_distinct("hour").cast("int").alias("hours_present"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.count_distinct("hour").cast("int").alias("hours_present"), F.sum("lines").alias("lines"))
         .select("date", "hours_present", (F.lit(24) - F.col("hours_present")).alias("hours_missing"), "lines")
     )
 

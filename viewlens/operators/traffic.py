@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.functions.parsing import file_date, file_hour
 from viewlens.functions.rules import FRENCH_PROJECTS, HOME_TITLES, NAMESPACE_PREFIXES
 
 
@@ -91,10 +92,14 @@ def daily_series(facts: DataFrame, title: str, projects=FRENCH_PROJECTS) -> Data
 
 
 def hourly_profile(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
-    """``(hour, views)``: total (not mean) per hour label over all dates; null hour first."""
+    """``(hour, views)``: total (not mean) per hour label over all dates; null hour first.
+
+    The hour is a function of the file name, so views are summed per file first and the
+    hour is read from each file's name afterwards, not from every line.
+    """
+    per_file = keep_projects(facts, projects).groupBy("file_name").agg(F.sum("views").alias("views"))
     return (
-        keep_projects(facts, projects)
-        .groupBy("hour")
+        per_file.groupBy(file_hour(F.col("file_name")).alias("hour"))
         .agg(F.sum("views").alias("views"))
         .orderBy(F.col("hour").asc_nulls_first())
     )
@@ -137,10 +142,16 @@ def top_pages_per_day(facts: DataFrame, k: int = 10, **rules) -> DataFrame:
 
 
 def views_by_project(facts: DataFrame) -> DataFrame:
-    """``(project, date, facts, views)`` over every site code, nulls as their own values."""
-    return facts.groupBy("project", "date").agg(
+    """``(project, date, facts, views)`` over every site code, nulls as their own values.
+
+    Summed per site and file first; the date is then read from each file's name.
+    """
+    per_file = facts.groupBy("project", "file_name").agg(
         F.count(F.lit(1)).alias("facts"), F.sum("views").alias("views")
     )
+    return per_file.groupBy("project", file_date(F.col("file_name")).alias("date")).agg(
+        F.sum("facts").alias("facts"), F.sum("views").alias("views")
+    )
 
 
 def mobile_share_by_page(facts: DataFrame, desktop: str = "fr", mobile: str = "fr.m") -> DataFrame:
