@@ -117,3 +117,15 @@ def test_stream_stopped_mid_way_resumes_without_duplicates(spark, scratch):
     assert read_facts(spark, target).count() == 17
     start(available_now=True)
     assert read_facts(spark, target).count() == 17
+
+
+def test_ingest_incremental_from_gzip(spark, scratch):
+    from viewlens.streaming.ingest import ingest_incremental
+
+    root = write_dumps(os.path.join(scratch, "landing"))
+    table = os.path.join(scratch, "warehouse")
+    first = ingest_incremental(spark, root, table, os.path.join(scratch, "ckpt"))
+    assert first.count() == 17
+    again = ingest_incremental(spark, root, table, os.path.join(scratch, "ckpt"))
+    assert again.count() == 17
+    assert spark.read.parquet(os.path.join(table, "quarantine")).count() == 5

@@ -85,3 +85,14 @@ def test_flag_empty_runs_keeps_every_record(spark):
     ]
     got = flag_empty_runs(spark.createDataFrame(rows, RUN_LEDGER)).collect()
     assert [r.empty_result for r in got] == [False, False, True]
+
+
+def test_write_versioned_is_write_once(spark, scratch):
+    from viewlens.sources.sinks import write_versioned
+
+    df = spark.createDataFrame([("a", 1)], "page string, views long")
+    path = write_versioned(df, scratch, "top100", CLOCK, 4)
+    assert path.endswith("top100_20240201T123045Z_p4")
+    assert _csv_rows(path) == [["page", "views"], ["a", "1"]]
+    with pytest.raises(FileExistsError):
+        write_versioned(df, scratch, "top100", CLOCK, 4)

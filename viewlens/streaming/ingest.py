@@ -68,6 +68,17 @@ def load_facts(
     return queries
 
 
+def ingest_incremental(
+    spark: SparkSession, landing_root: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the gzip dumps landed under ``landing_root`` that were not loaded before into
+    the fact table at ``table`` (quarantine beside it), and return the table."""
+    load_facts(
+        landed_dumps_stream(spark, landing_root, files_per_batch), f"{table}/facts", checkpoint, f"{table}/quarantine"
+    )
+    return read_facts(spark, f"{table}/facts")
+
+
 def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
     """The committed fact table, columns in their declared order."""
     return spark.read.schema(FACTS).parquet(facts_path).select(*FACTS.fieldNames())
