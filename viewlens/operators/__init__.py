@@ -1 +1 @@
-"""DataFrame -> DataFrame building blocks. None of them collects data to the driver."""
+"""DataFrame -> DataFrame building blocks. None of them brings rows back to the calling process."""

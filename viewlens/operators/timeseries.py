@@ -47,7 +47,7 @@ def select_series(
 
 
 def newest_instant(samples: DataFrame):
-    """The greatest ``ts`` of the samples, read once as a driver-side value (one column)."""
+    """The greatest ``ts`` of the samples, read once as a plain value (one column is scanned)."""
     return samples.select(F.max("ts")).first()[0]
 
 
