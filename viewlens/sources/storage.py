@@ -48,3 +48,10 @@ def make_dir_exclusive(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
     if not fs.mkdirs(p):
         raise OSError(f"could not create {path}")
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (never a path given by a caller)."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

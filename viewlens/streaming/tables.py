@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.sources.storage import path_exists, shared_dir
+from viewlens.sources.storage import new_work_dir, path_exists, remove_own_dir
 
 
 def _touching(df: DataFrame, partition_col: str, values: list) -> Column:
@@ -35,11 +35,12 @@ def upsert_partitions(
     values, e.g. running totals kept in streaming state). With ``combine`` the stored and
     new rows of the touched partitions are unioned and passed to it (an idempotent,
     order-independent merge such as "newest sample wins"). Replaying a batch therefore
-    leaves the table unchanged. The merged partitions are checkpointed before the
-    overwrite, since they are read from the folder being written.
+    leaves the table unchanged. The merged partitions are first written to a staging
+    folder in the shared folder, since they are read from the folder being overwritten;
+    the staging folder is removed once the partitions are swapped in.
     """
     spark = batch.sparkSession
-    shared_dir(spark)
+    stage = new_work_dir(spark, "upsert_stage")
     batch = batch.persist()
     try:
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -54,15 +55,17 @@ def upsert_partitions(
                 merged = combine(stored.unionByName(batch))
         else:
             merged = batch if combine is None else combine(batch)
-        merged = merged.select(*batch.columns).checkpoint(eager=True)
+        merged.select(*batch.columns).write.parquet(stage)
         (
-            merged.write.mode("overwrite")
+            spark.read.schema(batch.schema).parquet(stage)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)
         )
     finally:
         batch.unpersist()
+        remove_own_dir(spark, stage)
 
 
 def run_to_end(writer, checkpoint: str, available_now: bool = True):
