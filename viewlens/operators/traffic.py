@@ -301,3 +301,40 @@ def excluded_views_by_rule(
             F.count_distinct("page").alias("pages"),
         )
     )
+
+
+def site_share_by_hour(facts: DataFrame, desktop: str = "fr", mobile: str = "fr.m") -> DataFrame:
+    """``(hour, desktop, mobile, mobile_share)`` per hour label; share null when the total is 0.
+
+    Summed per site and file first; the hour is read from each file's name afterwards.
+    """
+    per_file = keep_projects(facts, (desktop, mobile)).groupBy("project", "file_name").agg(
+        F.sum("views").alias("views")
+    )
+    sums = per_file.groupBy(file_hour(F.col("file_name")).alias("hour")).agg(
+        F.coalesce(F.sum(F.when(F.col("project") == desktop, F.col("views"))), F.lit(0)).cast("long").alias("desktop"),
+        F.coalesce(F.sum(F.when(F.col("project") == mobile, F.col("views"))), F.lit(0)).cast("long").alias("mobile"),
+    )
+    total = F.col("desktop") + F.col("mobile")
+    return sums.select(
+        "hour",
+        "desktop",
+        "mobile",
+        F.when(total != 0, F.col("mobile").cast("double") / total.cast("double")).alias("mobile_share"),
+    )
+
+
+def first_seen_titles(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
+    """``(date, new_titles, new_title_views)``: titles whose first dated fact falls on each
+    day, and their views on that day. Per page first (one row per page and day), then per day.
+    """
+    daily = (
+        keep_projects(facts, projects)
+        .where(F.col("date").isNotNull())
+        .groupBy("page", "date")
+        .agg(F.sum("views").alias("views"))
+    )
+    first = daily.groupBy("page").agg(F.min(F.struct("date", "views")).alias("f"))
+    return first.groupBy(F.col("f.date").alias("date")).agg(
+        F.count(F.lit(1)).alias("new_titles"), F.sum("f.views").alias("new_title_views")
+    )

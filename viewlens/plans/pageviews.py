@@ -147,3 +147,13 @@ def missing_hours(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MON
 def late_files(spark: SparkSession, tables_dir: str, allowed_delay_s: int = 3 * 3600) -> DataFrame:
     """Dump files that landed more than the allowed delay after their hour."""
     return coverage.late_files(read_table(spark, tables_dir, "dump_files"), allowed_delay_s)
+
+
+def site_share_by_hour(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Desktop and mobile French views per hour label with the mobile share."""
+    return traffic.site_share_by_hour(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
+
+
+def first_seen_titles(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """French titles appearing for the first time on each day of the month."""
+    return traffic.first_seen_titles(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
