@@ -14,16 +14,18 @@ from viewlens.functions.rules import REQUIRED_SERVICES, WORKER_JOB
 from viewlens.functions.timegrid import utc_date
 
 
-def _one_per(df: DataFrame, key: str) -> DataFrame:
-    """Drop copies of child rows that share ``(snapshot_id, key)``."""
-    return df.repartition("snapshot_id").dropDuplicates(["snapshot_id", key])
+def _one_per(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop copies of child rows (rows equal in ``snapshot_id`` and their own key are
+    copies, so whole-row ``distinct`` over the used columns suffices). Hash-partitioning by
+    ``snapshot_id`` first lets the distinct and the per-snapshot aggregate share one shuffle."""
+    return df.select("snapshot_id", *columns).repartition("snapshot_id").distinct()
 
 
 def container_facts(containers: DataFrame, required: Iterable[str] = REQUIRED_SERVICES) -> DataFrame:
     """Per snapshot: required services seen (at most ``len(required)`` names) and the
     number of containers named ``spark-worker...``."""
     req = list(required)
-    return _one_per(containers, "name").groupBy("snapshot_id").agg(
+    return _one_per(containers, ["name"]).groupBy("snapshot_id").agg(
         F.collect_set(F.when(F.col("name").isin(*req), F.col("name"))).alias("_seen"),
         F.count_if(F.col("name").startswith("spark-worker")).alias("_worker_containers"),
     )
@@ -31,7 +33,7 @@ def container_facts(containers: DataFrame, required: Iterable[str] = REQUIRED_SE
 
 def target_facts(targets: DataFrame, worker_job: str = WORKER_JOB) -> DataFrame:
     """Per snapshot: worker scrape targets reporting ``up``."""
-    return _one_per(targets, "scrape_url").groupBy("snapshot_id").agg(
+    return _one_per(targets, ["scrape_url", "job", "health"]).groupBy("snapshot_id").agg(
         F.count_if((F.col("job") == worker_job) & (F.col("health") == "up")).alias("_up_targets")
     )
 
@@ -39,7 +41,7 @@ def target_facts(targets: DataFrame, worker_job: str = WORKER_JOB) -> DataFrame:
 def worker_facts(workers: DataFrame) -> DataFrame:
     """Per snapshot: ``ALIVE`` workers and their cores (a missing core count adds 0)."""
     alive = F.col("state") == "ALIVE"
-    return _one_per(workers, "worker_id").groupBy("snapshot_id").agg(
+    return _one_per(workers, ["worker_id", "state", "cores"]).groupBy("snapshot_id").agg(
         F.count_if(alive).alias("_alive"),
         F.sum(F.when(alive, F.coalesce(F.col("cores"), F.lit(0)))).alias("_cores"),
     )

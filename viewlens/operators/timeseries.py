@@ -85,7 +85,8 @@ def with_previous(df: DataFrame, key: str, order: str, carry: list[str], bucket_
     """Add ``prev_<c>`` for each carried column: the values of the previous row of the same
     key in ``order`` (an instant column).
 
-    A long series is not sorted in one task: rows are split into time buckets, ``lag``
+    The order column must be unique per key. A long series is not sorted in one task: rows
+    are split into time buckets, ``lag``
     runs inside each ``(key, bucket)``, and the first row of a bucket takes the last row of
     the nearest earlier non-empty bucket, found by a window over the small per-bucket table.
     Rows with a null key or instant are dropped.
@@ -95,17 +96,19 @@ def with_previous(df: DataFrame, key: str, order: str, carry: list[str], bucket_
     b = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(order)
     lagged = b.select("*", *[F.lag(c).over(inner).alias(f"prev_{c}") for c in cols])
-    # The per-bucket last rows come from the windowed rows, which are already partitioned
-    # by (key, bucket): both branches share one exchange of the input.
-    last = lagged.groupBy(key, "_bucket").agg(F.max(F.struct(*cols)).alias("_last"))
+    # Last row of each bucket: the greatest instant and the carried values at it (the
+    # instant is unique per key, so max_by is exact and stays a hash aggregation).
+    last = lagged.groupBy(key, "_bucket").agg(
+        F.max(order).alias(f"_last_{order}"), *[F.max_by(c, order).alias(f"_last_{c}") for c in carry]
+    )
     outer = Window.partitionBy(key).orderBy("_bucket")
-    carried = last.select(key, "_bucket", F.lag("_last").over(outer).alias("_before"))
+    carried = last.select(key, "_bucket", *[F.lag(f"_last_{c}").over(outer).alias(f"_before_{c}") for c in cols])
     joined = lagged.join(carried, [key, "_bucket"])
     first_in_bucket = F.col(f"prev_{order}").isNull()
     return joined.select(
         *[c for c in df.columns],
         *[
-            F.when(first_in_bucket, F.col(f"_before.{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
+            F.when(first_in_bucket, F.col(f"_before_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
             for c in cols
         ],
     )
@@ -205,10 +208,5 @@ def scrape_gaps(series: DataFrame, max_gap_s: float = 20.0) -> DataFrame:
 
 def latest_value(series: DataFrame) -> DataFrame:
     """Last non-null value of each series (greatest value if repeats at that ts differ)."""
-    newest = F.max(F.struct(F.col("ts"), F.col("value")))
-    return (
-        series.where(F.col("value").isNotNull())
-        .groupBy("series")
-        .agg(newest.alias("r"))
-        .select("series", F.col("r.ts").alias("ts"), F.col("r.value").alias("value"))
-    )
+    per_instant = series.where(F.col("value").isNotNull()).groupBy("series", "ts").agg(F.max("value").alias("value"))
+    return per_instant.groupBy("series").agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
