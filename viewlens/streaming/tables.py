@@ -53,12 +53,12 @@ def upsert_partitions(
                 merged = stored.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
             else:
                 merged = combine(stored.unionByName(batch))
+            merged.select(*batch.columns).write.parquet(stage)
+            source = spark.read.schema(batch.schema).parquet(stage)
         else:
-            merged = batch if combine is None else combine(batch)
-        merged.select(*batch.columns).write.parquet(stage)
+            source = (batch if combine is None else combine(batch)).select(*batch.columns)
         (
-            spark.read.schema(batch.schema).parquet(stage)
-            .write.mode("overwrite")
+            source.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)
