@@ -100,3 +100,25 @@ def test_reconcile_and_capacity_parts(spark):
     assert rec[1] == (2, 2, False) and rec[2] == (2, 1, True) and rec[6] == (None, 2, None)
     cap = {r.snapshot_id: (r.alive_workers, r.alive_cores) for r in health.cluster_capacity(snaps, workers).collect()}
     assert cap[1] == (2, 4) and cap[3] == (2, 2) and cap[5] == (0, 0) and cap[7] == (None, None)
+
+
+def test_stream_alerts_when_children_arrive_first(spark, scratch):
+    import os
+
+    from viewlens.streaming import alerts
+
+    snaps, containers, targets, workers = _tables(spark)
+    src = os.path.join(scratch, "src")
+    for name, df in zip(["snapshot_containers", "snapshot_targets", "snapshot_workers"], [containers, targets, workers]):
+        df.coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
+    os.makedirs(os.path.join(src, "health_snapshots.parquet"))
+    work = os.path.join(scratch, "work")
+    assert alerts.stream_health_alerts(spark, src, work).count() == 0
+    snaps.coalesce(1).write.mode("append").parquet(os.path.join(src, "health_snapshots.parquet"))
+    got = {r.snapshot_id: r.reasons for r in alerts.stream_health_alerts(spark, src, work).collect()}
+    assert got == {
+        4: ["missing_service"],
+        5: ["no_alive_worker"],
+        6: ["containers_unreachable"],
+        7: ["master_unreachable", "targets_unreachable"],
+    }
