@@ -8,15 +8,16 @@ targets AS (
 workers AS (
     SELECT DISTINCT ON (snapshot_id, worker_id) snapshot_id, worker_id, state, cores FROM snapshot_workers
 ),
-required(service) AS (
-    VALUES ('spark-master'), ('spark-history'), ('prometheus'), ('grafana'), ('cadvisor')
+wanted AS (
+    SELECT snapshot_id,
+           unnest(['spark-master', 'spark-history', 'prometheus', 'grafana', 'cadvisor']) AS service
+    FROM health_snapshots
 ),
 absent AS (
-    SELECT s.snapshot_id, r.service
-    FROM health_snapshots s
-    CROSS JOIN required r
+    SELECT w.snapshot_id, w.service
+    FROM wanted w
     WHERE NOT EXISTS (
-        SELECT 1 FROM containers c WHERE c.snapshot_id = s.snapshot_id AND c.name = r.service
+        SELECT 1 FROM containers c WHERE c.snapshot_id = w.snapshot_id AND c.name = w.service
     )
 ),
 checks AS (

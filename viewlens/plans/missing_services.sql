@@ -1,11 +1,12 @@
 -- Required services absent from each snapshot whose container list answered.
-WITH required(service) AS (
-    VALUES ('spark-master'), ('spark-history'), ('prometheus'), ('grafana'), ('cadvisor')
+WITH wanted AS (
+    SELECT snapshot_id,
+           unnest(['spark-master', 'spark-history', 'prometheus', 'grafana', 'cadvisor']) AS service
+    FROM health_snapshots
+    WHERE containers_ok
+)
+SELECT w.snapshot_id, w.service
+FROM wanted w
+WHERE NOT EXISTS (
+    SELECT 1 FROM snapshot_containers c WHERE c.snapshot_id = w.snapshot_id AND c.name = w.service
 )
-SELECT s.snapshot_id, r.service
-FROM health_snapshots s
-CROSS JOIN required r
-WHERE s.containers_ok
-  AND NOT EXISTS (
-      SELECT 1 FROM snapshot_containers c WHERE c.snapshot_id = s.snapshot_id AND c.name = r.service
-  )
