@@ -4,13 +4,11 @@ Panels: live workers (stat), applications (stat), CPU per container, memory per
 and worker network traffic (time series), plus their legends (max, mean, last value).
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.rules import MASTER_JOB, WORKER_JOB
-from viewlens.functions.series import label
+from viewlens.functions.series import full_match, label
 from viewlens.operators.timeseries import (
     SPAN_S,
     STEP_S,
@@ -77,7 +75,10 @@ def network_sent(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S)
 def combine_series(named_frames: dict[str, DataFrame], label_col: str = "direction") -> DataFrame:
     """Stack several results with the same columns, each tagged with its label."""
     frames = [df.withColumn(label_col, F.lit(name)) for name, df in named_frames.items()]
-    return reduce(DataFrame.unionByName, frames)
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame)
+    return stacked
 
 
 def network_traffic(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
@@ -105,21 +106,42 @@ def application_counts(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int
     return gauges.groupBy("cluster", state.alias("state"), "t").agg(F.sum("value").alias("apps"))
 
 
-def series_summary(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
-    """Legend statistics per panel line: maximum, mean and number of points."""
-    cpu = cpu_by_container(samples, span_s, step_s).select(
-        F.lit("cpu").alias("panel"), "cluster", "name", F.lit("").alias("direction"), "t", F.col("cores").alias("v")
+def _panel_counters(samples: DataFrame, span_s: int, step_s: int) -> DataFrame:
+    """CPU and worker network rates in one selection and one rate pass, labelled by panel
+    line: ``(panel, cluster, name, direction, t, v)`` with sent traffic negated."""
+    cpu_metric = "container_cpu_usage_seconds_total"
+    name = label(F.col("labels"), "name")
+    wanted = ((F.col("metric") == cpu_metric) & full_match(name, SPARK_CONTAINERS)) | (
+        F.col("metric").isin(*NETWORK_METRICS) & full_match(name, SPARK_WORKERS)
+    )
+    picked = select_series(samples, None, metric_filter=wanted)
+    line = F.coalesce(
+        F.when(F.col("series").startswith(cpu_metric + "{"), F.lit("")),
+        *[F.when(F.col("series").startswith(m + "{"), F.lit(d)) for m, d in NETWORK_METRICS.items()],
     )
+    rates = counter_rate(picked, span_s, step_s).withColumn("direction", line)
+    summed = rates.groupBy("cluster", "name", "direction", "t").agg(F.sum("rate").alias("rate"))
+    value = (
+        F.when(F.col("direction") != "sent", F.col("rate")).when(F.col("rate") == 0, F.lit(0.0)).otherwise(-F.col("rate"))
+    )
+    panel = F.when(F.col("direction") == "", F.lit("cpu")).otherwise(F.lit("network"))
+    return summed.select(panel.alias("panel"), "cluster", "name", "direction", "t", value.alias("v"))
+
+
+def series_summary(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
+    """Legend statistics per panel line: maximum, mean and number of points.
+
+    CPU and network lines come from one counter pass; memory is summed per cluster, name
+    and instant over its series first.
+    """
+    counters = _panel_counters(samples, span_s, step_s)
     mem = (
         memory_by_container(samples, span_s, step_s)
         .groupBy("cluster", "name", "t")
         .agg(F.sum("bytes").alias("v"))
         .select(F.lit("memory").alias("panel"), "cluster", "name", F.lit("").alias("direction"), "t", "v")
     )
-    net = network_traffic(samples, span_s, step_s).select(
-        F.lit("network").alias("panel"), "cluster", "name", "direction", "t", F.col("bytes_per_s").alias("v")
-    )
-    lines = reduce(DataFrame.unionByName, [cpu, mem, net])
+    lines = counters.unionByName(mem)
     return lines.groupBy("panel", "cluster", "name", "direction").agg(
         F.max("v").alias("max_value"), F.avg("v").alias("mean_value"), F.count(F.lit(1)).alias("points")
     )
