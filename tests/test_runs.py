@@ -96,3 +96,15 @@ def test_write_versioned_is_write_once(spark, scratch):
     assert _csv_rows(path) == [["page", "views"], ["a", "1"]]
     with pytest.raises(FileExistsError):
         write_versioned(df, scratch, "top100", CLOCK, 4)
+
+
+def test_csv_fields_are_quoted_only_when_needed(spark, scratch):
+    from viewlens.sources.sinks import export_csv
+
+    # Made-up titles covering a comma, a quote, an empty title and a null count.
+    df = spark.createDataFrame([("a,b", 1), ('say "hi"', 2), ("", 3), ("x", None)], "page string, views long")
+    folder = os.path.join(scratch, "csv")
+    export_csv(df, folder)
+    (path,) = glob.glob(os.path.join(folder, "part-*.csv"))
+    with open(path, encoding="utf-8") as f:
+        assert f.read() == 'page,views\n"a,b",1\n"say ""hi""",2\n,3\nx,\n'
