@@ -106,3 +106,28 @@ def test_live_targets_any_arrival_order(spark, scratch):
     got = _rows(live.live_targets_from(spark, f"{work}/points"))
     want = _rows(panels.live_targets(spark.read.parquet(src)))
     assert got == want
+
+
+def test_upsert_replay_changes_nothing(spark, scratch):
+    from viewlens.streaming.tables import upsert_partitions
+
+    path = os.path.join(scratch, "table")
+    first = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), ("c", 2, 30), (None, None, 5)], "k string, part int, v int")
+    upsert_partitions(first, path, ["k"], "part")
+    update = spark.createDataFrame([("b", 1, 21), ("d", 1, 40)], "k string, part int, v int")
+    upsert_partitions(update, path, ["k"], "part")
+    upsert_partitions(update, path, ["k"], "part")
+    got = sorted((tuple(r) for r in spark.read.parquet(path).select("k", "part", "v").collect()), key=repr)
+    assert got == sorted([("a", 1, 10), ("b", 1, 21), ("c", 2, 30), ("d", 1, 40), (None, None, 5)], key=repr)
+
+    def newest(df):
+        return df.groupBy("k", "part").agg(F.max("v").alias("v"))
+
+    merged = os.path.join(scratch, "merged")
+    upsert_partitions(first, merged, ["k"], "part", combine=newest)
+    upsert_partitions(update, merged, ["k"], "part", combine=newest)
+    once = sorted((tuple(r) for r in spark.read.parquet(merged).select("k", "part", "v").collect()), key=repr)
+    upsert_partitions(update, merged, ["k"], "part", combine=newest)
+    twice = sorted((tuple(r) for r in spark.read.parquet(merged).select("k", "part", "v").collect()), key=repr)
+    assert once == twice
+    assert ("b", 1, 21) in once and ("a", 1, 10) in once
