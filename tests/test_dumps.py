@@ -125,3 +125,29 @@ def test_load_pageviews_and_file_time(spark, scratch):
     assert facts.count() == 17
     timed = fx.with_file_time(spark.createDataFrame([("pageviews-20240101-230000.gz",)], "file_name string"))
     assert tuple(timed.first()) == ("pageviews-20240101-230000.gz", dt.date(2024, 1, 1), 23)
+
+
+def test_peak_hour_ties_and_large_counts(spark):
+    from viewlens.sources import schemas
+
+    day = dt.date(2024, 1, 1)
+    big = 4_000_000_000_000_000_000
+    rows = [
+        ("2024-01", "f", "fr", "Tie", 5, day, 9),
+        ("2024-01", "f", "fr", "Tie", 5, day, 3),
+        ("2024-01", "f", "fr.m", "Tie", 1, day, 20),
+        ("2024-01", "f", "fr", "Big", big, day, 23),
+        ("2024-01", "f", "fr", "Big", big, day, 0),
+        ("2024-01", "f", "fr", "Big", 1, day, 0),
+        ("2024-01", "f", "fr", "Neg", -4, day, 7),
+        ("2024-01", "f", "fr", "Neg", -2, day, 12),
+        ("2024-01", "f", "fr", "Null", 3, day, None),
+        ("2024-01", "f", "de", "Tie", 100, day, 1),
+    ]
+    facts = spark.createDataFrame(rows, schemas.FACTS)
+    got = sorted(tuple(r) for r in traffic.peak_hour_by_page(facts).collect())
+    assert got == [
+        ("Big", 0, big + 1, 2 * big + 1),
+        ("Neg", 12, -2, -6),
+        ("Tie", 3, 5, 11),
+    ]

@@ -264,11 +264,16 @@ def peak_hour_by_page(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
         .groupBy("page", "hour")
         .agg(F.sum("views").alias("views"))
     )
-    best = F.max(F.struct(F.col("views"), (-F.col("hour")).alias("neg_hour")))
-    return per_hour.groupBy("page").agg(best.alias("best"), F.sum("views").alias("total")).select(
+    # One ordered key per (page, hour): views * 100 + (99 - hour). Hours lie in 0..23, so the
+    # greatest key has the most views and, among equal views, the earliest hour; a decimal
+    # maximum keeps the aggregate hash-based, where a maximum of a struct would sort.
+    key = F.col("views").cast("decimal(38,0)") * F.lit(100) + (F.lit(99) - F.col("hour"))
+    best = F.max(key.cast("decimal(38,0)")).alias("best")
+    tail = F.pmod(F.col("best"), F.lit(100))
+    return per_hour.groupBy("page").agg(best, F.sum("views").alias("total")).select(
         "page",
-        (-F.col("best.neg_hour")).cast("int").alias("peak_hour"),
-        F.col("best.views").alias("peak_views"),
+        (F.lit(99) - tail).cast("int").alias("peak_hour"),
+        ((F.col("best") - tail) / F.lit(100)).cast("long").alias("peak_views"),
         "total",
     )
 
