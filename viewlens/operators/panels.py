@@ -148,13 +148,17 @@ def series_summary(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_
 
 
 def live_worker_status(live: DataFrame) -> DataFrame:
-    """Latest live-worker count per cluster, ``red`` below one and ``green`` from one."""
-    latest = live.groupBy("cluster").agg(F.max(F.struct("t", "live")).alias("r"))
+    """Latest live-worker count per cluster, ``red`` below one and ``green`` from one.
+
+    ``live`` has one row per cluster and instant, so ``max_by`` picks the latest count
+    exactly and the aggregate stays hash-based.
+    """
+    latest = live.groupBy("cluster").agg(F.max("t").alias("t"), F.max_by("live", "t").alias("live"))
     return latest.select(
         "cluster",
-        F.col("r.t").alias("t"),
-        F.col("r.live").alias("live"),
-        threshold_status(F.col("r.live"), [(1.0, "green")], "red").alias("status"),
+        "t",
+        "live",
+        threshold_status(F.col("live"), [(1.0, "green")], "red").alias("status"),
     )
 
 

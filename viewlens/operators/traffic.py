@@ -339,7 +339,7 @@ def first_seen_titles(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
         .groupBy("page", "date")
         .agg(F.sum("views").alias("views"))
     )
-    first = daily.groupBy("page").agg(F.min(F.struct("date", "views")).alias("f"))
-    return first.groupBy(F.col("f.date").alias("date")).agg(
-        F.count(F.lit(1)).alias("new_titles"), F.sum("f.views").alias("new_title_views")
-    )
+    # A page has one row per date, so the views at its first date are exact with min_by,
+    # which keeps both aggregates hash-based.
+    first = daily.groupBy("page").agg(F.min("date").alias("date"), F.min_by("views", "date").alias("views"))
+    return first.groupBy("date").agg(F.count(F.lit(1)).alias("new_titles"), F.sum("views").alias("new_title_views"))
