@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared working folder of the session (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared working folder of the session: ``spark.checkpoint.dir``, or else the
+    folder given to ``SparkContext.setCheckpointDir`` (the setting cannot change once the
+    session runs)."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     if spark.sparkContext.getCheckpointDir() is None:
