@@ -32,7 +32,9 @@ def choose_bands(similarity: float, recall: float, max_hashes: int = 64) -> tupl
     best = None
     for rows in range(1, max_hashes + 1):
         meets = similarity**rows
-        bands = 1 if meets >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - meets))
+        if meets < 1e-12:
+            break
+        bands = 1 if meets >= 1 else math.ceil(math.log(1 - recall) / math.log1p(-meets))
         if bands * rows <= max_hashes:
             best = bands, rows
     if best is None:
