@@ -70,7 +70,7 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters and digits; an empty array for null texts."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def class_sample(known: DataFrame, label: str, max_examples: int) -> DataFrame:

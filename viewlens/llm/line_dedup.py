@@ -20,33 +20,32 @@ PLACE = ("doc_id", "text_hash", "line_no")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id, text_hash, line_no, words``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.select(*PLACE, normal_words(F.col("text")).alias("words"))
+    """One row per line: ``doc_id, text_hash, line_no, text``."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
-    """Hash of every line without each of its words: ``line, place, deleted, variant``.
+    """Hash of every line without each of its words: ``line, deleted, variant``.
 
     ``deleted`` counts from 1; the row with 0 is the whole line. A variant's hash is the xor
     of its words' hashes, each salted with its position in the variant, so running totals
     give all variants of a line in one pass.
     """
-    words = lines.select("line", "place", F.posexplode("words").alias("i", "word"))
-    words = words.withColumn("here", F.xxhash64("word", "i")).withColumn("shifted", F.xxhash64("word", F.col("i") - 1))
+    words = lines.select("line", F.posexplode("words").alias("i", "word"))
+    words = words.select("line", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("shifted"))
     line = Window.partitionBy("line").orderBy("i")
     before = F.bit_xor("here").over(line.rowsBetween(Window.unboundedPreceding, -1))
     up_to = F.bit_xor("shifted").over(line.rowsBetween(Window.unboundedPreceding, 0))
     every = Window.partitionBy("line")
     deleted = words.select(
-        "line", "place", "i",
+        "line", "i",
         F.coalesce(before, F.lit(0)).bitwiseXOR(up_to).bitwiseXOR(F.bit_xor("shifted").over(every)).alias("variant"),
         F.bit_xor("here").over(every).alias("whole"),
     )
     both = F.when(F.col("i") == 0, F.array(F.struct(F.lit(0).alias("d"), F.col("whole").alias("v")))).otherwise(F.array())
     both = F.concat(both, F.array(F.struct((F.col("i") + 1).alias("d"), F.col("variant").alias("v"))))
-    rows = deleted.select("line", "place", F.explode(both).alias("x"))
-    return rows.select("line", "place", F.col("x.d").alias("deleted"), F.col("x.v").alias("variant"))
+    rows = deleted.select("line", F.explode(both).alias("x"))
+    return rows.select("line", F.col("x.d").alias("deleted"), F.col("x.v").alias("variant"))
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -73,20 +72,25 @@ def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Data
     wanted = where.select(F.struct("doc_id", "text_hash").alias("wanted")).distinct()
     wanted = stored(spark, wanted, "near-line-documents")
     texts = docs.select("doc_id", "text").join(sized(wanted), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("wanted")), "semi")
-    found = text_lines(texts).dropDuplicates(list(PLACE)).select(F.struct(*PLACE).alias("at"), "words")
-    words = chosen.join(found, F.col("place").eqNullSafe(F.col("at"))).select("line", "place", "words")
-    words = stored(spark, words, "near-line-words")
+    found = text_lines(texts).select(F.struct(*PLACE).alias("at"), "text")
+    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at"))).dropDuplicates(["line"])
+    words = stored(spark, found.select("line", "place", normal_words(F.col("text")).alias("words")), "near-line-words")
 
+    places = sized(words.select("line", "place"))
     variants = stored(spark, deletion_variants(words), "line-variants")
     # The same word replaced: all lines of a group are one word apart, so the earliest stands for it.
     cut = variants.filter("deleted > 0")
-    first = cut.groupBy("variant", "deleted").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n"))
-    first = stored(spark, first.filter("n > 1").drop("n"), "variant-groups")
-    replaced = cut.join(first, ["variant", "deleted"]).filter(F.col("first.place") < F.col("place"))
+    groups = cut.groupBy("variant", "deleted").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    members = cut.join(sized(stored(spark, groups, "variant-groups")), ["variant", "deleted"]).join(places, "line")
+    members = stored(spark, members, "variant-members")
+    first = members.groupBy("variant", "deleted").agg(F.min(F.struct("place", "line")).alias("first"))
+    replaced = members.join(first, ["variant", "deleted"]).filter(F.col("first.place") < F.col("place"))
     pairs = replaced.select("line", F.col("first.line").alias("earlier"))
     # A word more: each shortened line equals one whole line at most.
-    whole = variants.filter("deleted = 0").select("variant", F.struct("place", "line").alias("whole"))
-    longer = cut.join(whole, "variant").select(F.struct("place", "line").alias("longer"), "whole")
+    whole = variants.filter("deleted = 0").select("variant", F.col("line").alias("whole"))
+    longer = cut.select("variant", "line").join(sized(whole), "variant").join(places, "line")
+    longer = longer.select("whole", F.struct("place", "line").alias("longer"))
+    longer = longer.join(places, F.col("whole") == F.col("line")).select("longer", F.struct("place", "line").alias("whole"))
     added = longer.select(F.greatest("longer", "whole").alias("later"), F.least("longer", "whole").alias("sooner"))
     pairs = pairs.union(added.select("later.line", "sooner.line")).distinct()
 
@@ -105,13 +109,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     as one word in ten is no small difference. Null texts stay null; rows that repeat an id and
     text are one document and keep the same lines.
     """
-    lines = text_lines(docs)
+    lines = text_lines(docs).select(*PLACE, normal_words(F.col("text")).alias("words"))
     lines = lines.select(
         *PLACE,
         F.size("words").alias("n"),
         F.xxhash64("words").alias("line"),
         F.xxhash64(F.slice("words", 1, END), F.lit("first")).alias("first"),
-        F.xxhash64(F.slice(F.reverse("words"), 1, END), F.lit("last")).alias("last"),
+        F.xxhash64(F.slice("words", -END, END), F.lit("last")).alias("last"),
     )
     lines = stored(spark, lines, "lines").filter(F.col("n") >= min_words)
 
@@ -136,7 +140,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     return found.select(
         "row",
         F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias("text"),
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.length("row.text") - F.length(F.replace("row.text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"),
     )
 
