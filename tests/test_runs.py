@@ -108,3 +108,24 @@ def test_csv_fields_are_quoted_only_when_needed(spark, scratch):
     (path,) = glob.glob(os.path.join(folder, "part-*.csv"))
     with open(path, encoding="utf-8") as f:
         assert f.read() == 'page,views\n"a,b",1\n"say ""hi""",2\n,3\nx,\n'
+
+
+def test_default_runs_share_one_ledger(spark, scratch, landed):
+    from viewlens.plans import jobs
+
+    tables = os.path.join(scratch, "tables")
+    landed.write.parquet(f"{tables}/dump_lines.parquet")
+    ledger = jobs.default_ledger(spark)
+    before = spark.read.parquet(ledger).count() if os.path.exists(ledger.removeprefix("file:")) else 0
+    for _ in range(2):
+        jobs.audited_custom_query(spark, tables, month="2024-01")
+    assert spark.read.parquet(ledger).count() == before + 2
+
+
+def test_runs_of_no_duration_have_no_speedup(spark):
+    from viewlens.operators import ledger
+    from viewlens.sources.schemas import RUN_LEDGER
+
+    rows = [(f"circadian_{p}", CLOCK, "circadian", "2024-01", p, d, -1, 24) for p, d in ((2, 8.0), (4, 0.0))]
+    found = ledger.speedup_by_parallelism(spark.createDataFrame(rows, RUN_LEDGER)).orderBy("parallelism").collect()
+    assert [r.speedup for r in found] == [1.0, None]

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewlens.operators import facts as fx, traffic
 from viewlens.sources.schemas import DUMP_LINES
-from viewlens.streaming import daily, live
+from viewlens.streaming import daily, ingest, live
 from viewlens.streaming.ingest import landed_table_stream
 
 LANDED = dt.datetime(2025, 3, 2, 0, 0, 0)
@@ -48,24 +50,71 @@ def _expected_daily(spark, folder):
     return _rows(facts.groupBy("project", "page", "date").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("facts")))
 
 
+def _read(spark, folder):
+    return spark.read.schema(DUMP_LINES).parquet(folder)
+
+
 def test_daily_table_merges_late_files_once(spark, scratch):
-    src = os.path.join(scratch, "landing")
-    table = os.path.join(scratch, "daily")
-    ckpt = os.path.join(scratch, "ckpt")
-    _landing(spark, src, [BATCH_1, BATCH_2])
-    daily.maintain_daily_table(landed_table_stream(spark, src, files_per_batch=1), table, ckpt)
-    _landing(spark, src, [BATCH_3])
-    daily.maintain_daily_table(landed_table_stream(spark, src, files_per_batch=1), table, ckpt)
+    src, table = os.path.join(scratch, "landing"), os.path.join(scratch, "daily")
+    # The first dump's lines lie in two part files.
+    _landing(spark, src, [BATCH_1[:1], BATCH_1[1:], BATCH_2])
+    daily.apply_files(_read(spark, src), table)
+    _landing(spark, src, [BATCH_3, BATCH_1[:2]])  # a late dump, and a part that repeats a known one
+    daily.apply_files(_read(spark, src), table)
     got = _rows(daily.daily_page_views(spark, table))
-    assert got == _expected_daily(spark, src)
     assert ("fr", "Tour_Vellandre", dt.date(2025, 3, 1), 25, 3) in got
+    assert ("fr", "Tour_Vellandre", None, 7, 1) in got and len(got) == 6
 
-    # Re-applying every file, e.g. after losing the stream checkpoint, changes nothing.
-    daily.apply_files(spark.read.schema(DUMP_LINES).parquet(src), table)
+    daily.apply_files(_read(spark, src), table)
     assert _rows(daily.daily_page_views(spark, table)) == got
     assert daily.applied_files(spark, table).count() == 5
 
 
+def test_stop_before_publishing_leaves_the_daily_table(spark, scratch, monkeypatch):
+    src, table = os.path.join(scratch, "landing"), os.path.join(scratch, "daily")
+    _landing(spark, src, [BATCH_1])
+    daily.apply_files(_read(spark, src), table)
+    before = _rows(daily.daily_page_views(spark, table))
+    _landing(spark, src, [BATCH_2, BATCH_3])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(daily, "publish", stop)
+        daily.apply_files(_read(spark, src), table)
+    assert _rows(daily.daily_page_views(spark, table)) == before
+    daily.apply_files(_read(spark, src), table)
+    assert _rows(daily.daily_page_views(spark, table)) == _expected_daily(spark, src)
+
+
+def test_ingest_takes_each_dump_once_and_whole(spark, scratch):
+    """A landing table of one file that grows by a dump and repeats another in a new part."""
+    tables, target = os.path.join(scratch, "tables"), os.path.join(scratch, "facts")
+    src = os.path.join(tables, "dump_lines.parquet")
+    _landing(spark, src, [BATCH_1[:1], BATCH_1[1:]])
+    assert ingest.ingest_dumps(spark, tables, target).count() == 4
+    _landing(spark, src, [BATCH_2 + BATCH_1[:2]])
+    assert ingest.ingest_dumps(spark, tables, target).count() == 6
+    assert _rows(ingest.quarantine_dumps(spark, tables, target)) == [
+        ("2025-03", "pageviews-20250301-010000.gz", "fr Pont_Ravelet n/a 0", "bad_count")
+    ]
+
+
+def test_streams_take_files_with_an_old_modification_time(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    _landing(spark, src, [BATCH_1])
+    out, ckpt = os.path.join(scratch, "facts"), os.path.join(scratch, "ckpt")
+    ingest.load_facts(landed_table_stream(spark, src), out, ckpt)
+    known = set(os.listdir(src))
+    _landing(spark, src, [BATCH_3])
+    for name in set(os.listdir(src)) - known:
+        if name.endswith(".parquet"):
+            os.utime(os.path.join(src, name), (time.time() - 10 * 86400,) * 2)
+    ingest.load_facts(landed_table_stream(spark, src), out, ckpt)
+    assert ingest.read_facts(spark, out).count() == 6
+
+
 def test_live_totals_follow_late_files(spark, scratch):
     src = os.path.join(scratch, "landing")
     _landing(spark, src, [BATCH_1, BATCH_2])

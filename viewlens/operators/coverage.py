@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewlens.functions.parsing import file_date, file_hour
 from viewlens.functions.timegrid import seconds_between, utc_hour_start
 from viewlens.operators.traffic import keep_projects
+from viewlens.sources.storage import kept
 
 
 def expected_hours(spark: SparkSession, month: str, days: int) -> DataFrame:
@@ -88,6 +89,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("folders"))
         .where(F.col("folders") >= 2)
     )
+    # Few names are left; once their size is known, the join drops all other lines before a shuffle.
+    folders = kept(folders, "repeated_files")
     per_value = (
         lines.join(folders.select("file_name"), "file_name", "left_semi")
         .groupBy("file_name", "value", "month_dir")

@@ -84,19 +84,22 @@ def to_facts(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return drop_malformed(parse_lines(lines, keep))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Lines that yield no fact, with the reason: ``too_few_fields``, ``overflow`` or
-    ``bad_count``. Repeated bad lines stay repeated."""
-    parts = tokens(F.col("value"))
+def reject_reason(value: Column) -> Column:
+    """Why a line yields no fact: ``too_few_fields``, ``overflow`` or ``bad_count``; else null."""
+    parts = tokens(value)
     count_tok = token(parts, 2)
-    reason = (
+    return (
         F.when(F.size(parts) < 3, F.lit("too_few_fields"))
         .when(parse_count(count_tok).isNotNull(), F.lit(None))
         .when(count_has_form(count_tok), F.lit("overflow"))
         .otherwise(F.lit("bad_count"))
     )
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Lines that yield no fact, with the reason. Repeated bad lines stay repeated."""
     return (
-        lines.select("month_dir", "file_name", "value", reason.alias("reason"))
+        lines.select("month_dir", "file_name", "value", reject_reason(F.col("value")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -50,7 +50,7 @@ def speedup_by_parallelism(ledger: DataFrame) -> DataFrame:
         .agg(F.avg("duration_s").alias("mean_s"))
     )
     base = F.min_by("mean_s", "parallelism").over(Window.partitionBy("kind"))
-    return means.select("kind", "parallelism", "mean_s", (base / F.col("mean_s")).alias("speedup"))
+    return means.select("kind", "parallelism", "mean_s", F.try_divide(base, F.col("mean_s")).alias("speedup"))
 
 
 def latest_run_per_job(ledger: DataFrame) -> DataFrame:
@@ -93,6 +93,6 @@ def run_outliers(ledger: DataFrame, factor: float = 5.0) -> DataFrame:
             "parallelism",
             "duration_s",
             "median_s",
-            (F.col("duration_s") / F.col("median_s")).alias("ratio"),
+            F.try_divide(F.col("duration_s"), F.col("median_s")).alias("ratio"),
         )
     )

@@ -21,7 +21,8 @@ def select_series(
     matches: dict | None = None,
 ) -> DataFrame:
     """Samples picked by dashboard selectors: ``(series, cluster, name, ts, value)``."""
-    picked = ts.select_series(samples_of(spark, tables_dir), metric, equals, matches or {"name": "spark-.*"})
+    matches = {"name": "spark-.*"} if matches is None else matches
+    picked = ts.select_series(samples_of(spark, tables_dir), metric, equals, matches)
     return picked.select("series", "cluster", "name", "ts", "value")
 
 

@@ -11,6 +11,7 @@ from viewlens.functions.rules import FRENCH_PROJECTS
 from viewlens.operators import coverage, facts as fx, sketches, traffic
 from viewlens.sources.storage import shared_dir
 from viewlens.sources.tables import read_table
+from viewlens.streaming.ingest import quarantine_dumps
 
 DEFAULT_MONTH = "2025-03"
 
@@ -46,8 +47,9 @@ def facts_from_table(spark: SparkSession, facts_path: str, month: str | None = N
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine report: every line that yields no fact, with its reason."""
-    return fx.malformed_lines(lines_of(spark, tables_dir))
+    """Quarantine report: load the dumps and return the lines that yield no fact, with their
+    reason, from the quarantine written beside the facts."""
+    return quarantine_dumps(spark, tables_dir)
 
 
 def file_parse_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ the cluster names in ``spark.checkpoint.dir``; it must be visible to every execu
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,8 +49,33 @@ def make_dir_exclusive(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         raise FileExistsError(f"output folder already exists: {path}")
-    if not fs.mkdirs(p):
-        raise OSError(f"could not create {path}")
+    write_new_file(spark, f"{path}/_reserved", "")
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; of two writers one fails."""
+    fs, p = _fs_path(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            raise FileExistsError(f"already exists: {path}") from error
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that its real size is known."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:

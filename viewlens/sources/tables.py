@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlens.sources.schemas import TABLES
 from viewlens.sources.storage import is_dir
 
+#: Spark's file streams ignore files a week older than the newest one seen. Landed files keep
+#: the modification time of their origin, so the limit is set beyond any real delay.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,7 +25,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     The table is either a folder of Parquet files ``<folder>/<name>.parquet/`` or a single
     file of that name directly in ``folder``.
     """
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, name)

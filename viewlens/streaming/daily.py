@@ -1,90 +1,71 @@
-"""The daily per-page, per-project aggregate table, updated file by file.
+"""The daily per-page, per-project aggregate table, kept current dump by dump.
 
-Each landed dump file holds one hour, so all its facts fall in one ``date`` partition.
-Applying a batch of new files rewrites only the touched date partitions, each together
-with marker rows naming the files it has absorbed. Data and markers of a partition are
-swapped in one step, so after a stop every file is either wholly counted (and marked) or
-not at all; files already marked are skipped, which makes re-applying a file a no-op.
+Applying new dumps rewrites only the dates they touch, into new folders. One manifest entry
+then replaces those dates and names the dumps they have absorbed, so after a stop a dump is
+either wholly counted or not at all, and applying one again changes nothing.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from viewlens.functions.parsing import file_date
 from viewlens.operators import facts as fx
-from viewlens.sources.storage import new_work_dir, path_exists
-from viewlens.streaming.ingest import complete_dumps, dump_lines_stream
-from viewlens.streaming.tables import run_to_end, upsert_partitions
+from viewlens.sources.storage import kept, new_work_dir
+from viewlens.sources.tables import read_table
+from viewlens.streaming.ingest import DUMP, complete_dumps, known_dumps, new_dumps
+from viewlens.streaming.manifest import publish, published
 
-DAILY = T.StructType(
-    [
-        T.StructField("project", T.StringType()),
-        T.StructField("page", T.StringType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("facts", T.LongType()),
-        T.StructField("applied_file", T.StringType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-KEY = ["project", "page", "date", "applied_file"]
+DAILY = "project string, page string, views bigint, facts bigint, date date"
+COLUMNS = ("project", "page", "date", "views", "facts")
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _file_id():
-    return F.concat_ws("/", F.col("month_dir"), F.col("file_name"))
+def _days(spark: SparkSession, table: str, days: dict[str, str]) -> DataFrame:
+    """The stored rows of some dates, given the version folder that holds each."""
+    if not days:
+        return spark.createDataFrame([], DAILY).select(*COLUMNS)
+    paths = [f"{table}/versions/version={version}/date={day}" for day, version in days.items()]
+    return spark.read.schema(DAILY).option("basePath", f"{table}/versions").parquet(*paths).select(*COLUMNS)
 
 
 def applied_files(spark: SparkSession, table: str) -> DataFrame:
-    """``(applied_file, date)`` of every file the table has absorbed."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], DAILY).select("applied_file", "date")
-    return spark.read.schema(DAILY).parquet(table).where(F.col("applied_file").isNotNull()).select("applied_file", "date")
-
-
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY).agg(F.sum("views").alias("views"), F.sum("facts").alias("facts"))
+    """``(month_dir, file_name)`` of every dump the table has absorbed."""
+    return known_dumps(spark, table)
 
 
 def apply_files(lines: DataFrame, table: str) -> None:
-    """Fold the lines of files not yet applied into the table."""
+    """Fold all landed dumps that the table has not absorbed yet into it.
+
+    ``lines`` is the whole landing table, so that a dump is taken with all its lines however
+    they are spread over files. The driver handles the list of dates, not their rows.
+    """
     spark = lines.sparkSession
-    lines = complete_dumps(lines).withColumn("applied_file", _file_id())
-    done = applied_files(spark, table).select("applied_file")
-    fresh = lines.join(done, "applied_file", "left_anti")
-    increments = (
-        fx.to_facts(fresh)
-        .groupBy("project", "page", "date")
-        .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("facts"))
-        .withColumn("applied_file", F.lit(None).cast("string"))
-    )
-    markers = fresh.select(
-        F.lit(None).cast("string").alias("project"),
-        F.lit(None).cast("string").alias("page"),
-        F.lit(None).cast("long").alias("views"),
-        F.lit(None).cast("long").alias("facts"),
-        "applied_file",
-        file_date(F.col("file_name")).alias("date"),
-    ).distinct()
-    batch = increments.unionByName(markers).select(*DAILY.fieldNames())
-    upsert_partitions(batch, table, KEY, "date", combine=_combine)
+    lines = complete_dumps(lines)
+    fresh = new_dumps(lines, applied_files(spark, table))
+    if fresh.isEmpty():
+        return
+    state = published(spark, table)
+    facts = fx.to_facts(lines.join(fresh, list(DUMP), "left_semi"))
+    sums = facts.groupBy("project", "page", "date").agg(F.sum("views").alias("views"), F.count("*").alias("facts"))
+    sums = kept(sums.select(*COLUMNS), "daily_increments")
+    touched = [NO_DATE if r.date is None else r.date.isoformat() for r in sums.select("date").distinct().collect()]
+    before = _days(spark, table, {day: v for day, v in state.get("days", {}).items() if day in touched})
+    merged = before.union(sums).groupBy("project", "page", "date").agg(F.sum("views").alias("views"), F.sum("facts").alias("facts"))
+    version = uuid.uuid4().hex
+    merged.write.partitionBy("date").parquet(f"{table}/versions/version={version}")
+    fresh.write.parquet(f"{table}/dumps/{version}")
+    days = state.get("days", {}) | dict.fromkeys(touched, version)
+    publish(spark, table, {"days": days, "loads": [*state.get("loads", []), version]})
 
 
 def daily_page_views(spark: SparkSession, table: str) -> DataFrame:
-    """``(project, page, date, views, facts)`` as currently stored."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], DAILY).select("project", "page", "date", "views", "facts")
-    rows = spark.read.schema(DAILY).parquet(table)
-    return rows.where(F.col("applied_file").isNull()).select("project", "page", "date", "views", "facts")
-
-
-def maintain_daily_table(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Apply each micro-batch of landed files to the daily table."""
-    writer = lines.writeStream.foreachBatch(lambda batch, _id: apply_files(batch, table))
-    return run_to_end(writer, checkpoint, available_now)
+    """``(project, page, date, views, facts)`` as last published."""
+    return _days(spark, table, published(spark, table).get("days", {}))
 
 
 def upsert_daily_page_views(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Fold every landed file of ``tables_dir`` into the daily table and return it."""
+    """Fold every landed dump of ``tables_dir`` into the daily table and return it."""
     work = work or new_work_dir(spark, "daily_page_views")
-    maintain_daily_table(dump_lines_stream(spark, tables_dir, 1), f"{work}/daily", f"{work}/_checkpoint")
+    apply_files(read_table(spark, tables_dir, "dump_lines"), f"{work}/daily")
     return daily_page_views(spark, f"{work}/daily")

@@ -1,27 +1,36 @@
 """Incremental, exactly-once loading of landed dump lines into the fact table.
 
-The source is a folder of landed files: gzip dumps (``<root>/<month>/*.gz``) or Parquet
+``ingest_dumps`` loads a landing table dump by dump: a dump, known by its folder and file
+name, is taken with all its lines wherever they lie, and once. The other loaders are streams.
+
+Their source is a folder of landed files: gzip dumps (``<root>/<month>/*.gz``) or Parquet
 files shaped like ``dump_lines``. The streaming file source records which files it has
 taken, and the Parquet file sink commits each micro-batch atomically through its log, so
 a rerun adds nothing, a late file is added once and whole, and a stop leaves no partial
 output visible. Lines without a fact go to a quarantine table beside the facts.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlens.operators import facts as fx
 from viewlens.sources.schemas import DUMP_LINES, FACTS
-from viewlens.sources.storage import new_work_dir
-from viewlens.sources.tables import stream_table
+from viewlens.sources.storage import kept, new_work_dir
+from viewlens.sources.tables import ANY_FILE_AGE, read_table, stream_table
+from viewlens.streaming.manifest import publish, published
 from viewlens.streaming.tables import run_to_end
 
+#: What identifies a landed dump.
+DUMP = ("month_dir", "file_name")
 QUARANTINE_COLUMNS = ("month_dir", "file_name", "value", "reason")
 
 
 def landed_table_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Stream of lines from Parquet files landing in ``folder`` (``dump_lines`` shape)."""
-    reader = spark.readStream.schema(DUMP_LINES).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(DUMP_LINES).option("pathGlobFilter", glob).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -29,7 +38,7 @@ def landed_table_stream(spark: SparkSession, folder: str, glob: str = "*.parquet
 
 def landed_dumps_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of lines from complete gzip dumps landing in ``<root>/<month>/``."""
-    reader = spark.readStream.option("pathGlobFilter", "*.gz")
+    reader = spark.readStream.option("pathGlobFilter", "*.gz").option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(f"{root.rstrip('/')}/*")
@@ -89,24 +98,76 @@ def dump_lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int
     return stream_table(spark, tables_dir, "dump_lines", files_per_batch)
 
 
+def new_dumps(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The landed dumps ``(month_dir, file_name)`` of ``lines`` that are not in ``known``."""
+    return kept(lines.select(*DUMP).distinct().join(known, list(DUMP), "left_anti"), "new_dumps")
+
+
+def known_dumps(spark: SparkSession, table: str) -> DataFrame:
+    """The dumps that a table with a manifest has taken."""
+    loads = published(spark, table).get("loads", [])
+    schema = "month_dir string, file_name string"
+    if not loads:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/dumps/{load}" for load in loads])
+
+
+def load_dumps(lines: DataFrame, table: str) -> None:
+    """Add every landed dump that ``table`` does not hold yet, facts and rejected lines in one pass.
+
+    ``lines`` is the whole landing table. A dump must have landed completely when it first
+    appears there.
+    """
+    spark = lines.sparkSession
+    lines = complete_dumps(lines)
+    fresh = new_dumps(lines, known_dumps(spark, table))
+    if fresh.isEmpty():
+        return
+    load = uuid.uuid4().hex
+    parsed = fx.parse_lines(lines.join(fresh, list(DUMP), "left_semi"), ["value"])
+    is_fact = F.col("views").isNotNull()
+    rows = parsed.select(
+        *[c for c in FACTS.fieldNames() if c != "date"],
+        F.when(~is_fact, F.col("value")).alias("value"),
+        F.when(~is_fact, fx.reject_reason(F.col("value"))).alias("reason"),
+        is_fact.alias("is_fact"),
+        "date",
+    )
+    rows.write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
+    fresh.write.parquet(f"{table}/dumps/{load}")
+    publish(spark, table, {"loads": [*published(spark, table).get("loads", []), load]})
+
+
+def loaded_lines(spark: SparkSession, table: str) -> DataFrame:
+    """All lines of the published loads, parsed; ``is_fact`` tells facts from rejected ones."""
+    schema = T.StructType([*FACTS.fields, *T.StructType.fromDDL("value string, reason string, is_fact boolean").fields])
+    loads = published(spark, table).get("loads", [])
+    if not loads:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table}/loads/load={load}" for load in loads]
+    return spark.read.schema(schema).option("basePath", f"{table}/loads").parquet(*paths)
+
+
 def ingest_dumps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load every not-yet-loaded landed file of ``tables_dir`` into the fact table at
-    ``target`` (a new folder under the shared folder by default) and return the table."""
+    """Load every not-yet-loaded landed dump of ``tables_dir`` into the fact table at
+    ``target`` (a new folder under the shared folder by default) and return its facts."""
     target = target or new_work_dir(spark, "facts")
-    load_facts(
-        dump_lines_stream(spark, tables_dir),
-        f"{target}/facts",
-        f"{target}/_checkpoint",
-        f"{target}/quarantine",
-    )
-    return read_facts(spark, f"{target}/facts")
+    load_dumps(read_table(spark, tables_dir, "dump_lines"), target)
+    return loaded_lines(spark, target).where("is_fact").select(*FACTS.fieldNames())
+
+
+def quarantine_dumps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The same load, returning the quarantine beside the facts: every line that yields no
+    fact, with its reason."""
+    target = target or new_work_dir(spark, "facts")
+    load_dumps(read_table(spark, tables_dir, "dump_lines"), target)
+    return loaded_lines(spark, target).where("NOT is_fact").select(*QUARANTINE_COLUMNS)
 
 
 def stream_ingest_dumps(
-    spark: SparkSession, tables_dir: str, target: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The loader as an unbounded stream, one landed file per micro-batch; drained here
-    with an available-now trigger and returned as the committed table."""
+    """The loader as an unbounded stream, taking what has landed; drained here with an available-now trigger and returned as the committed table."""
     target = target or new_work_dir(spark, "facts_stream")
     load_facts(
         dump_lines_stream(spark, tables_dir, files_per_batch), f"{target}/facts", f"{target}/_checkpoint"
