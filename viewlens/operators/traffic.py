@@ -296,9 +296,10 @@ def excluded_views_by_rule(
     hits = keep_projects(facts, projects).select(
         "page", "views", F.filter(F.array(*rules), lambda r: r.isNotNull()).alias("hits")
     )
+    # An inner explode would make the planner repeat all rules, each with its own split, in a filter.
     return (
-        hits.where(F.size("hits") > 0)
-        .select("page", "views", F.explode("hits").alias("r"))
+        hits.select("page", "views", F.explode_outer("hits").alias("r"))
+        .where(F.col("r").isNotNull())
         .groupBy(F.col("r.rule").alias("rule"), F.col("r.kind").alias("kind"))
         .agg(
             F.count(F.lit(1)).alias("facts"),
