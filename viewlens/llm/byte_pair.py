@@ -69,8 +69,8 @@ class BytePairCodec:
         self.find_pieces = regex.compile(PIECES).findall
         special = "|".join(regex.escape(t) for t in sorted(self.added, key=len, reverse=True))
         self.special = regex.compile(f"({special})") if special else None
-        self.pieces = Memory(self.merge, 200_000)
-        self.words = Memory(self.encode_word, 1_000_000)
+        self.pieces = Memory(self.merge, 100_000)
+        self.words = Memory(self.encode_word, 400_000)
 
     def merge(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece."""
