@@ -122,3 +122,32 @@ def test_stream_alerts_when_children_arrive_first(spark, scratch):
         6: ["containers_unreachable"],
         7: ["master_unreachable", "targets_unreachable"],
     }
+
+
+def test_late_children_within_the_waiting_time_never_alert(spark, scratch):
+    import os
+
+    from viewlens.functions.rules import REQUIRED_SERVICES
+    from viewlens.sources.schemas import TABLES
+    from viewlens.streaming import alerts
+
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+
+    def land(name, rows):
+        spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+
+    def emitted():
+        return [(r.snapshot_id, r.reasons) for r in alerts.stream_health_alerts(spark, src, work, wait_s=300).collect()]
+
+    noon = dt.datetime(2025, 3, 8, 12)
+    for name in ("snapshot_containers", "snapshot_targets", "snapshot_workers"):
+        land(name, [])
+    land("health_snapshots", [(1, "c", noon, True, True, True, 0)])
+    assert emitted() == []
+    land("snapshot_containers", [(1, service, "Up") for service in REQUIRED_SERVICES])
+    land("snapshot_workers", [(1, "w", "ALIVE", 2)])
+    land("health_snapshots", [(2, "c", noon + dt.timedelta(minutes=1), False, True, False, None)])
+    land("health_snapshots", [(3, "c", noon + dt.timedelta(minutes=10), False, True, True, 0)])
+    want = [(2, ["containers_unreachable", "master_unreachable"])]
+    assert emitted() == want
+    assert emitted() == want

@@ -130,7 +130,7 @@ def test_live_totals_follow_late_files(spark, scratch):
     got_hours = _rows(live.hourly_totals_from(spark, f"{work}/hp"))
     assert got_hours == want_hours
     want_top = [tuple(r) for r in traffic.top_pages(facts).collect()]
-    got_top = [tuple(r) for r in traffic.top_k(spark.read.parquet(f"{work}/pt").select("page", "views"), 100).collect()]
+    got_top = [tuple(r) for r in live.top_pages_from(spark, f"{work}/pt").collect()]
     assert got_top == want_top == [("Tour_Vellandre", 33), ("Pont_Ravelet", 4)]
 
 
@@ -157,26 +157,18 @@ def test_live_targets_any_arrival_order(spark, scratch):
     assert got == want
 
 
-def test_upsert_replay_changes_nothing(spark, scratch):
-    from viewlens.streaming.tables import upsert_partitions
-
-    path = os.path.join(scratch, "table")
-    first = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), ("c", 2, 30), (None, None, 5)], "k string, part int, v int")
-    upsert_partitions(first, path, ["k"], "part")
-    update = spark.createDataFrame([("b", 1, 21), ("d", 1, 40)], "k string, part int, v int")
-    upsert_partitions(update, path, ["k"], "part")
-    upsert_partitions(update, path, ["k"], "part")
-    got = sorted((tuple(r) for r in spark.read.parquet(path).select("k", "part", "v").collect()), key=repr)
-    assert got == sorted([("a", 1, 10), ("b", 1, 21), ("c", 2, 30), ("d", 1, 40), (None, None, 5)], key=repr)
-
-    def newest(df):
-        return df.groupBy("k", "part").agg(F.max("v").alias("v"))
-
-    merged = os.path.join(scratch, "merged")
-    upsert_partitions(first, merged, ["k"], "part", combine=newest)
-    upsert_partitions(update, merged, ["k"], "part", combine=newest)
-    once = sorted((tuple(r) for r in spark.read.parquet(merged).select("k", "part", "v").collect()), key=repr)
-    upsert_partitions(update, merged, ["k"], "part", combine=newest)
-    twice = sorted((tuple(r) for r in spark.read.parquet(merged).select("k", "part", "v").collect()), key=repr)
-    assert once == twice
-    assert ("b", 1, 21) in once and ("a", 1, 10) in once
+def test_repeated_and_stopped_batches_change_nothing(spark, scratch):
+    from viewlens.streaming.tables import append_batch, read_batches
+
+    table, schema = os.path.join(scratch, "table"), "k string, v int"
+    assert read_batches(spark, table, schema).count() == 0
+    first = spark.createDataFrame([("a", 1), (None, None)], schema)
+    append_batch(first, table, 0)
+    files = {(folder, *names) for folder, _, names in os.walk(table) if names}
+    append_batch(first, table, 0)
+    # What a write leaves that stopped halfway: data without the mark of completion.
+    first.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch-0000000001-0")
+    assert _rows(read_batches(spark, table, schema)) == _rows(first)
+    append_batch(spark.createDataFrame([("b", 2)], schema), table, 1)
+    assert _rows(read_batches(spark, table, schema)) == sorted([("a", 1), ("b", 2), (None, None)], key=repr)
+    assert files <= {(folder, *names) for folder, _, names in os.walk(table) if names}

@@ -76,10 +76,3 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself (never a path given by a caller)."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

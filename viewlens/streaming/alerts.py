@@ -1,24 +1,26 @@
-"""Streaming health alerts: a verdict per snapshot, whatever order its rows arrive in.
+"""Streaming health alerts: one per degraded snapshot, whatever order its rows arrive in.
 
-The four snapshot streams are mapped to one shape and folded per ``snapshot_id`` in
-streaming state; the sets kept per snapshot are bounded by the size of one cluster
-(required services, worker containers, worker targets, alive workers). Each batch
-pushes the updated snapshots into a table keyed by ``snapshot_id``; alerts are its
-degraded rows, one per snapshot.
+The four snapshot streams are mapped to one shape and stored batch by batch. Judging folds
+the stored facts per snapshot and appends the alerts that were not emitted before to a
+table of their own. As a snapshot's child rows may come after it, it is judged only once
+a waiting time has passed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlens.functions.rules import REQUIRED_SERVICES, WORKER_JOB
 from viewlens.operators.health import missing_array
 from viewlens.sources.tables import stream_table
-from viewlens.sources.storage import new_work_dir, path_exists
-from viewlens.streaming.tables import run_to_end, upsert_partitions
+from viewlens.sources.storage import new_work_dir
+from viewlens.streaming.tables import append_batch, complete_batches, read_batches, run_to_end
 
-BUCKETS = 16
-ALIVE = T.StructType([T.StructField("worker_id", T.StringType()), T.StructField("cores", T.IntegerType())])
+FACTS = (
+    "snapshot_id bigint, cluster string, taken_at timestamp, containers_ok boolean, targets_ok boolean, "
+    "master_ok boolean, active_apps int, required_seen string, worker_container string, up_target string, "
+    "alive_worker struct<worker_id: string, cores: int>"
+)
+ALERTS = "snapshot_id bigint, cluster string, taken_at timestamp, reasons array<string>"
 
 
 def _null(type_: str):
@@ -84,7 +86,7 @@ def fold_snapshots(events: DataFrame) -> DataFrame:
         F.collect_set("worker_container").alias("worker_containers"),
         F.collect_set("up_target").alias("up_targets"),
         F.collect_set("alive_worker").alias("alive_workers"),
-    ).withColumn("bucket", F.pmod(F.col("snapshot_id"), F.lit(BUCKETS)).cast("int"))
+    )
 
 
 def alerts_from(folded: DataFrame, required=REQUIRED_SERVICES) -> DataFrame:
@@ -103,24 +105,26 @@ def alerts_from(folded: DataFrame, required=REQUIRED_SERVICES) -> DataFrame:
     return snaps.select("snapshot_id", "cluster", "taken_at", codes.alias("reasons")).where(F.size("reasons") > 0)
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return stream_table(spark, folder, name)
+def emit_alerts(spark: SparkSession, facts: str, alerts: str, wait_s: int = 0) -> None:
+    """Append the alerts of table ``facts`` that are not in table ``alerts`` yet.
+
+    Snapshots younger than ``wait_s`` seconds before the newest one are left for a later call,
+    as their child rows may still be on their way. With 0, all rows must have arrived.
+    """
+    stored = read_batches(spark, facts, FACTS)
+    newest = stored.agg(F.max(F.unix_micros("taken_at"))).head()[0] or 0
+    settled = F.coalesce(F.unix_micros("taken_at") <= newest - wait_s * 1_000_000, F.lit(True))
+    found = alerts_from(fold_snapshots(stored).where(settled))
+    known = read_batches(spark, alerts, ALERTS).select("snapshot_id")
+    append_batch(found.join(known, "snapshot_id", "left_anti"), alerts, len(complete_batches(spark, alerts)))
 
 
-def stream_health_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Run the alert stream over the snapshot tables of ``tables_dir`` and return the alerts."""
+def stream_health_alerts(spark: SparkSession, tables_dir: str, work: str | None = None, wait_s: int = 0) -> DataFrame:
+    """Take in all that has landed in ``tables_dir``, then emit; return all alerts so far."""
     work = work or new_work_dir(spark, "health_alerts")
-    events = snapshot_events(
-        _stream(spark, tables_dir, "health_snapshots"),
-        _stream(spark, tables_dir, "snapshot_containers"),
-        _stream(spark, tables_dir, "snapshot_targets"),
-        _stream(spark, tables_dir, "snapshot_workers"),
-    )
-    table = f"{work}/snapshots"
-    writer = fold_snapshots(events).writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_partitions(batch, table, ["snapshot_id"], "bucket")
-    )
+    names = ("health_snapshots", "snapshot_containers", "snapshot_targets", "snapshot_workers")
+    events = snapshot_events(*[stream_table(spark, tables_dir, name) for name in names])
+    writer = events.writeStream.foreachBatch(lambda batch, number: append_batch(batch, f"{work}/facts", number))
     run_to_end(writer, f"{work}/_checkpoint")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "snapshot_id bigint, cluster string, taken_at timestamp, reasons array<string>")
-    return alerts_from(spark.read.parquet(table))
+    emit_alerts(spark, f"{work}/facts", f"{work}/alerts", wait_s)
+    return read_batches(spark, f"{work}/alerts", ALERTS)

@@ -1,106 +1,78 @@
 """Live aggregates kept current as files land.
 
-* hourly French totals and the top-100 ranking: running sums held in Spark's streaming
-  state (exact, checkpointed), pushed as absolute values into small tables each batch;
-* live worker targets: an order-independent "newest sample wins" merge per series and
-  grid instant, so samples may arrive in any order and none is lost for lateness.
+Each micro-batch adds its own partial result: view sums per hour and page, view sums per
+page, or the newest sample per worker target and grid instant. Sums and maxima combine in
+any order, so files may land late and samples may arrive in any order without loss.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlens.functions.rules import WORKER_JOB
-from viewlens.functions.timegrid import MICROS_PER_DAY, grid_instants, micros_to_ts
+from viewlens.functions.timegrid import grid_instants, micros_to_ts
 from viewlens.operators import facts as fx, traffic
 from viewlens.operators.timeseries import SPAN_S, STEP_S, select_series
-from viewlens.sources.storage import new_work_dir, path_exists
+from viewlens.sources.storage import new_work_dir
 from viewlens.sources.tables import stream_table
 from viewlens.streaming.ingest import complete_dumps, dump_lines_stream
-from viewlens.streaming.tables import run_to_end, upsert_partitions
-
-PAGE_BUCKETS = 32
-
-HOUR_PAGES = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("page", T.StringType()),
-        T.StructField("views", T.LongType()),
-    ]
-)
-PAGE_TOTALS = T.StructType(
-    [
-        T.StructField("page", T.StringType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-TARGET_POINTS = T.StructType(
-    [
-        T.StructField("cluster", T.StringType()),
-        T.StructField("series", T.StringType()),
-        T.StructField("t_us", T.LongType()),
-        T.StructField("newest", T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())])),
-        T.StructField("day", T.LongType()),
-    ]
-)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+from viewlens.streaming.tables import append_batch, read_batches, run_to_end
+
+HOUR_PAGES = "date date, hour int, page string, views bigint"
+PAGE_TOTALS = "page string, views bigint"
+TARGET_POINTS = "cluster string, series string, t_us bigint, newest struct<ts: timestamp, value: double>"
+
+
+def _sum_views(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("views").alias("views"))
 
 
 def maintain_hour_pages(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep per ``(date, hour, page)`` French views current in ``table``."""
+    """Add each batch's French views per ``(date, hour, page)`` to ``table``."""
     facts = traffic.keep_projects(fx.to_facts(complete_dumps(lines)))
-    running = facts.groupBy("date", "hour", "page").agg(F.sum("views").alias("views"))
-    writer = running.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_partitions(batch, table, ["date", "hour", "page"], "date")
+    writer = facts.writeStream.foreachBatch(
+        lambda batch, number: append_batch(_sum_views(batch, "date", "hour", "page"), table, number)
     )
     return run_to_end(writer, checkpoint, available_now)
 
 
 def hourly_totals_from(spark: SparkSession, table: str) -> DataFrame:
     """``(date, hour, views, pages)`` from the maintained per-page table."""
-    rows = _read_or_empty(spark, table, HOUR_PAGES)
+    rows = _sum_views(read_batches(spark, table, HOUR_PAGES), "date", "hour", "page")
     return rows.groupBy("date", "hour").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages"))
 
 
 def stream_hourly_totals(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Hourly French totals over everything landed, late files included."""
     work = work or new_work_dir(spark, "hourly_totals")
-    maintain_hour_pages(dump_lines_stream(spark, tables_dir, 1), f"{work}/hour_pages", f"{work}/_checkpoint")
+    maintain_hour_pages(dump_lines_stream(spark, tables_dir), f"{work}/hour_pages", f"{work}/_checkpoint")
     return hourly_totals_from(spark, f"{work}/hour_pages")
 
 
 def maintain_page_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep every ranked article's running total in ``table`` (bucketed by page hash)."""
+    """Add each batch's views per ranked article to ``table``."""
     ranked = traffic.articles(fx.to_facts(complete_dumps(lines)))
-    running = ranked.groupBy("page").agg(F.sum("views").alias("views"))
-    bucketed = running.withColumn("bucket", F.pmod(F.xxhash64("page"), F.lit(PAGE_BUCKETS)).cast("int"))
-    writer = bucketed.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_partitions(batch, table, ["page"], "bucket")
+    writer = ranked.writeStream.foreachBatch(
+        lambda batch, number: append_batch(_sum_views(batch, "page"), table, number)
     )
     return run_to_end(writer, checkpoint, available_now)
 
 
+def top_pages_from(spark: SparkSession, table: str, k: int = 100) -> DataFrame:
+    """Top-k articles ``(page, views)`` from the maintained totals."""
+    return traffic.top_k(_sum_views(read_batches(spark, table, PAGE_TOTALS), "page"), k)
+
+
 def stream_top_pages(
     spark: SparkSession, tables_dir: str, k: int = 100, work: str | None = None
 ) -> DataFrame:
     """Top-k French articles over everything landed so far."""
     work = work or new_work_dir(spark, "top_pages")
-    maintain_page_totals(dump_lines_stream(spark, tables_dir, 1), f"{work}/page_totals", f"{work}/_checkpoint")
-    totals = _read_or_empty(spark, f"{work}/page_totals", PAGE_TOTALS)
-    return traffic.top_k(totals.select("page", "views"), k)
+    maintain_page_totals(dump_lines_stream(spark, tables_dir), f"{work}/page_totals", f"{work}/_checkpoint")
+    return top_pages_from(spark, f"{work}/page_totals", k)
 
 
-def _newest(df: DataFrame) -> DataFrame:
-    return df.groupBy("cluster", "series", "t_us", "day").agg(F.max("newest").alias("newest")).select(
-        "cluster", "series", "t_us", "newest", "day"
-    )
+def _newest(points: DataFrame) -> DataFrame:
+    return points.groupBy("cluster", "series", "t_us").agg(F.max("newest").alias("newest"))
 
 
 def target_points(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
@@ -111,27 +83,25 @@ def target_points(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int = ST
         "series",
         F.explode(grid_instants(F.col("ts"), lookback_s, step_s)).alias("t_us"),
         F.struct("ts", "value").alias("newest"),
-    ).withColumn("day", F.floor(F.col("t_us") / F.lit(MICROS_PER_DAY)))
+    )
 
 
 def maintain_live_targets(samples: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Merge each batch's newest ``up`` sample per series and instant into ``table``."""
-    points = target_points(samples)
-    writer = points.writeStream.foreachBatch(
-        lambda batch, _id: upsert_partitions(_newest(batch), table, ["cluster", "series", "t_us"], "day", combine=_newest)
+    """Add each batch's newest ``up`` sample per series and instant to ``table``."""
+    writer = target_points(samples).writeStream.foreachBatch(
+        lambda batch, number: append_batch(_newest(batch), table, number)
     )
     return run_to_end(writer, checkpoint, available_now)
 
 
 def live_targets_from(spark: SparkSession, table: str) -> DataFrame:
     """``(cluster, t, live)`` from the maintained per-series table."""
-    rows = _read_or_empty(spark, table, TARGET_POINTS)
+    rows = _newest(read_batches(spark, table, TARGET_POINTS))
     return rows.groupBy("cluster", micros_to_ts(F.col("t_us")).alias("t")).agg(F.sum("newest.value").alias("live"))
 
 
 def stream_live_targets(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Worker targets up per cluster and instant, maintained as samples land."""
     work = work or new_work_dir(spark, "live_targets")
-    samples = stream_table(spark, tables_dir, "metric_samples", 1)
-    maintain_live_targets(samples, f"{work}/points", f"{work}/_checkpoint")
+    maintain_live_targets(stream_table(spark, tables_dir, "metric_samples"), f"{work}/points", f"{work}/_checkpoint")
     return live_targets_from(spark, f"{work}/points")

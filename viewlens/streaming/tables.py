@@ -1,71 +1,40 @@
-"""Small-table maintenance used by the streaming sinks: partition-wise upserts.
+"""Tables that streaming jobs extend by one folder per micro-batch.
 
-A table is a Parquet folder partitioned by one column. An upsert rewrites only the
-partitions its batch touches (dynamic partition overwrite), so the cost of a micro-batch
-follows the data it brings, not the size of the table.
+No batch rewrites what earlier ones wrote, and none needs streaming state: a batch stores
+its own partial result, and readers combine the parts. A batch counts once its folder is
+complete, so a stopped write is never read and a repeated batch changes nothing.
+
+A table belongs to the checkpoint of the stream that writes it, as batches are known by
+their number; start a new table together with a new checkpoint.
 """
 
-from collections.abc import Callable
-from functools import reduce
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from viewlens.sources.storage import file_names, path_exists
 
-from viewlens.sources.storage import new_work_dir, path_exists, remove_own_dir
 
+def complete_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """Folder of every batch whose write has finished, by batch number."""
+    found: dict[int, str] = {}
+    for name in file_names(spark, table):
+        number = int(name.split("-")[1])
+        if number not in found and path_exists(spark, f"{table}/{name}/_SUCCESS"):
+            found[number] = f"{table}/{name}"
+    return found
 
-def _touching(df: DataFrame, partition_col: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(partition_col).isin(*present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(partition_col).isNull()
-    return cond
 
+def append_batch(batch: DataFrame, table: str, number: int) -> None:
+    """Add ``batch`` to ``table`` unless a batch of that number is there already."""
+    if number not in complete_batches(batch.sparkSession, table):
+        batch.write.parquet(f"{table}/batch-{number:010d}-{uuid.uuid4().hex}")
 
-def upsert_partitions(
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Merge ``batch`` into the table at ``path`` by ``keys``.
 
-    Without ``combine`` a batch row replaces the stored row of its key (for absolute
-    values, e.g. running totals kept in streaming state). With ``combine`` the stored and
-    new rows of the touched partitions are unioned and passed to it (an idempotent,
-    order-independent merge such as "newest sample wins"). Replaying a batch therefore
-    leaves the table unchanged. The merged partitions are first written to a staging
-    folder in the shared folder, since they are read from the folder being overwritten;
-    the staging folder is removed once the partitions are swapped in.
-    """
-    spark = batch.sparkSession
-    stage = new_work_dir(spark, "upsert_stage")
-    batch = batch.persist()
-    try:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, path):
-            stored = spark.read.schema(batch.schema).parquet(path).where(_touching(batch, partition_col, touched))
-            if combine is None:
-                cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch[k]) for k in keys])
-                merged = stored.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-            else:
-                merged = combine(stored.unionByName(batch))
-            merged.select(*batch.columns).write.parquet(stage)
-            source = spark.read.schema(batch.schema).parquet(stage)
-        else:
-            source = (batch if combine is None else combine(batch)).select(*batch.columns)
-        (
-            source.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        batch.unpersist()
-        remove_own_dir(spark, stage)
+def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The rows of all complete batches; none before the first."""
+    folders = complete_batches(spark, table).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def run_to_end(writer, checkpoint: str, available_now: bool = True):
