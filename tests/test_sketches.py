@@ -77,7 +77,7 @@ def test_dashboard_matches_full_panels_inside_its_range(spark):
     folder = data_dir("sf0.01")
     samples = monitoring.samples_of(spark, folder)
     end = ts.newest_instant(samples)
-    dash = monitoring.monitoring_dashboard(spark, folder, as_of=end, span="20 minutes")
+    dash = monitoring.monitoring_dashboard(spark, folder, as_of=end, span="20 minutes").where("calc = 'point'")
     start = F.lit(end).cast("timestamp") - F.expr("INTERVAL 20 minutes")
     inside = (F.col("t") >= start) & (F.col("t") <= F.lit(end).cast("timestamp"))
 
@@ -85,12 +85,13 @@ def test_dashboard_matches_full_panels_inside_its_range(spark):
         return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
 
     cpu = panels.cpu_by_container(samples).where(inside).select("cluster", "name", "t", "cores")
-    got_cpu = dash.where(F.col("panel") == "cpu").select("cluster", "name", "t", F.col("value").alias("cores"))
+    got_cpu = dash.where(F.col("panel") == "cpu").select("cluster", F.col("series").alias("name"), "t", F.col("value").alias("cores"))
     assert rows(got_cpu) == rows(cpu) and len(rows(cpu)) > 0
     live = panels.live_targets(samples).where(inside)
     got_live = dash.where(F.col("panel") == "live_workers").select("cluster", "t", F.col("value").alias("live"))
     assert rows(got_live) == rows(live) and len(rows(live)) > 0
-    net = panels.network_traffic(samples).where(inside).select("cluster", "name", "t", "bytes_per_s")
-    got_net = dash.where(F.col("panel") == "network").select("cluster", "name", "t", F.col("value").alias("bytes_per_s"))
+    suffix = F.when(F.col("direction") == "received", " rx").otherwise(" tx")
+    net = panels.network_traffic(samples).where(inside).select("cluster", F.concat("name", suffix), "t", "bytes_per_s")
+    got_net = dash.where(F.col("panel") == "network").select("cluster", "series", "t", "value")
     assert rows(got_net) == rows(net)
     assert {r.panel for r in dash.select("panel").distinct().collect()} == {"live_workers", "applications", "cpu", "memory", "network"}

@@ -123,6 +123,19 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The lines of each dump file's first landed copy.
+
+    Some files are fetched into several folders. The copy that landed first stays, at equal
+    times that of the smallest folder name; whatever lands later changes nothing.
+    """
+    copies = lines.groupBy("file_name", "month_dir").agg(F.min("landed_at").alias("landed_at"))
+    first = copies.groupBy("file_name").agg(F.min(F.struct("landed_at", "month_dir")).alias("first"))
+    later = copies.join(first, "file_name").where(F.col("month_dir") != F.col("first.month_dir"))
+    # Few copies are left; once their size is known, the planner need not shuffle the lines.
+    return lines.join(kept(later.select("file_name", "month_dir"), "later_copies"), ["file_name", "month_dir"], "left_anti")
+
+
 def watch_titles_coverage(facts: DataFrame, titles: DataFrame, projects=("fr", "fr.m")) -> DataFrame:
     """Each distinct watch-list title: list entries, whether the dumps have it, its views,
     and whether it carries leading or trailing white space."""

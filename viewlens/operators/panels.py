@@ -18,6 +18,7 @@ from viewlens.operators.timeseries import (
     select_series,
     with_previous,
 )
+from viewlens.sources.storage import kept
 
 SPARK_CONTAINERS = "spark-.*"
 SPARK_WORKERS = "spark-worker.*"
@@ -147,6 +148,84 @@ def series_summary(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_
     )
 
 
+MEMORY_METRIC = "container_memory_working_set_bytes"
+
+
+def dashboard_lines(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
+    """Every line of the five panels: ``(cluster, panel, series, t, value)``.
+
+    Panels 1 to 5 are live workers, applications, CPU, memory and network. All counters take
+    one pass over the samples and all gauges another.
+    """
+    job, name = label(F.col("labels"), "job"), label(F.col("labels"), "name")
+    wanted = (
+        ((F.col("metric") == "up") & (job == WORKER_JOB))
+        | (F.col("metric").isin(*APP_STATES) & (job == MASTER_JOB))
+        | ((F.col("metric") == MEMORY_METRIC) & full_match(name, SPARK_CONTAINERS))
+    )
+    metric = F.substring_index("series", "{", 1)
+    state = F.coalesce(*[F.when(metric == m, F.lit(s)) for m, s in APP_STATES.items()])
+    gauges = gauge_series(select_series(samples, None, metric_filter=wanted), span_s, step_s).select(
+        "cluster",
+        F.when(metric == "up", 1).when(state.isNotNull(), 2).otherwise(4).alias("panel"),
+        F.when(metric == "up", "workers").when(state == "running", "apps").when(state == "waiting", "en attente")
+        .otherwise(F.col("name")).alias("series"),
+        "t",
+        "value",
+    )
+    summed = gauges.groupBy("cluster", "panel", "series", "t").agg(F.sum("value").alias("value"))
+    suffix = F.when(F.col("direction") == "received", " rx").when(F.col("direction") == "sent", " tx").otherwise("")
+    counters = _panel_counters(samples, span_s, step_s).select(
+        "cluster",
+        F.when(F.col("panel") == "cpu", 3).otherwise(5).alias("panel"),
+        F.concat("name", suffix).alias("series"),
+        "t",
+        F.col("v").alias("value"),
+    )
+    return summed.unionByName(counters)
+
+
+def readouts(lines: DataFrame) -> DataFrame:
+    """The figures printed beside the panels: ``(cluster, panel, series, calc, value, color)``.
+
+    Panels 1 and 2 show last values with their colour, the others a legend of maxima, that of
+    CPU also means. Sent traffic is negative, so its maximum is the value nearest zero.
+    """
+    found = lines.groupBy("cluster", "panel", "series").agg(
+        F.max_by("value", "t").alias("last"), F.max("value").alias("max"), F.avg("value").alias("mean")
+    )
+
+    def figure(calc: str, value: str, color=None):
+        color = F.lit(None).cast("string") if color is None else color
+        return F.struct(F.lit(calc).alias("calc"), F.col(value).alias("value"), color.alias("color"))
+
+    live = threshold_status(F.col("last"), [(1.0, "green")], "red")
+    shown = (
+        F.when(F.col("panel") == 1, F.array(figure("lastNotNull", "last", live)))
+        .when(F.col("panel") == 2, F.array(figure("lastNotNull", "last", F.lit("blue"))))
+        .when(F.col("panel") == 3, F.array(figure("max", "max"), figure("mean", "mean")))
+        .otherwise(F.array(figure("max", "max")))
+    )
+    return found.select("cluster", "panel", "series", F.explode(shown).alias("f")).select(
+        "cluster", "panel", "series", "f.*"
+    )
+
+
+def dashboard_readouts(samples: DataFrame, minutes: int = 30) -> DataFrame:
+    """The readouts of each cluster over the ``minutes`` before its own newest sample.
+
+    Samples older than the first instant's window cannot change a figure and are skipped.
+    """
+    located = samples.withColumn("cluster", label(F.col("labels"), "cluster"))
+    ends = located.groupBy("cluster").agg(F.max("ts").alias("as_of")).withColumnRenamed("cluster", "of_cluster")
+    ends = kept(ends, "newest_samples")
+    range_start = F.col("as_of") - F.expr(f"INTERVAL {minutes} MINUTES")
+    same = F.col("cluster").eqNullSafe(F.col("of_cluster"))
+    recent = located.join(ends, same & (F.col("ts") >= range_start - F.expr(f"INTERVAL {SPAN_S} SECONDS")), "left_semi")
+    lines = dashboard_lines(recent.drop("cluster")).join(ends, same)
+    return readouts(lines.where(F.col("t").between(range_start, F.col("as_of"))))
+
+
 def live_worker_status(live: DataFrame) -> DataFrame:
     """Latest live-worker count per cluster, ``red`` below one and ``green`` from one.
 

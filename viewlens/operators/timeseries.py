@@ -206,6 +206,31 @@ def scrape_gaps(series: DataFrame, max_gap_s: float = 20.0) -> DataFrame:
     )
 
 
+def hourly_history(series: DataFrame) -> DataFrame:
+    """One row per series and UTC hour, for trends that outlive the raw samples.
+
+    Gauges keep their minimum, maximum and mean. Counters keep their growth since the previous
+    sample, even if that lies in an earlier hour, so the hours add up to the whole; a
+    decrease is a reset that adds the new value.
+    """
+    paired = with_previous(one_per_instant(series), "series", "ts", ["value"])
+    counter = is_counter(F.substring_index("series", "{", 1))
+    value, before = F.col("value"), F.col("prev_value")
+    growth = F.when(before.isNull(), 0.0).when(value >= before, value - before).otherwise(value)
+    hour_us = 3600 * MICROS_PER_SECOND
+    hour = F.floor(F.unix_micros("ts") / F.lit(hour_us)) * F.lit(hour_us)
+    gauge = F.when(~counter, value)
+    hours = paired.groupBy("series", hour.alias("hour_us")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.max_by("value", "ts").alias("last_value"),
+        F.min(gauge).alias("min_value"),
+        F.max(gauge).alias("max_value"),
+        F.avg(gauge).alias("mean_value"),
+        F.sum(F.when(counter, growth)).alias("increase"),
+    )
+    return hours.select("series", micros_to_ts(F.col("hour_us")).alias("hour"), *hours.columns[2:])
+
+
 def latest_value(series: DataFrame) -> DataFrame:
     """Last non-null value of each series (greatest value if repeats at that ts differ)."""
     per_instant = series.where(F.col("value").isNotNull()).groupBy("series", "ts").agg(F.max("value").alias("value"))

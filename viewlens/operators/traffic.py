@@ -344,3 +344,73 @@ def first_seen_titles(facts: DataFrame, projects=FRENCH_PROJECTS) -> DataFrame:
     # which keeps both aggregates hash-based.
     first = daily.groupBy("page").agg(F.min("date").alias("date"), F.min_by("views", "date").alias("views"))
     return first.groupBy("date").agg(F.count(F.lit(1)).alias("new_titles"), F.sum("views").alias("new_title_views"))
+
+
+def traffic_bursts(facts: DataFrame, k: int = 100, **rules) -> DataFrame:
+    """``(page, date, hour, views, mean_views, surprise)``: the ``k`` articles with the most
+    striking hour.
+
+    ``surprise`` is how far the article's best hour lies above its hourly mean, in units of
+    the mean's square root, as hourly counts scatter by about that much. The mean runs over
+    all hours that have dumps, so an absent article counts 0. Equal hours go to the earliest,
+    equal articles to the first title.
+    """
+    dated = articles(facts, **rules).where(F.col("date").isNotNull() & F.col("hour").isNotNull())
+    hours = dated.select("date", "hour").distinct().agg(F.count(F.lit(1)).alias("hours")).scalar()
+    per_hour = dated.groupBy("page", "date", "hour").agg(F.sum("views").alias("views"))
+    # One ordered key per hour, as in peak_hour_by_page: views first, then the earlier hour.
+    places = 10**9
+    since = F.unix_date("date").cast("long") * 24 + F.col("hour")
+    key = F.col("views").cast("decimal(28,0)") * F.lit(places) + (F.lit(places // 2) - since)
+    best = F.max(key.cast("decimal(38,0)")).alias("best")
+    tail = F.pmod(F.col("best"), F.lit(places)).cast("long")
+    peaks = per_hour.groupBy("page").agg(best, F.sum("views").alias("total")).select(
+        "page",
+        (F.lit(places // 2) - tail).alias("since"),
+        ((F.col("best") - tail) / F.lit(places)).cast("long").alias("views"),
+        (F.col("total") / hours).alias("mean_views"),
+    )
+    scored = peaks.where(F.col("mean_views") > 0).select(
+        "page",
+        F.date_from_unix_date(F.floor(F.col("since") / 24).cast("int")).alias("date"),
+        F.pmod("since", F.lit(24)).cast("int").alias("hour"),
+        "views",
+        "mean_views",
+        ((F.col("views") - F.col("mean_views")) / F.sqrt("mean_views")).alias("surprise"),
+    )
+    return top_k(scored, k, "surprise")
+
+
+def _places(totals: DataFrame, views: str, pages: DataFrame, out: str) -> DataFrame:
+    """``(page, <out>, <views>)``: the place of each of a few ``pages`` among all ``totals``.
+
+    All totals are counted by the chosen pages they lie between, so nothing is sorted as a
+    whole; only one row for each chosen page enters the window.
+    """
+    order = F.struct((-F.col(views)).alias("below"), F.col("page").alias("page"))
+    ranked = totals.where(F.col(views).isNotNull())
+    marks = ranked.join(F.broadcast(pages), "page", "left_semi").agg(F.sort_array(F.collect_list(order)).alias("marks"))
+    before = F.size(F.filter("marks", lambda m: m < order))
+    counts = ranked.withColumn("marks", marks.scalar()).groupBy(before.alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    # The place of mark ``at`` counts the pages that have up to ``at`` marks before them, itself included.
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    ahead = counts.select("at", F.sum("n").over(so_far).alias(out))
+    each = marks.select(F.posexplode("marks").alias("at", "mark"))
+    return each.join(ahead, "at").select(F.col("mark.page").alias("page"), out, (-F.col("mark.below")).alias(views))
+
+
+def ranking_revision(totals: DataFrame, k: int = 100) -> DataFrame:
+    """How late dumps changed a published ranking: ``(page, published_rank, published_views,
+    current_rank, current_views)`` of every page among the first ``k`` then or now.
+
+    ``totals`` has one row per page with ``published_views`` (null if it had no fact by then)
+    and ``current_views``. It is read several times, so pass a stored table. Ranks are places
+    among all pages, ties in the order of the titles.
+    """
+    then = top_k(totals.where(F.col("published_views").isNotNull()), k, "published_views")
+    now = top_k(totals, k, "current_views")
+    pages = then.select("page").union(now.select("page")).distinct()
+    published = _places(totals, "published_views", pages, "published_rank")
+    return _places(totals, "current_views", pages, "current_rank").join(published, "page", "left").select(
+        "page", "published_rank", "published_views", "current_rank", "current_views"
+    )

@@ -1,13 +1,15 @@
 """Dashboard queries over the ``metric_samples`` table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import panels, sketches, timeseries as ts
+from viewlens.sources.storage import kept
 from viewlens.sources.tables import read_table
 
+#: Names of the dashboard's panels, in their order.
+PANELS = ("live_workers", "applications", "cpu", "memory", "network")
+
 
 def samples_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "metric_samples")
@@ -121,39 +123,33 @@ def approx_cpu_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
 
 
 def monitoring_dashboard(spark: SparkSession, tables_dir: str, as_of=None, span: str = "30 minutes") -> DataFrame:
-    """Every panel of the dashboard for one time range, in one long result.
+    """The whole dashboard for one time range, in one long result.
 
-    ``(panel, cluster, name, label, t, value)``: the time-series points of the five panels
-    within ``[as_of - span, as_of]`` (``as_of`` defaults to the newest sample). Samples
-    are restricted to the range widened by one minute first, so the first windows are whole;
-    the bounds are literals and reach the Parquet reader.
+    ``(panel, cluster, series, calc, t, value, color)``: the points of the five panels within
+    ``[as_of - span, as_of]`` (``calc`` is ``point``), and the last values, colours and
+    legends printed beside them (``t`` is null). ``as_of`` defaults to the newest sample.
+    Samples are restricted to the range widened by one minute first, so the first windows are
+    whole; the bounds are literals and reach the Parquet reader.
     """
     samples = samples_of(spark, tables_dir)
     end = ts.newest_instant(samples) if as_of is None else as_of
-    window = ts.in_range(samples, end, span, widen="60 seconds")
+    lines = panels.dashboard_lines(ts.in_range(samples, end, span, widen="60 seconds"))
     end_col = F.lit(end).cast("timestamp")
-    start = end_col - F.expr(f"INTERVAL {span}")
-    live = panels.live_targets(window).select(
-        F.lit("live_workers").alias("panel"), "cluster", F.lit(None).cast("string").alias("name"),
-        F.lit("workers").alias("label"), "t", F.col("live").alias("value"),
-    )
-    apps = panels.application_counts(window).select(
-        F.lit("applications").alias("panel"), "cluster", F.lit(None).cast("string").alias("name"),
-        F.col("state").alias("label"), "t", F.col("apps").alias("value"),
-    )
-    cpu = panels.cpu_by_container(window).select(
-        F.lit("cpu").alias("panel"), "cluster", "name", F.col("name").alias("label"), "t", F.col("cores").alias("value")
-    )
-    mem = panels.memory_by_container(window).select(
-        F.lit("memory").alias("panel"), "cluster", "name", F.col("series").alias("label"), "t", F.col("bytes").alias("value")
-    )
-    net = panels.network_traffic(window).select(
-        F.lit("network").alias("panel"), "cluster", "name",
-        F.concat_ws(" ", "name", F.when(F.col("direction") == "received", "rx").otherwise("tx")).alias("label"),
-        "t", F.col("bytes_per_s").alias("value"),
-    )
-    points = reduce(DataFrame.unionByName, [live, apps, cpu, mem, net])
-    return points.where((F.col("t") >= start) & (F.col("t") <= end_col))
+    lines = kept(lines.where(F.col("t").between(end_col - F.expr(f"INTERVAL {span}"), end_col)), "dashboard")
+    points = lines.withColumns({"calc": F.lit("point"), "color": F.lit(None).cast("string")})
+    figures = panels.readouts(lines).withColumn("t", F.lit(None).cast("timestamp"))
+    panel = F.element_at(F.array(*map(F.lit, PANELS)), F.col("panel"))
+    return points.unionByName(figures).select(panel.alias("panel"), "cluster", "series", "calc", "t", "value", "color")
+
+
+def dashboard_readouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last values with their colour, and the legends' maxima and means, per cluster."""
+    return panels.dashboard_readouts(samples_of(spark, tables_dir))
+
+
+def metric_history_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitoring history with one row per series and hour."""
+    return ts.hourly_history(ts.select_series(samples_of(spark, tables_dir), None))
 
 
 def target_down_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.rules import FRENCH_PROJECTS
 from viewlens.operators import coverage, facts as fx, sketches, traffic
-from viewlens.sources.storage import shared_dir
+from viewlens.sources.storage import kept, new_work_dir, shared_dir
 from viewlens.sources.tables import read_table
 from viewlens.streaming.ingest import quarantine_dumps
 
@@ -159,3 +159,40 @@ def site_share_by_hour(spark: SparkSession, tables_dir: str, month: str = DEFAUL
 def first_seen_titles(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """French titles appearing for the first time on each day of the month."""
     return traffic.first_seen_titles(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
+
+
+def traffic_bursts(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 100) -> DataFrame:
+    """The French articles whose best hour stands out most from their usual level."""
+    return traffic.traffic_bursts(facts_of(spark, tables_dir, month, FRENCH_PROJECTS), k)
+
+
+def ranking_revision(
+    spark: SparkSession,
+    tables_dir: str,
+    month: str = DEFAULT_MONTH,
+    published_at: str = "2025-03-08 02:00:00 UTC",
+    k: int = 100,
+) -> DataFrame:
+    """Which articles entered, left or moved in the ranking published at ``published_at``."""
+    lines = lines_of(spark, tables_dir, month).where(fx.line_prefix_filter(FRENCH_PROJECTS))
+    known = F.col("landed_at") <= F.to_timestamp(F.lit(published_at))
+    totals = traffic.articles(fx.to_facts(lines, keep=["landed_at"])).groupBy("page").agg(
+        F.sum(F.when(known, F.col("views"))).alias("published_views"), F.sum("views").alias("current_views")
+    )
+    return traffic.ranking_revision(kept(totals, "page_totals"), k)
+
+
+def curated_page_views(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Hourly views per site and title, each dump counted once, as a table partitioned by date.
+
+    The table is written to ``target``, a folder that must not exist yet, or to a new one under
+    the shared folder.
+    """
+    facts = fx.to_facts(coverage.first_copies(lines_of(spark, tables_dir)))
+    hourly = facts.groupBy("project", "page", "date", "hour").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("facts")
+    )
+    path = target or new_work_dir(spark, "curated_page_views")
+    # Rebalancing gathers each date in few files and splits large dates over several tasks.
+    hourly.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return spark.read.schema(hourly.schema).parquet(path).select(*hourly.columns)
