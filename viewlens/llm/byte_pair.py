@@ -27,9 +27,6 @@ from viewlens.llm.common import Memory, documents, text_batches
 #: The split pattern of byte-level BPE vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Factor that packs two token ids into one key; above any vocabulary's size.
-PAIR = 1 << 24
-
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
@@ -47,9 +44,12 @@ def read_vocabulary(path: str) -> dict:
     added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     ids = model["vocab"]
     strings = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in added}
+    ranks: dict[int, dict[int, int]] = {}
+    for rank, (a, b) in enumerate(pairs):
+        ranks.setdefault(ids[a], {})[ids[b]] = rank
     return {
         "bytes": [ids[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])],
-        "ranks": {ids[a] * PAIR + ids[b]: rank for rank, (a, b) in enumerate(pairs)},
+        "ranks": ranks,
         "merged": [ids[a + b] for a, b in pairs],
         "strings": strings | {i: token.encode() for token, i in added.items()},
         "added": added,
@@ -64,51 +64,65 @@ class BytePairCodec:
     """Encoder and decoder over a vocabulary read by ``read_vocabulary``."""
 
     def __init__(self, vocabulary: dict):
-        self.byte_ids, self.ranks, self.merged = vocabulary["bytes"], vocabulary["ranks"], vocabulary["merged"]
+        self.byte_ids, self.merged = vocabulary["bytes"], vocabulary["merged"]
         self.strings, self.added = vocabulary["strings"], vocabulary["added"]
+        # For each token id, the look-up of the rank at which it joins a right neighbour.
+        nothing: dict[int, int] = {}
+        self.joins = [vocabulary["ranks"].get(i, nothing).get for i in range(max(self.strings) + 1)]
         self.find_pieces = regex.compile(PIECES).findall
         special = "|".join(regex.escape(t) for t in sorted(self.added, key=len, reverse=True))
         self.special = regex.compile(f"({special})") if special else None
         self.pieces = Memory(self.merge, 100_000)
-        self.words = Memory(self.encode_word, 400_000)
+        self.words = Memory(self.encode_word, 1_000_000)
 
     def merge(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece."""
-        rank_of, merged = self.ranks.get, self.merged
+        joins, merged = self.joins, self.merged
         symbols = [self.byte_ids[b] for b in piece.encode()]
         n = len(symbols)
+        bits = n.bit_length()
+        place = (1 << bits) - 1
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         # The rank at which each symbol joins its right neighbour, -1 for never; a queue entry
-        # (rank * n + position) is stale once the rank at its position has changed.
-        ranks = [rank_of(a * PAIR + b, -1) for a, b in zip(symbols, symbols[1:])] + [-1]
-        queue = [rank * n + at for at, rank in enumerate(ranks) if rank >= 0]
+        # (rank, then position in the lowest bits) is stale once the rank at its position has changed.
+        ranks = [joins[a](b, -1) for a, b in zip(symbols, symbols[1:])] + [-1]
+        queue = [rank << bits | at for at, rank in enumerate(ranks) if rank >= 0]
         heapify(queue)
         while queue:
-            rank, left = divmod(heappop(queue), n)
+            entry = heappop(queue)
+            rank, left = entry >> bits, entry & place
             if ranks[left] != rank:
                 continue
             gone = after[left]
-            symbols[left], symbols[gone], ranks[gone] = merged[rank], -1, -1
+            symbols[left] = joined = merged[rank]
+            symbols[gone] = ranks[gone] = -1
             right = after[left] = after[gone]
             if right < n:
                 before[right] = left
-                ranks[left] = rank = rank_of(symbols[left] * PAIR + symbols[right], -1)
+                ranks[left] = rank = joins[joined](symbols[right], -1)
                 if rank >= 0:
-                    heappush(queue, rank * n + left)
+                    heappush(queue, rank << bits | left)
             else:
                 ranks[left] = -1
             at = before[left]
             if at >= 0:
-                ranks[at] = rank = rank_of(symbols[at] * PAIR + symbols[left], -1)
+                ranks[at] = rank = joins[symbols[at]](joined, -1)
                 if rank >= 0:
-                    heappush(queue, rank * n + at)
+                    heappush(queue, rank << bits | at)
         return tuple([s for s in symbols if s >= 0])
 
     def encode_plain(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.find_pieces(text))))
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Token ids of a word with the single space before it."""
+        """Token ids of a word with the single space before it.
+
+        Letters alone are one piece; so are those before a single other character, such as a comma.
+        """
+        if word.isalpha():
+            return self.merge(" " + word)
+        if word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         if not word or word[0].isspace():
             raise Irregular
         return tuple(self.encode_plain(" " + word))
