@@ -50,7 +50,8 @@ class LanguageModel:
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         """Unit-length TF-IDF rows, with term frequency 1 + log(count)."""
-        x = np.log1p(counts, dtype=np.float32) * self.idf
+        x = np.log1p(counts, dtype=np.float32)
+        x *= self.idf
         x /= np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
         return x
 
@@ -146,7 +147,7 @@ def fit_languages(
     x = np.zeros((len(examples), BUCKETS), np.float32)
     for row, buckets, n in zip(x, examples["buckets"], examples["counts"]):
         row[buckets] = n
-    x = model.vectors(x)
+        row[:] = model.vectors(row)
     y = examples["language"].map(languages.index).to_numpy(np.int64)
     apart = np.arange(len(y)) % 5 == 0
     train_ftrl(model, x, y, np.flatnonzero(~apart), l1, l2)
