@@ -202,9 +202,8 @@ def test_removed_lines_match_brute_force(spark, odd_rows):
     for i, text in rows:
         for n, line in enumerate(text.split("\n")):
             words = re.findall(r"\w+", line.lower())
-            near = len(words) > 10
             if len(words) >= 5 and any(
-                words == w or near and len(w) > 10 and word_distance(words, w) <= 1 for w in seen
+                len(w) >= 5 and word_distance(words, w) <= max(1, max(len(words), len(w)) // 20) for w in seen
             ):
                 expected.setdefault(i, set()).add(n)
             seen.append(words)
@@ -216,6 +215,28 @@ def test_removed_lines_match_brute_force(spark, odd_rows):
     assert {r.doc_id: r.n_removed for r in again} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 7: 1, 8: 0, None: 0}
 
 
+def test_near_copies_of_every_length_match_brute_force(spark):
+    """Edits at the bound and one beyond it, spread evenly so that the runs between them are shortest."""
+    lines = []
+    for n in (5, 6, 7, 9, 10, 19, 20, 38, 39, 40, 41, 59, 60, 61, 80, 106, 200, 399):
+        words = prose(words=n, seed=1000 + n).split()
+        lines.append(" ".join(words))
+        for edits in (max(1, n // 20), n // 20 + 1, n // 20 + 2):
+            for kind in ("replace", "delete", "insert"):
+                changed = list(words)
+                for at in sorted({(k + 1) * n // (edits + 1) for k in range(edits)}, reverse=True):
+                    changed[at : at + (kind != "insert")] = [] if kind == "delete" else [f"{kind}{edits}x{at}"]
+                lines.append(" ".join(changed))
+    random.Random(3).shuffle(lines)
+    split = [x.split() for x in lines]
+    expected = {
+        i for i, a in enumerate(split)
+        if len(a) >= 5 and any(len(b) >= 5 and abs(len(a) - len(b)) < 30 and word_distance(a, b) <= max(1, max(len(a), len(b)) // 20) for b in split[:i])
+    }
+    found = line_dedup.remove_repeated_lines(spark, frame(spark, list(enumerate(lines)))).select("row.doc_id", "n_removed").collect()
+    assert {r.doc_id for r in found if r.n_removed} == expected
+
+
 # --- near duplicates -------------------------------------------------------------------------
 
 

@@ -1,10 +1,12 @@
-"""Lines that repeat across a corpus, exactly or but for one word.
-
-Near copies are found by a deletion-neighbourhood join: two lines differ by at most one
-word if and only if deleting one word (or none) from each can make them equal, so every
-line emits the hashes of those variants and equal hashes meet. To keep this affordable,
-only lines that share their first or their last five words with another line emit variants;
-a single edit leaves one of these ends alone, so nothing is lost.
+"""Lines that repeat across a corpus, exactly or but for a few words.
+
+The edit bound grows with the line: one word, or one in twenty. Candidates are found without
+loss in two ways. Lines that may differ by one word emit the hashes of their deletion
+variants: two lines are one word apart only if deleting one word (or none) from each can
+make them equal. Only lines that share their first or their last half with another line do so, as
+a single edit leaves one half alone. Longer lines emit marks: a few edits leave a long run of
+words alone, and the least hash in every window shorter than that run is the same in both.
+All candidates are then held to the edit distance of the whole lines.
 """
 
 from __future__ import annotations
@@ -14,8 +16,14 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.common import documents, normal_words, sized, stored
 
-#: Words at either end of a line that must agree with another line.
-END = 5
+#: Fewest words of lines that go as near copies, and words per allowed edit.
+NEAR = 5
+WORDS_PER_EDIT = 20
+#: Shortest line that can have a near copy two edits away (the longer of both has 40 words).
+LONG = 2 * WORDS_PER_EDIT - 2
+#: Words that a mark covers, and the low bits of a mark that hold its place in the line.
+MARK = 5
+PLACE_BITS = 20
 PLACE = ("doc_id", "text_hash", "line_no")
 
 
@@ -48,34 +56,39 @@ def deletion_variants(lines: DataFrame) -> DataFrame:
     return rows.select("line", F.col("x.d").alias("deleted"), F.col("x.v").alias("variant"))
 
 
-def within_one_word(a: Column, b: Column) -> Column:
-    """True if one inserted, deleted or replaced word at most turns array ``a`` into ``b``."""
+def half_keys(words: Column) -> Column:
+    """Hashes of a line's first and last half, as cut for partners as long or one word longer."""
+    n = F.size(words)
+    keys = [F.xxhash64(F.lit(end), n + more, F.slice(words, start, (n + more) / 2))
+            for more in (0, 1) for end, start in (("first", F.lit(1)), ("last", -F.floor((n + more) / 2).cast("int")))]
+    return F.array(*keys)
 
-    def common_start(x: Column, y: Column) -> Column:
-        differ = F.array_position(F.zip_with(x, y, lambda p, q: ~p.eqNullSafe(q)), True)
-        return F.when(differ == 0, F.size(x)).otherwise(differ - 1)
 
-    longest = F.greatest(F.size(a), F.size(b))
-    agree = common_start(a, b) + common_start(F.reverse(a), F.reverse(b))
-    return (F.abs(F.size(a) - F.size(b)) <= 1) & (agree >= longest - 1)
+def mark(words: Column, at: Column) -> Column:
+    """Hash of some words with their place in the line in its low bits."""
+    high = F.shiftleft(F.shiftright(F.xxhash64(words), PLACE_BITS), PLACE_BITS)
+    return high.bitwiseOR(F.least(at, F.lit((1 << PLACE_BITS) - 1)).cast("long"))
 
 
-def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Of distinct lines, the ``line`` hashes that have an earlier line one word away."""
-    ends = lines.select("line", F.explode(F.array("first", "last")).alias("end"))
-    shared = ends.groupBy("end").agg(F.count("*").alias("n")).filter("n > 1").select("end")
-    shared = stored(spark, shared, "shared-ends")
-    chosen = ends.join(shared, "end").select("line").distinct()
-    chosen = stored(spark, lines.join(chosen, "line", "semi").select("line", "place"), "near-lines")
+def least_in_windows(hashes: Column, n: Column) -> Column:
+    """Distinct least hashes of all windows that fit the run which near copies of ``n`` words share.
 
-    where = chosen.select("line", "place", "place.*")
-    wanted = where.select(F.struct("doc_id", "text_hash").alias("wanted")).distinct()
-    wanted = stored(spark, wanted, "near-line-documents")
-    texts = docs.select("doc_id", "text").join(sized(wanted), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("wanted")), "semi")
-    found = text_lines(texts).select(F.struct(*PLACE).alias("at"), "text")
-    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at"))).dropDuplicates(["line"])
-    words = stored(spark, found.select("line", "place", normal_words(F.col("text")).alias("words")), "near-line-words")
+    ``k`` edits leave a run of at least ``(n - k) / (k + 1)`` words, with ``k = n / 20`` no less than
+    ``19 n / (n + 20)``. A longer line's larger windows only pick what smaller ones pick too.
+    """
+    run = F.ceil((WORDS_PER_EDIT - 1) * n / (n + WORDS_PER_EDIT)).cast("int")
+    window = run - MARK + 1
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(hashes) - window + 1), lambda i: F.array_min(F.slice(hashes, i, window))))
+
+
+def word_codes(words: Column) -> Column:
+    """One character per word, drawn by its hash from a million, so that string distance counts words."""
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
 
+
+def variant_pairs(spark: SparkSession, words: DataFrame) -> DataFrame:
+    """Pairs ``line, earlier`` that may be one word apart, from ``line, place, words``."""
     places = sized(words.select("line", "place"))
     variants = stored(spark, deletion_variants(words), "line-variants")
     # The same word replaced: all lines of a group are one word apart, so the earliest stands for it.
@@ -92,11 +105,65 @@ def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Data
     longer = longer.select("whole", F.struct("place", "line").alias("longer"))
     longer = longer.join(places, F.col("whole") == F.col("line")).select("longer", F.struct("place", "line").alias("whole"))
     added = longer.select(F.greatest("longer", "whole").alias("later"), F.least("longer", "whole").alias("sooner"))
-    pairs = pairs.union(added.select("later.line", "sooner.line")).distinct()
+    return pairs.union(added.select("later.line", "sooner.line")).distinct()
+
+
+def within_bound(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``line`` of every pair ``line, earlier`` whose edit distance is within the bound."""
+    earlier = codes.select(F.col("line").alias("earlier"), F.col("codes").alias("earlier_codes"))
+    both = pairs.join(codes.select("line", "codes"), "line").join(earlier, "earlier")
+    longest = F.greatest(F.length("codes"), F.length("earlier_codes"))
+    both = both.withColumn("bound", F.greatest(F.lit(1), F.floor(longest / WORDS_PER_EDIT).cast("int")))
+    return both.filter("levenshtein(codes, earlier_codes, bound) >= 0").select("line").distinct()
 
-    earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
-    checked = pairs.join(words.select("line", "words"), "line").join(earlier, "earlier")
-    return checked.filter(within_one_word(F.col("words"), F.col("earlier_words"))).select("line").distinct()
+
+def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``line`` hashes that have an earlier line within the edit bound."""
+
+    def shared(keys: str, place_bits: int = 0) -> DataFrame:
+        """``line, key, at`` for the keys that different lines hold."""
+        held = lines.select("line", F.explode(keys).alias("key"))
+        at = F.col("key").bitwiseAND(F.lit((1 << place_bits) - 1).cast("long"))
+        held = held.select("line", F.shiftright("key", place_bits).alias("key"), at.alias("at"))
+        short = F.hash("line")
+        common = held.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a <> b").select("key")
+        return held.join(sized(stored(spark, common, f"shared-{keys}")), "key").distinct()
+
+    # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
+    band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
+    marked = shared("marks", PLACE_BITS).join(distinct.select("line", "place", "n"), "line").withColumn("band", band)
+    marked = stored(spark, marked, "marked-lines")
+    chosen = shared("halves").select("line").union(marked.select("line")).distinct()
+    chosen = stored(spark, distinct.join(chosen, "line", "semi").select("line", "place"), "near-lines")
+
+    where = chosen.select("line", "place", "place.*")
+    wanted = where.select(F.struct("doc_id", "text_hash").alias("wanted")).distinct()
+    wanted = stored(spark, wanted, "near-line-documents")
+    texts = docs.select("doc_id", "text").join(sized(wanted), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("wanted")), "semi")
+    found = text_lines(texts).select(F.struct(*PLACE).alias("at"), "text")
+    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at"))).dropDuplicates(["line"])
+    found = found.select("line", "place", normal_words(F.col("text")).alias("words"))
+    short = F.when(F.size("words") < 2 * WORDS_PER_EDIT, F.col("words"))
+    words = stored(spark, found.select("line", "place", short.alias("words"), word_codes(F.col("words")).alias("codes")), "near-line-words")
+
+    # Edits move a mark by no more than their number, so it stays in its slot or goes to the next.
+    slot = F.floor(F.col("at") / (1 + F.floor(F.pow(F.lit(1.06), F.col("band") + 2) / WORDS_PER_EDIT)))
+    around = marked.withColumn("band", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)]))).withColumn("slot", slot)
+    marked = marked.withColumn("slot", slot)
+    # Most near copies are close to the earliest line with the same mark; only the others meet all earlier ones.
+    same = ["key", "band", "slot"]
+    first = around.groupBy(*same).agg(F.min(F.struct("place", "line")).alias("first"))
+    pairs = marked.join(first, same).filter(F.col("first.place") < F.col("place")).select("line", F.col("first.line").alias("earlier"))
+    pairs = pairs.union(variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))).distinct()
+    near = stored(spark, within_bound(pairs, words), "near-copies")
+
+    others = marked.join(sized(near), "line", "anti").withColumn("slot", F.explode(F.array(*[F.col("slot") + k for k in (-1, 0, 1)])))
+    sooner = around.select(*same, F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("at").alias("was_at"))
+    edits = F.greatest("n", "m") / WORDS_PER_EDIT
+    pairs = others.join(sooner, same).filter(
+        (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits) & (F.abs(F.col("at") - F.col("was_at")) <= edits)
+    )
+    return near.union(within_bound(pairs.select("line", "earlier").distinct(), words))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) -> DataFrame:
@@ -104,31 +171,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
 
     ``row`` holds all columns of ``docs`` as they came, ``text`` the lines that stay. A line goes if
     an earlier one (by ``doc_id``, then line number) has the same words, letter case and
-    punctuation aside, or differs from it by one inserted, deleted or replaced word. Lines of fewer
-    than ``min_words`` words always stay, and lines of ten words or fewer only go as equal ones,
-    as one word in ten is no small difference. Null texts stay null; rows that repeat an id and
-    text are one document and keep the same lines.
+    punctuation aside, or differs from it by few inserted, deleted or replaced words: one, or one
+    in twenty words of the longer line. Lines of fewer than ``min_words`` words always stay. Null
+    texts stay null; rows that repeat an id and text are one document and keep the same lines.
     """
     lines = text_lines(docs).select(*PLACE, normal_words(F.col("text")).alias("words"))
+    n = F.size("words")
+    # Hashes are a column of their own, named twice below, so that they are computed once a line.
+    grams = F.transform(F.sequence(F.lit(1), n - MARK + 1), lambda i: mark(F.slice("words", i, MARK), i))
     lines = lines.select(
         *PLACE,
-        F.size("words").alias("n"),
+        n.alias("n"),
         F.xxhash64("words").alias("line"),
-        F.xxhash64(F.slice("words", 1, END), F.lit("first")).alias("first"),
-        F.xxhash64(F.slice("words", -END, END), F.lit("last")).alias("last"),
+        F.when(n.between(NEAR, 2 * WORDS_PER_EDIT - 1), half_keys(F.col("words"))).alias("halves"),
+        F.when(n >= LONG, grams).alias("grams"),
     )
-    lines = stored(spark, lines, "lines").filter(F.col("n") >= min_words)
+    marks = F.when(F.col("grams").isNotNull(), least_in_windows(F.col("grams"), F.col("n")))
+    lines = stored(spark, lines.select(*PLACE, "n", "line", "halves", marks.alias("marks")), "lines").filter(F.col("n") >= min_words)
 
-    distinct = lines.groupBy("line").agg(
-        F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), F.max("n").alias("n"),
-        F.max("first").alias("first"), F.max("last").alias("last"),
-    )
+    distinct = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), F.max("n").alias("n"))
     distinct = stored(spark, distinct, "distinct-lines")
-    near = near_repeats(spark, docs, distinct.filter(F.col("n") > 2 * END)).withColumn("near", F.lit(True))
+    near = near_repeats(spark, docs, lines, distinct).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line", "left").filter("times > 1 or near")
     repeated = stored(spark, repeated.select("line", "place", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
 
-    gone = lines.join(repeated, "line").filter(F.col("near") | ~F.struct(*PLACE).eqNullSafe(F.col("place")))
+    gone = lines.select(*PLACE, "line").join(repeated, "line").filter(F.col("near") | ~F.struct(*PLACE).eqNullSafe(F.col("place")))
     gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     gone = stored(spark, gone.select(F.struct("doc_id", "text_hash").alias("document"), "gone"), "removed-lines")
 
