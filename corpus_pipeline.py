@@ -24,9 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each line where it comes first; documents of which nothing is left go."""
+    """Keep each line where it comes first; documents of which no letter or digit is left go."""
     found = line_dedup.remove_repeated_lines(spark, docs)
-    left = found.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    left = found.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 

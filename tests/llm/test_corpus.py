@@ -202,7 +202,7 @@ def test_removed_lines_match_brute_force(spark, odd_rows):
     for i, text in rows:
         for n, line in enumerate(text.split("\n")):
             words = re.findall(r"\w+", line.lower())
-            if len(words) >= 5 and any(
+            if words in seen or len(words) >= 5 and any(
                 len(w) >= 5 and word_distance(words, w) <= max(1, max(len(words), len(w)) // 20) for w in seen
             ):
                 expected.setdefault(i, set()).add(n)
@@ -215,6 +215,13 @@ def test_removed_lines_match_brute_force(spark, odd_rows):
     assert {r.doc_id: r.n_removed for r in again} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 7: 1, 8: 0, None: 0}
 
 
+def test_short_lines_repeat_too_and_leave_no_fragments(spark):
+    body = prose(words=30, seed=77)
+    rows = [(1, f"{body}\nAll rights reserved\n---"), (2, f"{body}\n---\nall rights reserved."), (3, "All rights reserved\n\nnew words"), (4, "---")]
+    found = corpus_pipeline.drop_repeated_lines(spark, frame(spark, rows), "")
+    assert rows_of(found, "doc_id", "text") == [(1, rows[0][1]), (3, "\nnew words"), (4, "---")]
+
+
 def test_near_copies_of_every_length_match_brute_force(spark):
     """Edits at the bound and one beyond it, spread evenly so that the runs between them are shortest."""
     lines = []
@@ -231,7 +238,7 @@ def test_near_copies_of_every_length_match_brute_force(spark):
     split = [x.split() for x in lines]
     expected = {
         i for i, a in enumerate(split)
-        if len(a) >= 5 and any(len(b) >= 5 and abs(len(a) - len(b)) < 30 and word_distance(a, b) <= max(1, max(len(a), len(b)) // 20) for b in split[:i])
+        if a in split[:i] or len(a) >= 5 and any(len(b) >= 5 and abs(len(a) - len(b)) < 30 and word_distance(a, b) <= max(1, max(len(a), len(b)) // 20) for b in split[:i])
     }
     found = line_dedup.remove_repeated_lines(spark, frame(spark, list(enumerate(lines)))).select("row.doc_id", "n_removed").collect()
     assert {r.doc_id for r in found if r.n_removed} == expected

@@ -121,13 +121,14 @@ def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame, distinc
     """The ``line`` hashes that have an earlier line within the edit bound."""
 
     def shared(keys: str, place_bits: int = 0) -> DataFrame:
-        """``line, key, at`` for the keys that different lines hold."""
+        """``line, key`` for the keys that different lines hold, and ``from, to``: first and last place."""
         held = lines.select("line", F.explode(keys).alias("key"))
         at = F.col("key").bitwiseAND(F.lit((1 << place_bits) - 1).cast("long"))
         held = held.select("line", F.shiftright("key", place_bits).alias("key"), at.alias("at"))
         short = F.hash("line")
         common = held.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a <> b").select("key")
-        return held.join(sized(stored(spark, common, f"shared-{keys}")), "key").distinct()
+        held = held.join(sized(stored(spark, common, f"shared-{keys}")), "key")
+        return held.groupBy("line", "key").agg(F.min("at").alias("from"), F.max("at").alias("to"))
 
     # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
@@ -146,34 +147,34 @@ def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame, distinc
     short = F.when(F.size("words") < 2 * WORDS_PER_EDIT, F.col("words"))
     words = stored(spark, found.select("line", "place", short.alias("words"), word_codes(F.col("words")).alias("codes")), "near-line-words")
 
-    # Edits move a mark by no more than their number, so it stays in its slot or goes to the next.
-    slot = F.floor(F.col("at") / (1 + F.floor(F.pow(F.lit(1.06), F.col("band") + 2) / WORDS_PER_EDIT)))
-    around = marked.withColumn("band", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)]))).withColumn("slot", slot)
-    marked = marked.withColumn("slot", slot)
+    around = marked.withColumn("band", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])))
     # Most near copies are close to the earliest line with the same mark; only the others meet all earlier ones.
-    same = ["key", "band", "slot"]
+    same = ["key", "band"]
     first = around.groupBy(*same).agg(F.min(F.struct("place", "line")).alias("first"))
     pairs = marked.join(first, same).filter(F.col("first.place") < F.col("place")).select("line", F.col("first.line").alias("earlier"))
     pairs = pairs.union(variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))).distinct()
     near = stored(spark, within_bound(pairs, words), "near-copies")
 
-    others = marked.join(sized(near), "line", "anti").withColumn("slot", F.explode(F.array(*[F.col("slot") + k for k in (-1, 0, 1)])))
-    sooner = around.select(*same, F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("at").alias("was_at"))
+    # Edits move a mark by no more than their number.
+    others = marked.join(sized(near), "line", "anti")
+    sooner = around.select(*same, F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("from").alias("begin"), F.col("to").alias("end"))
     edits = F.greatest("n", "m") / WORDS_PER_EDIT
     pairs = others.join(sooner, same).filter(
-        (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits) & (F.abs(F.col("at") - F.col("was_at")) <= edits)
+        (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits)
+        & (F.col("from") - F.col("end") <= edits) & (F.col("begin") - F.col("to") <= edits)
     )
     return near.union(within_bound(pairs.select("line", "earlier").distinct(), words))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Keep the earliest of equal and nearly equal lines; return ``row, text, n_lines, n_removed``.
 
     ``row`` holds all columns of ``docs`` as they came, ``text`` the lines that stay. A line goes if
     an earlier one (by ``doc_id``, then line number) has the same words, letter case and
     punctuation aside, or differs from it by few inserted, deleted or replaced words: one, or one
-    in twenty words of the longer line. Lines of fewer than ``min_words`` words always stay. Null
-    texts stay null; rows that repeat an id and text are one document and keep the same lines.
+    in twenty words of the longer line. Lines of fewer than five words only go as equal ones, those
+    of fewer than ``min_words``, such as blank lines, always stay. Null texts stay null; rows that
+    repeat an id and text are one document and keep the same lines.
     """
     lines = text_lines(docs).select(*PLACE, normal_words(F.col("text")).alias("words"))
     n = F.size("words")
