@@ -89,6 +89,14 @@ def test_lines_common_on_a_host_deplete_documents(spark):
     assert not found[99].kept and not found[99].base_failed
 
 
+def test_shared_lines_are_chrome_on_small_and_large_hosts(spark):
+    small = [(i, f"home about\n{prose(seed=i)}") for i in range(6)]
+    assert rows_of(line_frequency.apply_quality_rules(spark, frame(spark, small)), "chrome_words") == [(2,)] * 6
+    large = [(i, f"{'all rights reserved' if i < 21 else i}\n{i} x") for i in range(1200)]
+    found = line_frequency.apply_quality_rules(spark, frame(spark, large))
+    assert rows_of(found.filter("chrome_words > 0"), "doc_id") == sorted(((i,) for i in range(21)), key=str)
+
+
 # --- classifiers -----------------------------------------------------------------------------
 
 

@@ -83,15 +83,16 @@ def apply_quality_rules(
     host: str = "source",
     max_share: float = 0.02,
     max_documents: int = 20,
+    min_documents: int = 5,
     min_left: float = 0.3,
     min_words: int = 10,
     max_repeated: float = 0.2,
 ) -> DataFrame:
     """Judge every document by its own repetition and by the lines it shares with its host.
 
-    A line is chrome when more than ``max_documents`` and more than ``max_share`` of the
-    host's distinct texts hold it (exact copies of a text count once, so a copied article
-    does not condemn itself). ``chrome_words`` are a document's words in such lines; it is
+    A line is chrome when more than ``max_documents`` of the host's distinct texts hold it, or
+    more than ``max_share`` of them and at least ``min_documents`` (exact copies of a text count
+    once, so a copied article does not condemn itself). ``chrome_words`` are a document's words in such lines; it is
     depleted when less than ``min_left`` of its words remain. ``base_failed`` marks texts of
     fewer than ``min_words`` words or with more than ``max_repeated`` of their words in
     repeated five-word windows.
@@ -107,7 +108,9 @@ def apply_quality_rules(
     distinct = features.groupBy("host", "text_hash").agg(F.any_value("lines").alias("lines"))
     held = distinct.select("host", F.explode("lines").alias("l")).groupBy("host", F.col("l.line").alias("line")).count()
     hosts = features.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = held.filter(F.col("count") > max_documents).join(hosts, "host").filter(F.col("count") > max_share * F.col("texts"))
+    held = held.filter(F.col("count") >= min(min_documents, max_documents + 1)).join(hosts, "host")
+    large_share = (F.col("count") >= min_documents) & (F.col("count") > max_share * F.col("texts"))
+    common = held.filter((F.col("count") > max_documents) | large_share)
     common = stored(spark, common.select("host", "line"), "chrome-lines")
 
     found = features.select("row", "host", F.explode("lines").alias("l"))
