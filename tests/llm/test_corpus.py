@@ -97,6 +97,12 @@ def test_shared_lines_are_chrome_on_small_and_large_hosts(spark):
     assert rows_of(found.filter("chrome_words > 0"), "doc_id") == sorted(((i,) for i in range(21)), key=str)
 
 
+def test_chrome_lines_leave_the_text(spark):
+    rows = [(i, f"Home  About\n\n{prose(seed=i)}\nhome about") for i in range(6)] + [(9, None)]
+    found = line_frequency.apply_quality_rules(spark, frame(spark, rows))
+    assert rows_of(found, "doc_id", "text") == [(i, f"\n{prose(seed=i)}") for i in range(6)] + [(9, None)]
+
+
 # --- classifiers -----------------------------------------------------------------------------
 
 

@@ -7,8 +7,6 @@ document that loses too much with them is rejected.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 FEATURES = (
     "doc_id bigint, host string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
-    "n_dup_lines bigint, n_repeat_words bigint, lines array<struct<line: bigint, words: int>>"
+    "n_dup_lines bigint, n_repeat_words bigint, lines array<struct<line: bigint, words: int, at: array<int>>>, text string"
 )
 
 
@@ -54,11 +52,13 @@ def line_features(frames):
         rows, keys, spans = [], [], []
         for text in texts:
             words = text.encode("utf-8", "replace").split()
-            lines = [x for x in text.split("\n") if x.strip(SPACES)]
-            normal: Counter = Counter()
-            for line in lines:
+            numbered = [(at, x) for at, x in enumerate(text.split("\n")) if x.strip(SPACES)]
+            lines = [x for _, x in numbered]
+            normal: dict[str, tuple[int, list[int]]] = {}
+            for at, line in numbered:
                 parts = line.lower().split()
-                normal[" ".join(parts)] += len(parts)
+                held, places = normal.get(key := " ".join(parts), (0, []))
+                normal[key] = held + len(parts), [*places, at]
             keys.extend(normal)
             spans.append(list(normal.values()))
             rows.append((
@@ -73,7 +73,8 @@ def line_features(frames):
         out.insert(0, "doc_id", frame["doc_id"].to_numpy())
         out.insert(1, "host", frame["host"].to_numpy())
         out.insert(2, "text_hash", stable_hashes(texts).view(np.int64))
-        out["lines"] = [[{"line": next(hashes), "words": n} for n in span] for span in spans]
+        out["lines"] = [[{"line": next(hashes), "words": n, "at": at} for n, at in span] for span in spans]
+        out["text"] = frame["text"].to_numpy()
         yield out
 
 
@@ -92,14 +93,14 @@ def apply_quality_rules(
 
     A line is chrome when more than ``max_documents`` of the host's distinct texts hold it, or
     more than ``max_share`` of them and at least ``min_documents`` (exact copies of a text count
-    once, so a copied article does not condemn itself). ``chrome_words`` are a document's words in such lines; it is
+    once, so a copied article does not condemn itself). ``text`` comes back without such lines. ``chrome_words`` are a document's words in such lines; it is
     depleted when less than ``min_left`` of its words remain. ``base_failed`` marks texts of
     fewer than ``min_words`` words or with more than ``max_repeated`` of their words in
     repeated five-word windows.
 
-    Null texts count as empty, null hosts as one host, repeated rows are judged each. Returns
+    Null texts count as empty and stay null, null hosts as one host, repeated rows are judged each. Returns
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
-    chrome_words``.
+    chrome_words, text``.
     """
     texts = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text")
     features = texts.mapInPandas(line_features, FEATURES)
@@ -114,18 +115,20 @@ def apply_quality_rules(
     common = stored(spark, common.select("host", "line"), "chrome-lines")
 
     found = features.select("row", "host", F.explode("lines").alias("l"))
-    found = found.select("row", "host", "l.line", "l.words").join(common, ["host", "line"])
-    removed = found.groupBy("row").agg(F.sum("words").alias("chrome_words"))
+    found = found.select("row", "host", "l.line", "l.words", "l.at").join(common, ["host", "line"])
+    removed = found.groupBy("row").agg(F.sum("words").alias("chrome_words"), F.flatten(F.collect_list("at")).alias("gone"))
 
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 100 * max_repeated * F.col("n_words"))
     chrome = F.coalesce("chrome_words", F.lit(0)).cast("long")
     depleted = F.col("n_words") - chrome < min_left * F.col("n_words")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     return features.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"), chrome.alias("chrome_words"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
     )
 
 
 def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality rules over every document, with its source as the host."""
-    return apply_quality_rules(spark, documents(spark, tables_dir))
+    return apply_quality_rules(spark, documents(spark, tables_dir)).drop("text")
