@@ -281,6 +281,13 @@ def test_near_duplicate_classes_match_brute_force(spark, odd_rows):
     assert rows_of(kept, "doc_id") == sorted({(c,) for _, c, _ in expected}, key=str)
 
 
+def test_documents_without_or_with_reused_ids_are_no_duplicates(spark):
+    texts = [prose(seed=900 + k) for k in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, "!"), (5, "?"), (6, texts[3])]
+    kept = ngram_join.keep_one_of_each_class(spark, frame(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == sorted(rows[:-1], key=str)
+
+
 def test_groups_beyond_a_block_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
     words = prose(words=200, seed=3).split()

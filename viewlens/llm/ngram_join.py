@@ -170,14 +170,15 @@ def verified_links(spark: SparkSession, docs: DataFrame, candidates: DataFrame,
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Group documents whose five-word n-gram sets are alike: ``doc_id, text_hash, class_id, n_links``.
+    """Group documents whose five-word n-gram sets are alike: ``doc_id, text_hash, class_id, n_links, class_key``.
 
     Two documents are linked when the Jaccard similarity of their sets is at least
     ``similarity``; each such pair is found with a probability of ``recall`` or more.
     ``class_id`` is the least ``doc_id`` that a document reaches over links, ``n_links`` counts the
     documents it is linked to, copies included. Documents without words, null texts among
     them, are a class of their own each with no links. Rows that repeat an id and text are
-    copies of each other like any others.
+    copies of each other like any others. ``class_key`` tells classes apart even where ids are null
+    or used again.
     """
     described = stored(spark, describe_sets(docs, *choose_bands(similarity, recall)), "ngram-sets")
     filled = described.filter("ngrams is not null")
@@ -199,15 +200,17 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float
     linked = distinct.join(classes, F.col("ngrams") == F.col("node")).join(counts, "ngrams")
     linked = stored(spark, linked.select("ngrams", "label", "links", F.col("first.doc_id").alias("doc_id")), "linked-sets")
     names = linked.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    linked = linked.select("ngrams", "label", "links").join(names, "label").drop("label")
+    linked = linked.select("ngrams", "label", "links").join(names, "label")
 
     single = distinct.select("ngrams", F.col("first.doc_id").alias("first_id"), "copies")
     results = stored(spark, single.join(linked, "ngrams", "left"), "set-classes").withColumnRenamed("ngrams", "own")
+    wordless = F.when(F.col("ngrams").isNull(), F.struct("doc_id", "text_hash"))
     return described.join(results, F.col("ngrams") == F.col("own"), "left").select(
         "doc_id",
         "text_hash",
         F.coalesce("class_id", "first_id", "doc_id").alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.struct(F.coalesce("label", "ngrams").alias("ngrams"), wordless.alias("wordless")).alias("class_key"),
     )
 
 
@@ -216,10 +219,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, similarity: flo
 
     Of repeated rows one stays.
     """
-    found = join_near_duplicates(spark, docs, similarity).select("class_id", F.struct("doc_id", "text_hash").alias("document"))
-    found = stored(spark, found.groupBy("class_id", "document").agg(F.count("*").alias("n")), "classes")
-    first = found.groupBy(F.col("class_id").alias("class")).agg(F.min("document").alias("first"))
-    of_class = found.join(first, F.col("class_id").eqNullSafe(F.col("class")))
+    found = join_near_duplicates(spark, docs, similarity).select("class_key", F.struct("doc_id", "text_hash").alias("document"))
+    found = stored(spark, found.groupBy("class_key", "document").agg(F.count("*").alias("n")), "classes")
+    first = found.groupBy(F.col("class_key").alias("class")).agg(F.min("document").alias("first"))
+    of_class = found.join(first, F.col("class_key").eqNullSafe(F.col("class")))
     stays = F.col("document").eqNullSafe(F.col("first"))
     changed = of_class.filter(~stays | (F.col("n") > 1)).select("document", stays.alias("stays"))
     changed = sized(stored(spark, changed, "class-changes"))
