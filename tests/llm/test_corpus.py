@@ -352,6 +352,26 @@ def test_surrogates_keep_identity_kind_and_format(spark, odd_rows):
     assert "b7db7aa4a5fcc78305" not in text[22]
 
 
+def test_names_and_national_numbers_of_every_form_are_found_whole(spark):
+    """All persons and numbers are invented."""
+    names = [
+        "Mrs Anna Maria Schmidt", "Mr. Jean-Luc Picard", "Mr. McDonald", "Mr. O'Brien", "Herr Ludwig van der Berg", "Frau von Stein",
+        "Mr. J. R. Smith", "Madame d'Arcy", "Señora María José García-López", "госпожа Анна Мария Петрова",
+    ]
+    phones = ["(555) 555-0134", "555-555-0134", "030 5550 1234", "0171/5550123", "01 55 50 12 34", "01715550123", "(030) 555 01 23"]
+    others = ["on 01.02.2024 12:30", "no 12345678", "from 2019-2024", "ratio 0.123456789", "Mr. and"]
+    rows = [(i, f"ask {x}, then") for i, x in enumerate(names + phones + others)]
+    found = surrogates.replace_private_data(spark, frame(spark, rows), "a key").select("row.doc_id", "text", "n_entities").collect()
+    text = {r.doc_id: r.text for r in found}
+    for i, name in enumerate(names):
+        parts = re.findall(r"\w{3,}", name)[name[:3] != "Mr.":]
+        assert text[i].endswith(", then") and not any(re.search(rf"\b{p}\b", text[i]) for p in parts), text[i]
+    for i, phone in enumerate(phones, len(names)):
+        assert re.sub(r"\d", "0", text[i]) == re.sub(r"\d", "0", f"ask {phone}, then") and text[i] != rows[i][1], text[i]
+    assert all(text[i] == t for i, t in rows[len(names + phones):])
+    assert all(r.n_entities == (r.doc_id < len(names + phones)) for r in found)
+
+
 def test_clashing_surrogates_draw_again(spark, monkeypatch):
     """With one syllable per script, all first draws of invented family names are the same."""
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("ba",) * 15 + ("de",), "cyrillic": ("ба",) * 16})

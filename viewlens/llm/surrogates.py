@@ -23,8 +23,16 @@ IP_ADDRESS = r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 PHONE = r"\+\d{1,3}[ .\-]?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}(?!\d)"
 CARD = r"(?<![\p{L}\p{N}])(?:\d{4}[ \-]){3}\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\d{13,19}(?![\p{L}\p{N}])"
 SECRET = r"(?<=[=:] ?[\"']?)[0-9A-Fa-f]{16,128}(?![\p{L}\p{N}])"
-PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
-ENTITY = "|".join((EMAIL, IP_ADDRESS, PHONE, CARD, SECRET, PERSON))
+#: Nine to twelve digits in groups, led by 0 or an area code, but no date.
+NATIONAL_PHONE = (
+    r"(?<![\p{L}\p{N}+.,/\-])(?!\d\d?[.\-/]\d\d?[.\-/](?:19|20)\d\d(?!\d))(?=(?:[ ()./\-]{0,3}\d){9,12}(?![ .\-]?\d))"
+    r"(?:\(0?\d{2,5}\) ?\d{2,8}|0\d{1,5}[ ./\-]{1,3}\d{2,8}|0\d{8,11}|\d{3}[ .\-]\d{3}[ .\-]\d{4})(?:[ .\-]\d{2,4}){0,4}(?![\p{L}\p{N}])"
+)
+PARTICLES = "van|von|vom|zu|zum|zur|der|den|de|del|della|di|da|do|dos|das|du|la|le|el|al|bin|ibn|ter|ten|af|av"
+#: One part of a name: Anna, McDonald, O'Brien, d'Arcy, Jean-Luc, or an initial before another part.
+NAME = r"(?:(?:[dl]['’])?\p{Lu}[\p{L}\p{M}]+|\p{Lu}['’]\p{Lu}[\p{L}\p{M}]+|\p{Lu}\.(?= \p{Lu}))(?:['’]\p{Lu}[\p{L}\p{M}]+|-[\p{L}\p{M}]+)*"
+PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.?(?: (?:(?:{PARTICLES}) ){{0,3}}{NAME})+(?!\p{{L}})"
+ENTITY = "|".join((EMAIL, IP_ADDRESS, PHONE, CARD, SECRET, PERSON, NATIONAL_PHONE))
 
 #: Syllables of invented names, and the endings that mark a given name's gender, by script.
 SYLLABLES = {
@@ -41,13 +49,15 @@ def is_person(entity: Column) -> Column:
 def atoms(entity: Column) -> Column:
     """What keeps its identity: each name of a person with its role, else the whole entity.
 
-    "Mr. Jon Doe" and "Mr. Doe" share the family name and so its surrogate.
+    "Mr. Jon Doe" and "Mr. Doe" share the family name and so its surrogate. Particles belong to
+    the name after them.
     """
-    names = F.split(F.lower(F.regexp_replace(entity, r"^\S+ ", "")), " ")
+    names = F.regexp_replace(F.regexp_replace(entity, r"^\S+ ", ""), rf"(?<!\S)({PARTICLES}) ", "$1_")
+    names = F.split(F.lower(names), " ")
     gender = F.when(entity.rlike(rf"^(?:{'|'.join(MALE)})\.? "), "male:").otherwise("female:")
     family = F.concat(F.lit("family:"), F.element_at(names, -1))
-    person = F.when(F.size(names) > 1, F.array(F.concat(gender, names[0]), family)).otherwise(F.array(family))
-    return F.when(is_person(entity), person).otherwise(F.array(F.lower(entity)))
+    given = F.transform(F.slice(names, 1, F.size(names) - 1), lambda name: F.concat(gender, name))
+    return F.when(is_person(entity), F.concat(given, F.array(family))).otherwise(F.array(F.lower(entity)))
 
 
 def hex_digit(digest: Column, at: Column | int) -> Column:
@@ -91,7 +101,7 @@ def atom_surrogate(atom: Column, original: Column, attempt: Column, key: str) ->
     site = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.substring_index(original, "@", -1))), 256)
     local = same_shape(F.substring_index(original, "@", 1), digest, "bcdfghjklmnprstv")
     email = F.concat(local, F.lit("@"), F.translate(F.substring(site, 1, 10), "0123456789", "ghjkmnpqrs"), F.lit(".example.org"))
-    country = F.regexp_extract(original, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(original, r"^(?:\+\d{1,3}|\(?0{1,2}(?=[\d ()./\-]{8,16}$))", 0)
     shaped = same_shape(original, digest)
     return (
         F.when(atom.rlike("^(?:family|male|female):"), surrogate_name(atom, digest, attempt))
@@ -141,7 +151,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, key: str) -> Data
     """Replace all detected entities: ``row, text, n_entities``.
 
     ``row`` holds all columns of ``docs`` as they came, ``text`` the text with surrogates. Entities
-    are e-mail and IP addresses, phone and card numbers, hexadecimal secrets after ``=`` or ``:``,
+    are e-mail and IP addresses, phone (international or national) and card numbers, hexadecimal secrets after ``=`` or ``:``,
     and persons after a form of address. Equal entities (letter case aside) get equal surrogates
     in all documents, different ones different surrogates. Null texts stay null; repeated rows
     are replaced alike. Keep ``key`` secret: who knows it can test guesses.
