@@ -25,7 +25,7 @@ PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(PIECE_ENDS)
 )
 #: Text bytes that a task holds before it emits their stripes.
-PORTION = 16_000_000
+PORTION = 8_000_000
 #: Bits of the largest map of frequent phrases (32 MB), and of one of its segments.
 MOST_BITS, SEGMENT_BITS = 28, 16
 
