@@ -45,6 +45,13 @@ def norm(v):
     return v
 
 
+def close(row, other) -> bool:
+    """Equal but for the last digits of floating-point numbers."""
+    return all(
+        math.isclose(a, b, rel_tol=1e-7) if isinstance(a, float) and isinstance(b, float) else a == b for a, b in zip(row, other)
+    )
+
+
 def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
     cols, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
@@ -55,6 +62,10 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
     else:
         missing = Counter(want) - Counter(got)
         extra = Counter(got) - Counter(want)
+        for row in list(extra):  # sums of floating-point numbers depend on their order
+            near = next((w for w in missing if missing[w] == extra[row] and close(row, w)), None)
+            if near is not None:
+                del missing[near], extra[row]
         assert not missing and not extra, (
             f"{len(got)} rows vs {len(want)} expected; "
             f"missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"

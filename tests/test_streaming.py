@@ -172,3 +172,31 @@ def test_repeated_and_stopped_batches_change_nothing(spark, scratch):
     append_batch(spark.createDataFrame([("b", 2)], schema), table, 1)
     assert _rows(read_batches(spark, table, schema)) == sorted([("a", 1), ("b", 2), (None, None)], key=repr)
     assert files <= {(folder, *names) for folder, _, names in os.walk(table) if names}
+
+
+def test_second_of_two_overlapping_loads_fails(spark, scratch, monkeypatch):
+    src, table = os.path.join(scratch, "landing"), os.path.join(scratch, "facts")
+    _landing(spark, src, [BATCH_1])
+    find = ingest.new_dumps
+
+    def find_while_another_job_loads(lines, known):
+        monkeypatch.setattr(ingest, "new_dumps", find)
+        fresh = find(lines, known)
+        ingest.load_dumps(_read(spark, src), table)
+        return fresh
+
+    monkeypatch.setattr(ingest, "new_dumps", find_while_another_job_loads)
+    with pytest.raises(FileExistsError):
+        ingest.load_dumps(_read(spark, src), table)
+    assert ingest.loaded_lines(spark, table).count() == len(BATCH_1)
+
+
+def test_load_skips_row_groups_of_older_dumps(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    _landing(spark, src, [BATCH_1, BATCH_2])
+    dumps = _read(spark, src).where("file_name >= 'pageviews-20250302'").select("month_dir", "file_name").distinct().checkpoint()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = ingest.of_dumps(_read(spark, src), dumps)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(file_name,pageviews-20250302-000000.gz)" in plan
+    assert "LessThanOrEqual(month_dir,2025-03)" in plan

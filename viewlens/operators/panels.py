@@ -107,7 +107,7 @@ def application_counts(samples: DataFrame, lookback_s: int = SPAN_S, step_s: int
     return gauges.groupBy("cluster", state.alias("state"), "t").agg(F.sum("value").alias("apps"))
 
 
-def _panel_counters(samples: DataFrame, span_s: int, step_s: int) -> DataFrame:
+def panel_counters(samples: DataFrame, span_s: int, step_s: int) -> DataFrame:
     """CPU and worker network rates in one selection and one rate pass, labelled by panel
     line: ``(panel, cluster, name, direction, t, v)`` with sent traffic negated."""
     cpu_metric = "container_cpu_usage_seconds_total"
@@ -135,7 +135,7 @@ def series_summary(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_
     CPU and network lines come from one counter pass; memory is summed per cluster, name
     and instant over its series first.
     """
-    counters = _panel_counters(samples, span_s, step_s)
+    counters = panel_counters(samples, span_s, step_s)
     mem = (
         memory_by_container(samples, span_s, step_s)
         .groupBy("cluster", "name", "t")
@@ -175,7 +175,7 @@ def dashboard_lines(samples: DataFrame, span_s: int = SPAN_S, step_s: int = STEP
     )
     summed = gauges.groupBy("cluster", "panel", "series", "t").agg(F.sum("value").alias("value"))
     suffix = F.when(F.col("direction") == "received", " rx").when(F.col("direction") == "sent", " tx").otherwise("")
-    counters = _panel_counters(samples, span_s, step_s).select(
+    counters = panel_counters(samples, span_s, step_s).select(
         "cluster",
         F.when(F.col("panel") == "cpu", 3).otherwise(5).alias("panel"),
         F.concat("name", suffix).alias("series"),

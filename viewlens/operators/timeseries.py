@@ -188,12 +188,15 @@ def is_counter(metric: Column) -> Column:
     return metric.endswith("_total")
 
 
+def resets(series: DataFrame) -> DataFrame:
+    """Samples of a counter series that lie below the one before, with the series' columns and ``prev_value``."""
+    paired = with_previous(one_per_instant(series), "series", "ts", ["value"])
+    return paired.where(F.col("value") < F.col("prev_value"))
+
+
 def counter_resets(series: DataFrame) -> DataFrame:
     """Consecutive samples of a counter series where the value went down."""
-    paired = with_previous(one_per_instant(series), "series", "ts", ["value"])
-    return paired.where(F.col("value") < F.col("prev_value")).select(
-        "series", "ts", F.col("prev_value").alias("previous"), "value"
-    )
+    return resets(series).select("series", "ts", F.col("prev_value").alias("previous"), "value")
 
 
 def scrape_gaps(series: DataFrame, max_gap_s: float = 20.0) -> DataFrame:

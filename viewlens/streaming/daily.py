@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewlens.operators import facts as fx
 from viewlens.sources.storage import kept, new_work_dir
 from viewlens.sources.tables import read_table
-from viewlens.streaming.ingest import DUMP, complete_dumps, known_dumps, new_dumps
+from viewlens.streaming.ingest import complete_dumps, known_dumps, new_dumps, of_dumps
 from viewlens.streaming.manifest import publish, published
 
 DAILY = "project string, page string, views bigint, facts bigint, date date"
@@ -42,11 +42,11 @@ def apply_files(lines: DataFrame, table: str) -> None:
     """
     spark = lines.sparkSession
     lines = complete_dumps(lines)
+    state = published(spark, table)
     fresh = new_dumps(lines, applied_files(spark, table))
     if fresh.isEmpty():
         return
-    state = published(spark, table)
-    facts = fx.to_facts(lines.join(fresh, list(DUMP), "left_semi"))
+    facts = fx.to_facts(of_dumps(lines, fresh))
     sums = facts.groupBy("project", "page", "date").agg(F.sum("views").alias("views"), F.count("*").alias("facts"))
     sums = kept(sums.select(*COLUMNS), "daily_increments")
     touched = [NO_DATE if r.date is None else r.date.isoformat() for r in sums.select("date").distinct().collect()]
@@ -56,7 +56,7 @@ def apply_files(lines: DataFrame, table: str) -> None:
     merged.write.partitionBy("date").parquet(f"{table}/versions/version={version}")
     fresh.write.parquet(f"{table}/dumps/{version}")
     days = state.get("days", {}) | dict.fromkeys(touched, version)
-    publish(spark, table, {"days": days, "loads": [*state.get("loads", []), version]})
+    publish(spark, table, {"days": days, "loads": [*state.get("loads", []), version]}, state)
 
 
 def daily_page_views(spark: SparkSession, table: str) -> DataFrame:

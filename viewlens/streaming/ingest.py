@@ -103,6 +103,18 @@ def new_dumps(lines: DataFrame, known: DataFrame) -> DataFrame:
     return kept(lines.select(*DUMP).distinct().join(known, list(DUMP), "left_anti"), "new_dumps")
 
 
+def of_dumps(lines: DataFrame, dumps: DataFrame) -> DataFrame:
+    """The lines of some ``dumps`` (a stored table with at least one row).
+
+    The range of their folders and names goes to the reader as plain values, so it skips the row groups
+    of earlier months and hours.
+    """
+    ends = dumps.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in DUMP for f in (F.min, F.max)]).head()
+    for c in DUMP:
+        lines = lines.where(F.col(c).between(ends[f"min_{c}"], ends[f"max_{c}"]))
+    return lines.join(dumps, list(DUMP), "left_semi")
+
+
 def known_dumps(spark: SparkSession, table: str) -> DataFrame:
     """The dumps that a table with a manifest has taken."""
     loads = published(spark, table).get("loads", [])
@@ -116,15 +128,16 @@ def load_dumps(lines: DataFrame, table: str) -> None:
     """Add every landed dump that ``table`` does not hold yet, facts and rejected lines in one pass.
 
     ``lines`` is the whole landing table. A dump must have landed completely when it first
-    appears there.
+    appears there. Of two loads at the same time the second one fails and leaves the table as it was.
     """
     spark = lines.sparkSession
     lines = complete_dumps(lines)
+    before = published(spark, table)
     fresh = new_dumps(lines, known_dumps(spark, table))
     if fresh.isEmpty():
         return
     load = uuid.uuid4().hex
-    parsed = fx.parse_lines(lines.join(fresh, list(DUMP), "left_semi"), ["value"])
+    parsed = fx.parse_lines(of_dumps(lines, fresh), ["value"])
     is_fact = F.col("views").isNotNull()
     rows = parsed.select(
         *[c for c in FACTS.fieldNames() if c != "date"],
@@ -135,7 +148,7 @@ def load_dumps(lines: DataFrame, table: str) -> None:
     )
     rows.write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
     fresh.write.parquet(f"{table}/dumps/{load}")
-    publish(spark, table, {"loads": [*published(spark, table).get("loads", []), load]})
+    publish(spark, table, {"loads": [*before.get("loads", []), load]}, before)
 
 
 def loaded_lines(spark: SparkSession, table: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Data goes to new folders first. A small numbered file then names the folders that make up
 the table, and readers follow the newest such file. A job that stops before that leaves the
-table as it was, and its folders are never read. One job writes to a table at a time; of two
-that try to publish the same number, one fails.
+table as it was, and its folders are never read. A job publishes on top of the manifest it started
+from, so of two jobs that change a table at the same time, the second one fails.
 """
 
 import json
@@ -14,18 +14,23 @@ from viewlens.sources.storage import file_names, write_new_file
 
 
 def published(spark: SparkSession, table: str) -> dict:
-    """The table's newest manifest; an empty dict before anything was published.
+    """The table's newest manifest with its ``number``; an empty dict before anything was published.
 
-    The newest file counts once its text is complete, which its closing brace shows.
+    The newest file counts once its text is complete, which its closing brace shows. The number is
+    also that of a file which a stopped job left incomplete.
     """
-    for name in reversed(file_names(spark, f"{table}/manifests")):
+    names = file_names(spark, f"{table}/manifests")
+    for name in reversed(names):
         text = "".join(r[0] for r in spark.read.text(f"{table}/manifests/{name}").collect())
         if text.endswith("}"):
-            return json.loads(text)
-    return {}
+            return json.loads(text) | {"number": int(names[-1].split(".")[0])}
+    return {"number": int(names[-1].split(".")[0])} if names else {}
 
 
-def publish(spark: SparkSession, table: str, content: dict) -> None:
-    """Make ``content`` the table's manifest."""
-    number = 1 + max((int(n.split(".")[0]) for n in file_names(spark, f"{table}/manifests")), default=0)
+def publish(spark: SparkSession, table: str, content: dict, before: dict) -> None:
+    """Make ``content`` the manifest that follows ``before``, the one :func:`published` gave when the job started.
+
+    Raises FileExistsError if another job has published since.
+    """
+    number = before.get("number", 0) + 1
     write_new_file(spark, f"{table}/manifests/{number:010d}.json", json.dumps(content))
