@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.common import Memory, class_sample, documents, held_out, text_batches
+from viewlens.llm.common import Memory, class_sample, documents, held_out, sized, stored, text_batches
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -118,8 +118,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
     labels and ids teach nothing.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    drawn = class_sample(known.filter(~held_out(F.col("doc_id"))), "label", max_examples)
-    examples = docs.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id").toPandas()
+    drawn = stored(docs.sparkSession, class_sample(known.filter(~held_out(F.col("doc_id"))), "label", max_examples), "toxicity-examples")
+    examples = docs.select("doc_id", "text").filter("text is not null").join(sized(drawn), "doc_id").toPandas()
     examples = examples.sort_values("doc_id", kind="stable")
     return fit_sentences(examples["text"].tolist(), examples["label"].to_numpy() == 1)
 
