@@ -18,8 +18,15 @@ from viewlens.llm.common import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, min_score: float = 0.5) -> DataFrame:
-    """Drop documents without a letter and those whose language no class explains."""
-    found = language_id.identify_languages(spark, docs, language_id.fit_languages(spark, docs))
+    """Drop documents without a letter and those whose language no class explains.
+
+    Where no document names its language nothing can be learned, and all documents stay. Null
+    texts go, repeated rows are judged alike.
+    """
+    model = language_id.fit_languages(spark, docs)
+    if model is None:
+        return docs
+    found = language_id.identify_languages(spark, docs, model)
     return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
 
 
