@@ -411,3 +411,8 @@ def test_every_operator_takes_empty_tables(spark):
         ngram_join.join_near_duplicates(spark, docs),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pipeline_keeps_documents_without_any_language_label(spark):
+    docs = frame(spark, [(k, prose(seed=k), None) for k in range(20)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 20
