@@ -97,6 +97,13 @@ def test_shared_lines_are_chrome_on_small_and_large_hosts(spark):
     assert rows_of(found.filter("chrome_words > 0"), "doc_id") == sorted(((i,) for i in range(21)), key=str)
 
 
+def test_words_joined_by_no_break_spaces_count_once(spark):
+    menu = "Accueil\u00a0Aide\u00a0Contact\u00a0Plan\u00a0Presse"
+    rows = [(k, f"{menu}\n{prose(words=12, seed=500 + k)}") for k in range(30)]
+    found = line_frequency.apply_quality_rules(spark, frame(spark, rows), min_left=0.9)
+    assert rows_of(found, "n_words", "chrome_words", "kept") == [(13, 1, True)] * 30
+
+
 def test_chrome_lines_leave_the_text(spark):
     rows = [(i, f"Home  About\n\n{prose(seed=i)}\nhome about") for i in range(6)] + [(9, None)]
     found = line_frequency.apply_quality_rules(spark, frame(spark, rows))

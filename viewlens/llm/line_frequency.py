@@ -56,9 +56,9 @@ def line_features(frames):
             lines = [x for _, x in numbered]
             normal: dict[str, tuple[int, list[int]]] = {}
             for at, line in numbered:
-                parts = line.lower().split()
-                held, places = normal.get(key := " ".join(parts), (0, []))
-                normal[key] = held + len(parts), [*places, at]
+                # Lines are equal whatever spaces they use, but words are counted as in the whole text.
+                held, places = normal.get(key := " ".join(line.lower().split()), (0, []))
+                normal[key] = held + len(line.encode("utf-8", "replace").split()), [*places, at]
             keys.extend(normal)
             spans.append(list(normal.values()))
             rows.append((
