@@ -21,9 +21,11 @@ NEAR = 5
 WORDS_PER_EDIT = 20
 #: Shortest line that can have a near copy two edits away (the longer of both has 40 words).
 LONG = 2 * WORDS_PER_EDIT - 2
-#: Words that a mark covers, and the low bits of a mark that hold its place in the line.
+#: Words that a mark covers, and the low bits of a word's hash that hold its place in the line.
 MARK = 5
-PLACE_BITS = 20
+PLACE_BITS = 31
+#: Words of the runs by which the last candidates are found.
+RUN = 3
 PLACE = ("doc_id", "text_hash", "line_no")
 
 
@@ -64,21 +66,31 @@ def half_keys(words: Column) -> Column:
     return F.array(*keys)
 
 
-def mark(words: Column, at: Column) -> Column:
-    """Hash of some words with their place in the line in its low bits."""
-    high = F.shiftleft(F.shiftright(F.xxhash64(words), PLACE_BITS), PLACE_BITS)
-    return high.bitwiseOR(F.least(at, F.lit((1 << PLACE_BITS) - 1)).cast("long"))
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once a row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def least_in_windows(hashes: Column, n: Column) -> Column:
-    """Distinct least hashes of all windows that fit the run which near copies of ``n`` words share.
+def marks(words: Column) -> Column:
+    """Hashes of five words around the least word of every window that near copies share.
 
-    ``k`` edits leave a run of at least ``(n - k) / (k + 1)`` words, with ``k = n / 20`` no less than
-    ``19 n / (n + 20)``. A longer line's larger windows only pick what smaller ones pick too.
+    ``k`` edits leave a run of at least ``(n - k) / (k + 1)`` words alone, with ``k = n / 20`` no less
+    than ``19 n / (n + 20)``. A longer line's larger windows only pick what smaller ones pick too.
     """
-    run = F.ceil((WORDS_PER_EDIT - 1) * n / (n + WORDS_PER_EDIT)).cast("int")
-    window = run - MARK + 1
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(hashes) - window + 1), lambda i: F.array_min(F.slice(hashes, i, window))))
+    n, side = F.size(words), MARK // 2
+    window = F.ceil((WORDS_PER_EDIT - 1) * n / (n + WORDS_PER_EDIT)).cast("int") - 2 * side
+    # A word's hash with its place in the low bits: the least one tells where it stands.
+    placed = F.transform(words, lambda w, i: F.shiftleft(F.shiftright(F.xxhash64(w), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))
+
+    def least(values: Column, first: Column | int, last: Column, steps: list) -> Column:
+        return F.transform(F.sequence(F.lit(first), last), lambda i: F.least(*[F.get(values, i + step) for step in steps]))
+
+    # Windows have 9 to 15 words, so four overlapping fours cover each.
+    fours = bound(placed, lambda h: least(h, side, n - side - 4, [0, 1, 2, 3]))
+    steps = F.struct((window - 8).alias("third"), (window - 4).alias("last"))
+    picked = bound(steps, lambda s: bound(fours, lambda f: least(f, 0, n - 2 * side - 4 - s["last"], [0, 4, s["third"], s["last"]])))
+    place = F.lit((1 << PLACE_BITS) - 1).cast("long")
+    return F.transform(F.array_distinct(picked), lambda h: F.xxhash64(F.slice(words, h.bitwiseAND(place).cast("int") + 1 - side, MARK)))
 
 
 def word_codes(words: Column) -> Column:
@@ -117,25 +129,38 @@ def within_bound(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     return both.filter("levenshtein(codes, earlier_codes, bound) >= 0").select("line").distinct()
 
 
-def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The ``line`` hashes that have an earlier line within the edit bound."""
-
-    def shared(keys: str, place_bits: int = 0) -> DataFrame:
-        """``line, key`` for the keys that different lines hold, and ``from, to``: first and last place."""
-        held = lines.select("line", F.explode(keys).alias("key"))
-        at = F.col("key").bitwiseAND(F.lit((1 << place_bits) - 1).cast("long"))
-        held = held.select("line", F.shiftright("key", place_bits).alias("key"), at.alias("at"))
-        short = F.hash("line")
-        common = held.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a <> b").select("key")
-        held = held.join(sized(stored(spark, common, f"shared-{keys}")), "key")
-        return held.groupBy("line", "key").agg(F.min("at").alias("from"), F.max("at").alias("to"))
+def rare_runs(spark: SparkSession, words: DataFrame) -> DataFrame:
+    """``line, run``: the rarest runs of three words of each long line, as far as other lines hold them.
 
-    # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
-    band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
-    marked = shared("marks", PLACE_BITS).join(distinct.select("line", "place", "n"), "line").withColumn("band", band)
-    marked = stored(spark, marked, "marked-lines")
-    chosen = shared("halves").select("line").union(marked.select("line")).distinct()
-    chosen = stored(spark, distinct.join(chosen, "line", "semi").select("line", "place"), "near-lines")
+    An edit touches three runs at most, so of one run more than all edits can touch, taken by one
+    order of all runs, near copies share at least one. A passage that many lines quote is common,
+    and what else they say is rare: it fills their share, and such lines do not meet.
+    """
+    n = F.length("codes")
+    runs = bound(F.split("codes", ""), lambda c: F.transform(F.sequence(F.lit(1), n - RUN + 1), lambda i: F.xxhash64(F.slice(c, i, RUN))))
+    # A run's second occurrence in a line is another run than its first.
+    runs = words.filter(n >= LONG).select("line", n.alias("n"), F.explode(runs).alias("run")).groupBy("line", "n", "run").count()
+    runs = runs.select("line", "n", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("time"), "run")
+    runs = stored(spark, runs.select("line", "n", F.when(F.col("time") == 1, F.col("run")).otherwise(F.xxhash64("run", "time")).alias("run")), "line-runs")
+    held = stored(spark, runs.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1"), "shared-runs")
+    # Runs of one line only come first in the order; they are counted, not ranked.
+    shared = runs.join(sized(held), "run")
+    alone = shared.groupBy("line", "n").agg(F.count("*").alias("shared"))
+    alone = alone.select("line", (F.col("n") - RUN + 1 - F.col("shared")).alias("alone"))
+    # The longer of two near copies has at most n / 19 edits.
+    most = RUN * F.floor(F.col("n") / (WORDS_PER_EDIT - 1)) + 1
+    able = alone.join(runs.select("line", "n").distinct(), "line").select("line", (most - F.col("alone")).alias("left")).filter("left > 0")
+    ranked = shared.join(able, "line").withColumn("rank", F.row_number().over(Window.partitionBy("line").orderBy("lines", "run")))
+    return stored(spark, ranked.filter(F.col("rank") <= F.col("left")).select("line", "n", "run"), "rare-runs")
+
+
+def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``line`` hashes that have an earlier line within the edit bound."""
+    held = distinct.select("line", "n", F.explode("keys").alias("key"))
+    short = F.hash("line")
+    common = held.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a <> b").select("key")
+    held = stored(spark, held.join(sized(stored(spark, common, "shared-keys")), "key"), "lines-by-key")
+    chosen = stored(spark, distinct.select("line", "place").join(held.select("line").distinct(), "line", "semi"), "near-lines")
 
     where = chosen.select("line", "place", "place.*")
     wanted = where.select(F.struct("doc_id", "text_hash").alias("wanted")).distinct()
@@ -147,22 +172,28 @@ def near_repeats(spark: SparkSession, docs: DataFrame, lines: DataFrame, distinc
     short = F.when(F.size("words") < 2 * WORDS_PER_EDIT, F.col("words"))
     words = stored(spark, found.select("line", "place", short.alias("words"), word_codes(F.col("words")).alias("codes")), "near-line-words")
 
-    around = marked.withColumn("band", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])))
-    # Most near copies are close to the earliest line with the same mark; only the others meet all earlier ones.
-    same = ["key", "band"]
-    first = around.groupBy(*same).agg(F.min(F.struct("place", "line")).alias("first"))
-    pairs = marked.join(first, same).filter(F.col("first.place") < F.col("place")).select("line", F.col("first.line").alias("earlier"))
+    # Most near copies are close to the earliest line of like length with the same mark.
+    # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
+    around = held.filter(F.col("n") >= LONG).join(sized(chosen), "line")
+    band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
+    around = around.select("line", "place", "key", F.explode(F.array(*[F.struct((band + k).alias("band"), F.lit(k == 0).alias("own")) for k in (-1, 0, 1)])).alias("b"))
+    around = around.select("line", "place", "key", "b.*")
+    first = around.groupBy("key", "band").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("size"))
+    first = stored(spark, first.filter("size > 1"), "earliest-by-key")
+    later = around.filter("own").join(sized(first), ["key", "band"]).filter(F.col("first.place") < F.col("place"))
+    pairs = later.select("line", F.col("first.line").alias("earlier"))
     pairs = pairs.union(variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))).distinct()
     near = stored(spark, within_bound(pairs, words), "near-copies")
 
-    # Edits move a mark by no more than their number.
-    others = marked.join(sized(near), "line", "anti")
-    sooner = around.select(*same, F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("from").alias("begin"), F.col("to").alias("end"))
+    # The others meet all earlier lines that share one of their rarest runs, if there are more than that one.
+    left = later.filter("size > 2").join(sized(near), "line", "anti").select("key", "band").distinct()
+    open_lines = around.join(sized(stored(spark, left, "open-keys")), ["key", "band"], "semi").select("line").distinct()
+    open_lines = stored(spark, open_lines, "open-lines")
+    runs = rare_runs(spark, words.join(sized(open_lines), "line", "semi")).join(sized(chosen), "line")
+    others = runs.join(sized(near), "line", "anti")
+    sooner = runs.select("run", F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"))
     edits = F.greatest("n", "m") / WORDS_PER_EDIT
-    pairs = others.join(sooner, same).filter(
-        (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits)
-        & (F.col("from") - F.col("end") <= edits) & (F.col("begin") - F.col("to") <= edits)
-    )
+    pairs = others.join(sooner, "run").filter((F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits))
     return near.union(within_bound(pairs.select("line", "earlier").distinct(), words))
 
 
@@ -178,21 +209,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     """
     lines = text_lines(docs).select(*PLACE, normal_words(F.col("text")).alias("words"))
     n = F.size("words")
-    # Hashes are a column of their own, named twice below, so that they are computed once a line.
-    grams = F.transform(F.sequence(F.lit(1), n - MARK + 1), lambda i: mark(F.slice("words", i, MARK), i))
-    lines = lines.select(
-        *PLACE,
-        n.alias("n"),
-        F.xxhash64("words").alias("line"),
-        F.when(n.between(NEAR, 2 * WORDS_PER_EDIT - 1), half_keys(F.col("words"))).alias("halves"),
-        F.when(n >= LONG, grams).alias("grams"),
-    )
-    marks = F.when(F.col("grams").isNotNull(), least_in_windows(F.col("grams"), F.col("n")))
-    lines = stored(spark, lines.select(*PLACE, "n", "line", "halves", marks.alias("marks")), "lines").filter(F.col("n") >= min_words)
+    halves = F.when(n.between(NEAR, 2 * WORDS_PER_EDIT - 1), half_keys(F.col("words"))).otherwise(F.array())
+    keys = F.concat(halves, F.when(n >= LONG, marks(F.col("words"))).otherwise(F.array()))
+    lines = lines.select(*PLACE, n.alias("n"), F.xxhash64("words").alias("line"), F.array_distinct(keys).alias("keys"))
+    lines = stored(spark, lines, "lines").filter(F.col("n") >= min_words)
 
-    distinct = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), F.max("n").alias("n"))
+    first = F.min(F.struct(*PLACE)).alias("place")
+    distinct = lines.groupBy("line").agg(first, F.count("*").alias("times"), F.max("n").alias("n"), F.any_value("keys").alias("keys"))
     distinct = stored(spark, distinct, "distinct-lines")
-    near = near_repeats(spark, docs, lines, distinct).withColumn("near", F.lit(True))
+    near = near_repeats(spark, docs, distinct).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line", "left").filter("times > 1 or near")
     repeated = stored(spark, repeated.select("line", "place", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
 
