@@ -6,6 +6,8 @@ variants: two lines are one word apart only if deleting one word (or none) from
 make them equal. Only lines that share their first or their last half with another line do so, as
 a single edit leaves one half alone. Longer lines emit marks: a few edits leave a long run of
 words alone, and the least hash in every window shorter than that run is the same in both.
+Lines that are not close to the earliest one with the same mark meet all earlier ones that
+share one of their rarest runs of words, so that quoting a common passage pairs nothing.
 All candidates are then held to the edit distance of the whole lines.
 """
 
