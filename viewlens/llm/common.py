@@ -73,6 +73,21 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
+def line_marks(numbers: Column) -> Column:
+    """From an ascending array of line numbers (from 0), an array that is true at those places.
+
+    ``numbers`` must be a column, not an expression, which would be worked out for every element.
+    """
+    gaps = F.transform(numbers, lambda at, k: at - F.coalesce(F.get(numbers, k - 1), F.lit(-1)) - 1)
+    return F.flatten(F.transform(gaps, lambda gap: F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))))
+
+
+def without_lines(text: Column, marks: Column) -> Column:
+    """``text`` without the lines that ``marks`` holds true, in time that grows with their number only."""
+    stay = F.filter(F.split(text, "\n"), lambda _, i: ~F.coalesce(F.get(marks, i), F.lit(False)))
+    return F.array_join(stay, "\n")
+
+
 def class_sample(known: DataFrame, label: str, max_examples: int) -> DataFrame:
     """About ``max_examples`` rows of each class, drawn by the hash of ``doc_id``.
 

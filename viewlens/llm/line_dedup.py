@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewlens.llm.common import documents, normal_words, sized, stored
+from viewlens.llm.common import documents, line_marks, normal_words, sized, stored, without_lines
 
 #: Fewest words of lines that go as near copies, and words per allowed edit.
 NEAR = 5
@@ -224,19 +224,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     repeated = stored(spark, repeated.select("line", "place", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
 
     gone = lines.select(*PLACE, "line").join(repeated, "line").filter(F.col("near") | ~F.struct(*PLACE).eqNullSafe(F.col("place")))
-    gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
-    gone = stored(spark, gone.select(F.struct("doc_id", "text_hash").alias("document"), "gone"), "removed-lines")
+    gone = gone.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("at"))
+    gone = gone.select(F.struct("doc_id", "text_hash").alias("document"), F.size("at").alias("n_removed"), line_marks(F.col("at")).alias("gone"))
+    gone = stored(spark, gone, "removed-lines")
 
     rows = docs.select(F.struct("*").alias("row"))
     document = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash"))
     found = rows.join(sized(gone, "gone", 5_000_000), document.eqNullSafe(F.col("document")), "left")
-    split = F.split("row.text", "\n")
-    left = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("gone", i)), "\n")
     return found.select(
         "row",
-        F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias("text"),
+        F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(without_lines(F.col("row.text"), F.col("gone"))).alias("text"),
         F.coalesce(F.length("row.text") - F.length(F.replace("row.text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
     )
 
 

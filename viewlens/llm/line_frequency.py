@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.common import documents, stable_hashes, stored, text_batches
+from viewlens.llm.common import documents, line_marks, stable_hashes, stored, text_batches, without_lines
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -116,16 +116,16 @@ def apply_quality_rules(
 
     found = features.select("row", "host", F.explode("lines").alias("l"))
     found = found.select("row", "host", "l.line", "l.words", "l.at").join(common, ["host", "line"])
-    removed = found.groupBy("row").agg(F.sum("words").alias("chrome_words"), F.flatten(F.collect_list("at")).alias("gone"))
+    removed = found.groupBy("row").agg(F.sum("words").alias("chrome_words"), F.sort_array(F.flatten(F.collect_list("at"))).alias("at"))
+    removed = removed.select("row", "chrome_words", line_marks(F.col("at")).alias("gone"))
 
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 100 * max_repeated * F.col("n_words"))
     chrome = F.coalesce("chrome_words", F.lit(0)).cast("long")
     depleted = F.col("n_words") - chrome < min_left * F.col("n_words")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     return features.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"), chrome.alias("chrome_words"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("gone"))).alias("text"),
     )
 
 
