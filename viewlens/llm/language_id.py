@@ -7,6 +7,7 @@ documents that the weights have not seen turns the scores into honest probabilit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,14 +57,17 @@ class LanguageModel:
         return x
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        z = x @ self.weights / self.temperature
+        return self.calibrated(x @ self.weights)
+
+    def calibrated(self, z: np.ndarray) -> np.ndarray:
+        z = z / self.temperature
         e = np.exp(z - z.max(axis=-1, keepdims=True))
         return e / e.sum(axis=-1, keepdims=True)
 
 
 def train_ftrl(
     model: LanguageModel,
-    x: np.ndarray,
+    vectors: Callable[[np.ndarray], np.ndarray],
     y: np.ndarray,
     chosen: np.ndarray,
     l1: float,
@@ -73,15 +77,16 @@ def train_ftrl(
     step: int = 16,
 ) -> None:
     """Per-coordinate follow-the-regularised-leader with elastic-net penalties, over the
-    ``chosen`` rows in small batches."""
+    ``chosen`` examples in small batches. ``vectors`` gives the rows of a batch."""
     gradient_sum = np.zeros_like(model.weights)
     squares = np.zeros_like(model.weights)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for rows in np.array_split(order.permutation(chosen), max(len(chosen) // step, 1)):
-            error = model.probabilities(x[rows])
+            x = vectors(rows)
+            error = model.probabilities(x)
             error[np.arange(len(rows)), y[rows]] -= 1
-            gradient = x[rows].T @ error / len(rows)
+            gradient = x.T @ error / len(rows)
             grown = squares + gradient**2
             gradient_sum += gradient - (np.sqrt(grown) - np.sqrt(squares)) / rate * model.weights
             squares = grown
@@ -89,12 +94,13 @@ def train_ftrl(
             model.weights = np.where(np.abs(gradient_sum) > l1, shrunk / ((1 + np.sqrt(squares)) / rate + l2), 0.0)
 
 
-def fit_temperature(model: LanguageModel, x: np.ndarray, y: np.ndarray) -> float:
-    """The temperature under which the true languages of unseen texts are likeliest."""
+def fit_temperature(model: LanguageModel, z: np.ndarray, y: np.ndarray) -> float:
+    """The temperature under which the true languages of unseen texts are likeliest, from their
+    uncalibrated scores ``z``."""
 
     def loss(t: float) -> float:
         model.temperature = t
-        return -float(np.log(model.probabilities(x)[np.arange(len(y)), y] + 1e-12).mean())
+        return -float(np.log(model.calibrated(z)[np.arange(len(y)), y] + 1e-12).mean())
 
     return min(np.geomspace(0.02, 10, 60).tolist(), key=loss)
 
@@ -144,15 +150,22 @@ def fit_languages(
         return None
     languages = sorted(examples["language"].unique())
     model = LanguageModel(languages, idf.astype(np.float32), np.zeros((BUCKETS, len(languages)), np.float32))
-    x = np.zeros((len(examples), BUCKETS), np.float32)
-    for row, buckets, n in zip(x, examples["buckets"], examples["counts"]):
-        row[buckets] = n
-        row[:] = model.vectors(row)
+    buckets, counts = examples["buckets"].to_numpy(), examples["counts"].to_numpy()
+
+    def vectors(rows: np.ndarray) -> np.ndarray:
+        """Examples stay sparse; only the few in use are spread over all buckets."""
+        x = np.zeros((len(rows), BUCKETS), np.float32)
+        for row, i in zip(x, rows):
+            row[buckets[i]] = counts[i]
+        return model.vectors(x)
+
     y = examples["language"].map(languages.index).to_numpy(np.int64)
     apart = np.arange(len(y)) % 5 == 0
-    train_ftrl(model, x, y, np.flatnonzero(~apart), l1, l2)
+    train_ftrl(model, vectors, y, np.flatnonzero(~apart), l1, l2)
     if apart.any():
-        model.temperature = fit_temperature(model, x[apart], y[apart])
+        rows = np.flatnonzero(apart)
+        scores = [vectors(part) @ model.weights for part in np.array_split(rows, len(rows) // 256 + 1)]
+        model.temperature = fit_temperature(model, np.concatenate(scores), y[apart])
     return model
 
 
