@@ -243,6 +243,16 @@ def test_short_lines_repeat_too_and_leave_no_fragments(spark):
     assert rows_of(found, "doc_id", "text") == [(1, rows[0][1]), (3, "\nnew words"), (4, "---")]
 
 
+def test_texts_of_very_many_lines_lose_only_the_repeated_ones(spark):
+    """Every second line repeats; marking them one by one in such a text would take minutes."""
+    text = "\n".join(f"line {k}\nall rights reserved" for k in range(50_000))
+    found = line_dedup.remove_repeated_lines(spark, frame(spark, [(1, text)])).select("text", "n_removed").first()
+    assert found.n_removed == 49_999 and found.text == "\n".join(["line 0", "all rights reserved", *(f"line {k}" for k in range(1, 50_000))])
+    rows = [(1, text), *((k, f"{k}\nall rights reserved") for k in range(2, 9))]
+    left = {r.doc_id: r.text for r in line_frequency.apply_quality_rules(spark, frame(spark, rows)).collect()}
+    assert left[1] == "\n".join(f"line {k}" for k in range(50_000)) and left[2] == "2"
+
+
 def test_near_copies_of_every_length_match_brute_force(spark):
     """Edits at the bound and one beyond it, spread evenly so that the runs between them are shortest."""
     lines = []
@@ -326,12 +336,13 @@ def test_contained_items_match_brute_force(spark, odd_rows):
             words[RANDOM.randrange(len(words))] = "other"
         rows.append((100 + i, f"{prose(words=RANDOM.randint(0, 300), seed=i)} {' '.join(words).upper()}, {prose(words=9, seed=-i)}"))
 
-    def shingles(text):
+    def shingles(text, n):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
-    sets = {k: shingles(t) for k, t in items}
-    expected = {(i, k) for i, t in rows for k, s in sets.items() if s and len(s & shingles(t)) / len(s) >= 0.8}
+    # The item of four words is one shingle as a whole.
+    sets = {k: (n, shingles(t, n)) for k, t in items for n in [4 if k == 0 else 5]}
+    expected = {(i, k) for i, t in rows for k, (n, s) in sets.items() if s and len(s & shingles(t, n)) / len(s) >= 0.8}
     docs, bench = frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")
     assert set(rows_of(decontamination.find_contaminated(spark, docs, bench), "doc_id", "item_id")) == expected
     clean = decontamination.remove_contaminated(spark, docs, bench)
@@ -339,6 +350,13 @@ def test_contained_items_match_brute_force(spark, odd_rows):
     assert rows_of(clean, "doc_id") == sorted(((i,) for i, _ in rows if i not in {d for d, _ in expected}), key=str)
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "yes"), (3, "Name the four moons"), (4, "one two three four five six")], "item_id long, text string")
+    rows = [(1, f"{prose()} who wrote 'Hamlet'"), (2, "who wrote"), (3, "yes"), (4, "name the four moons"), (5, "name the five moons"), (6, None), (7, "two three four five six")]
+    found = decontamination.find_contaminated(spark, frame(spark, rows), items)
+    assert rows_of(found, "doc_id", "item_id") == [(1, 1), (4, 3)]
+
+
 # --- surrogates ------------------------------------------------------------------------------
 
 
@@ -379,6 +397,39 @@ def test_names_and_national_numbers_of_every_form_are_found_whole(spark):
     assert all(r.n_entities == (r.doc_id < len(names + phones)) for r in found)
 
 
+def test_bare_names_and_regrouped_numbers_keep_their_stand_ins(spark):
+    """All persons and numbers are invented."""
+    rows = [
+        (1, "Mrs Anna Schmidt called. Later Anna Schmidt paid, and SCHMIDT's bill was a schmidt-free one. Annabel left"),
+        (2, "Frau Ida van der Berg. Berg or van der Berg"),
+        (3, "4111 1111 1111 1111, 4111-1111-1111-1111 and 4111111111111111"),
+        (4, "+49 171 5550123, +49-171-555-0123; 0171 5550123, 0171/555 01 23"),
+        (5, "Anna Schmidt is not named with a form of address here"),
+        (6, "Mr. J. R. Moss, J. or Moss"),
+    ]
+    found = surrogates.replace_private_data(spark, frame(spark, rows), "a key").select("row.doc_id", "text", "n_entities").collect()
+    text, entities = {r.doc_id: r.text for r in found}, {r.doc_id: r.n_entities for r in found}
+    a = re.fullmatch(r"Mrs (\w+na) (\w+) called\. Later (\w+) (\w+) paid, and (\w+)'s bill was a schmidt-free one\. Annabel left", text[1])
+    assert a[1] == a[3] and a[2] == a[4] == a[5] and "Anna " not in text[1] and entities[1] == 4
+    b = re.fullmatch(r"Frau \w+na (\w+)\. (\w+) or (\w+)", text[2])
+    assert b[1] == b[2] == b[3] != "Berg"
+    cards = {re.sub(r"\D", "", card) for card in re.split(", | and ", text[3])}
+    assert len(cards) == 1 and cards != {"4111111111111111"} and re.fullmatch(r"(\d{4} ){3}\d{4}, (\d{4}-){3}\d{4} and \d{16}", text[3])
+    abroad, home = ({re.sub(r"\D", "", n) for n in part.split(", ")} for part in text[4].split("; "))
+    assert len(abroad) == len(home) == 1 and abroad != {"491715550123"} and home != {"01715550123"}
+    assert min(abroad).startswith("49") and text[5] == rows[4][1]
+    assert "Moss" not in text[6] and ", J. or " in text[6]
+
+
+def test_the_key_comes_from_the_session(spark):
+    assert surrogates.secret_key(spark) != surrogates.secret_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "a key")
+    try:
+        assert surrogates.secret_key(spark) == "a key"
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_clashing_surrogates_draw_again(spark, monkeypatch):
     """With one syllable per script, all first draws of invented family names are the same."""
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("ba",) * 15 + ("de",), "cyrillic": ("ба",) * 16})
