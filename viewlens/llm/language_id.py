@@ -169,15 +169,17 @@ def fit_languages(
     return model
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Predict the language of every whole text: all columns of ``docs`` in ``row``, ``lang_pred``, ``score``.
+def identify_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Predict the language of every whole text: ``document`` as it came, ``lang_pred``, ``score``.
+
+    Column ``document`` is whatever tells the texts apart, small enough to wait beside them.
 
     ``score`` is the calibrated probability of the predicted language. Texts that are null or
     have no letter, and all texts if nothing could be learned, are ``und`` with score 0.
     Repeated rows get the same answer each.
     """
     if model is None:
-        return docs.select(F.struct("*").alias("row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("document", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -193,12 +195,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
             scores.append(float(p.max()))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
-    return found.select("row", "found.lang_pred", "found.score")
+    found = docs.select("document", predict("text").alias("found"))
+    return found.select("document", "found.lang_pred", "found.score")
+
+
+def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The same with all columns of ``docs`` in ``row``: ``row, lang_pred, score``."""
+    found = identify_texts(spark, docs.select(F.struct("*").alias("document"), "text"), model)
+    return found.withColumnRenamed("document", "row")
 
 
 def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     docs = documents(spark, tables_dir)
-    found = identify_languages(spark, docs.select("doc_id", "text"), fit_languages(spark, docs))
-    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
+    found = identify_texts(spark, docs.select(F.col("doc_id").alias("document"), "text"), fit_languages(spark, docs))
+    return found.select(F.col("document").alias("doc_id"), held_out(F.col("document")).alias("held_out"), "lang_pred", "score")
