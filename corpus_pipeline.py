@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm import byte_pair, decontamination, language_id, line_dedup, ngram_join
-from viewlens.llm.common import stored
+from viewlens.llm.common import sized, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, min_score: float = 0.5) -> DataFrame:
     """Drop documents without a letter and those whose language no class explains.
 
     Where no document names its language nothing can be learned, and all documents stay. Null
-    texts go, repeated rows are judged alike.
+    texts go, repeated rows are judged alike. Only ids and texts pass through Python; what it
+    rejects is then left out of the full rows.
     """
     model = language_id.fit_languages(spark, docs)
     if model is None:
         return docs
-    found = language_id.identify_languages(spark, docs, model)
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    found = language_id.identify_texts(spark, texts, model)
+    rejected = found.filter((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < min_score))
+    rejected = stored(spark, rejected.select("document").distinct(), "rejected-by-language")
+    rows = docs.select(F.struct("*").alias("row"))
+    document = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash"))
+    return rows.join(sized(rejected), document.eqNullSafe(F.col("document")), "anti").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
