@@ -6,13 +6,16 @@ variants: two lines are one word apart only if deleting one word (or none) from
 make them equal. Only lines that share their first or their last half with another line do so, as
 a single edit leaves one half alone. Longer lines emit marks: a few edits leave a long run of
 words alone, and the least hash in every window shorter than that run is the same in both.
-Lines that are not close to the earliest one with the same mark meet all earlier ones that
-share one of their rarest runs of words, so that quoting a common passage pairs nothing.
-All candidates are then held to the edit distance of the whole lines.
+Lines with the same mark are compared with the earliest of them, those not close to it with the
+next, and so on for a few rounds, which settles small groups. In larger ones the lines still open
+meet all earlier ones that share one of their rarest runs of words, so that quoting a common
+passage pairs nothing. All candidates are held to the edit distance of the whole lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ LONG = 2 * WORDS_PER_EDIT - 2
 #: Words that a mark covers, and the low bits of a word's hash that hold its place in the line.
 MARK = 5
 PLACE_BITS = 31
+#: Rounds in which lines with the same mark meet the earliest one left.
+ROUNDS = 4
 #: Words of the runs by which the last candidates are found.
 RUN = 3
 PLACE = ("doc_id", "text_hash", "line_no")
@@ -122,38 +127,40 @@ def variant_pairs(spark: SparkSession, words: DataFrame) -> DataFrame:
     return pairs.union(added.select("later.line", "sooner.line")).distinct()
 
 
-def within_bound(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+def within_bound(spark: SparkSession, pairs: DataFrame, codes: DataFrame) -> DataFrame:
     """The ``line`` of every pair ``line, earlier`` whose edit distance is within the bound."""
-    earlier = codes.select(F.col("line").alias("earlier"), F.col("codes").alias("earlier_codes"))
-    both = pairs.join(codes.select("line", "codes"), "line").join(earlier, "earlier")
+    pairs = stored(spark, pairs.select("line", "earlier").distinct(), "line-pairs")
+    wanted = pairs.select("earlier").distinct()
+    earlier = codes.select(F.col("line").alias("earlier"), F.col("codes").alias("earlier_codes")).join(sized(wanted), "earlier", "semi")
+    both = codes.select("line", "codes").join(sized(pairs), "line").join(earlier, "earlier")
     longest = F.greatest(F.length("codes"), F.length("earlier_codes"))
     both = both.withColumn("bound", F.greatest(F.lit(1), F.floor(longest / WORDS_PER_EDIT).cast("int")))
-    return both.filter("levenshtein(codes, earlier_codes, bound) >= 0").select("line").distinct()
+    near = both.filter("levenshtein(codes, earlier_codes, bound) >= 0").select("line").distinct()
+    return stored(spark, near, "near-copies")
 
 
 def rare_runs(spark: SparkSession, words: DataFrame) -> DataFrame:
-    """``line, run``: the rarest runs of three words of each long line, as far as other lines hold them.
+    """``line, n, runs``: the rarest runs of three words of each line, as far as other lines hold them.
 
     An edit touches three runs at most, so of one run more than all edits can touch, taken by one
-    order of all runs, near copies share at least one. A passage that many lines quote is common,
+    order of all runs, near copies share at least one. ``runs`` is in that order. A passage that many lines quote is common,
     and what else they say is rare: it fills their share, and such lines do not meet.
     """
-    n = F.length("codes")
-    runs = bound(F.split("codes", ""), lambda c: F.transform(F.sequence(F.lit(1), n - RUN + 1), lambda i: F.xxhash64(F.slice(c, i, RUN))))
-    # A run's second occurrence in a line is another run than its first.
-    runs = words.filter(n >= LONG).select("line", n.alias("n"), F.explode(runs).alias("run")).groupBy("line", "n", "run").count()
-    runs = runs.select("line", "n", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("time"), "run")
-    runs = stored(spark, runs.select("line", "n", F.when(F.col("time") == 1, F.col("run")).otherwise(F.xxhash64("run", "time")).alias("run")), "line-runs")
-    held = stored(spark, runs.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1"), "shared-runs")
+    # The last runs of a line are shorter. A run that a line repeats counts once.
+    runs = bound(F.split("codes", ""), lambda c: F.transform(c, lambda w, i: F.xxhash64(w, *[F.get(c, i + k) for k in range(1, RUN)])))
+    runs = words.select("line", F.length("codes").alias("n"), F.array_distinct(runs).alias("runs"))
+    runs = runs.select("line", "n", F.size("runs").alias("held"), F.explode("runs").alias("run"))
+    runs = stored(spark, runs, "line-runs")
+    common = stored(spark, runs.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1"), "shared-runs")
     # Runs of one line only come first in the order; they are counted, not ranked.
-    shared = runs.join(sized(held), "run")
-    alone = shared.groupBy("line", "n").agg(F.count("*").alias("shared"))
-    alone = alone.select("line", (F.col("n") - RUN + 1 - F.col("shared")).alias("alone"))
+    line = Window.partitionBy("line")
+    ranked = runs.join(sized(common), "run").withColumn("alone", F.col("held") - F.count("*").over(line))
+    ranked = ranked.withColumn("rank", F.row_number().over(line.orderBy("lines", "run")))
     # The longer of two near copies has at most n / 19 edits.
     most = RUN * F.floor(F.col("n") / (WORDS_PER_EDIT - 1)) + 1
-    able = alone.join(runs.select("line", "n").distinct(), "line").select("line", (most - F.col("alone")).alias("left")).filter("left > 0")
-    ranked = shared.join(able, "line").withColumn("rank", F.row_number().over(Window.partitionBy("line").orderBy("lines", "run")))
-    return stored(spark, ranked.filter(F.col("rank") <= F.col("left")).select("line", "n", "run"), "rare-runs")
+    rarest = F.transform(F.sort_array(F.collect_list(F.struct("rank", "run"))), lambda x: x["run"])
+    ranked = ranked.filter(F.col("alone") + F.col("rank") <= most).groupBy("line", "n").agg(rarest.alias("runs"))
+    return stored(spark, ranked, "rare-runs")
 
 
 def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -180,23 +187,32 @@ def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> D
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
     around = around.select("line", "place", "key", F.explode(F.array(*[F.struct((band + k).alias("band"), F.lit(k == 0).alias("own")) for k in (-1, 0, 1)])).alias("b"))
     around = around.select("line", "place", "key", "b.*")
-    first = around.groupBy("key", "band").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("size"))
-    first = stored(spark, first.filter("size > 1"), "earliest-by-key")
-    later = around.filter("own").join(sized(first), ["key", "band"]).filter(F.col("first.place") < F.col("place"))
-    pairs = later.select("line", F.col("first.line").alias("earlier"))
-    pairs = pairs.union(variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))).distinct()
-    near = stored(spark, within_bound(pairs, words), "near-copies")
-
-    # The others meet all earlier lines that share one of their rarest runs, if there are more than that one.
-    left = later.filter("size > 2").join(sized(near), "line", "anti").select("key", "band").distinct()
-    open_lines = around.join(sized(stored(spark, left, "open-keys")), ["key", "band"], "semi").select("line").distinct()
-    open_lines = stored(spark, open_lines, "open-lines")
-    runs = rare_runs(spark, words.join(sized(open_lines), "line", "semi")).join(sized(chosen), "line")
-    others = runs.join(sized(near), "line", "anti")
-    sooner = runs.select("run", F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"))
-    edits = F.greatest("n", "m") / WORDS_PER_EDIT
-    pairs = others.join(sooner, "run").filter((F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= edits))
-    return near.union(within_bound(pairs.select("line", "earlier").distinct(), words))
+    pairs = variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))
+    near, around = [within_bound(spark, pairs, words)], around.withColumn("near", F.lit(False))
+    for _ in range(ROUNDS):
+        first = around.groupBy("key", "band").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("size"))
+        first = stored(spark, first.filter("size > 1"), "earliest-by-key")
+        others = around.join(sized(first), ["key", "band"]).filter(F.col("first.place") < F.col("place"))
+        pairs = others.filter("own and not near").select("line", F.col("first.line").alias("earlier"))
+        found = within_bound(spark, pairs, words)
+        near.append(found)
+        # Groups of two are settled now. Lines found near stay as partners of later ones.
+        others = others.filter("size > 2").select("line", "place", "key", "band", "own", "near")
+        others = others.join(sized(found.withColumn("now", F.lit(True))), "line", "left")
+        around = stored(spark, others.withColumn("near", F.col("near") | F.col("now").isNotNull()).drop("now"), "lines-left")
+
+    # What is left of large groups meets by the rarest runs.
+    groups = around.groupBy("key", "band").agg(F.count("*").alias("size"), F.max(F.col("own") & ~F.col("near")).alias("open"))
+    groups = stored(spark, groups.filter("size > 1 and open").select("key", "band"), "open-keys")
+    unsettled = stored(spark, around.join(sized(groups), ["key", "band"], "semi").select("line", "place", "near").distinct(), "open-lines")
+    runs = rare_runs(spark, words.join(sized(unsettled), "line", "semi")).join(sized(unsettled), "line")
+    runs = runs.select("line", "place", "near", "n", "runs", F.explode("runs").alias("run"))
+    sooner = runs.select(F.col("run").alias("met"), F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("runs").alias("others"))
+    alike = (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / WORDS_PER_EDIT)
+    # Lines that share several runs meet by the first of them only.
+    once = F.col("run") == F.get(F.array_intersect("runs", "others"), F.lit(0))
+    pairs = runs.filter("not near").join(sooner, (F.col("run") == F.col("met")) & alike & once)
+    return reduce(DataFrame.union, near, within_bound(spark, pairs, words)).distinct()
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 1) -> DataFrame:
