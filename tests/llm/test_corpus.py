@@ -195,6 +195,15 @@ def test_tokens_equal_the_tokenizers_library_and_decode_back(spark, odd_rows):
     assert rows_of(byte_pair.decode_documents(tokens, file), "doc_id", "text") == sorted(((i, t or "") for i, t in odd_rows), key=str)
 
 
+def test_long_texts_count_the_same_ngrams_in_parts(monkeypatch):
+    text = prose(words=300, seed=5)
+    whole = language_id.ngram_counts(text)
+    assert whole.sum() == 3 * len(text) - 3
+    for part in (1, 2, 7, len(text) - 1, len(text)):
+        monkeypatch.setattr(language_id, "PART", part)
+        assert (language_id.ngram_counts(text) == whole).all()
+
+
 # --- repeated lines --------------------------------------------------------------------------
 
 

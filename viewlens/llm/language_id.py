@@ -20,6 +20,8 @@ from viewlens.llm.common import class_sample, documents, held_out, text_batches
 #: Buckets of the n-gram hash, and the n-gram lengths.
 BUCKETS = 1 << 13
 LENGTHS = (1, 2, 3)
+#: Code points counted at a time, so that a very long text needs no more memory than others.
+PART = 1 << 16
 UNKNOWN = "und"
 
 
@@ -30,11 +32,13 @@ def ngram_counts(text: str) -> np.ndarray:
     for n in LENGTHS:
         if len(points) < n:
             break
-        grams = np.full(len(points) - n + 1, n, np.uint32)
-        for k in range(n):
-            grams = grams * np.uint32(0x01000193) + points[k : k + len(grams)]
-        grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
-        counts += np.bincount(grams, minlength=BUCKETS)
+        for start in range(0, len(points) - n + 1, PART):
+            part = points[start : start + PART + n - 1]
+            grams = np.full(len(part) - n + 1, n, np.uint32)
+            for k in range(n):
+                grams = grams * np.uint32(0x01000193) + part[k : k + len(grams)]
+            grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+            counts += np.bincount(grams, minlength=BUCKETS)
     return counts
 
 
