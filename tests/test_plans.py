@@ -69,3 +69,10 @@ def test_dashboard_range_reaches_the_scan(spark, folder):
 def test_network_panel_reads_samples_once(spark, folder):
     text = plan(monitoring.network_traffic(spark, folder))
     assert "Union" not in text
+
+
+@pytest.mark.parametrize("query", [pageviews.repeated_lines, monitoring.gauge_series])
+def test_rows_are_dealt_out_before_they_are_grouped(spark, folder, query):
+    """A task that reads a file's part holds none of its groups."""
+    text = plan(query(spark, folder))
+    assert "Aggregate" not in text[text.rindex("REPARTITION_BY_NUM"):]
