@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.series import full_match, label, series_key
 from viewlens.functions.timegrid import MICROS_PER_SECOND, grid_instants, micros_to_ts
+from viewlens.sources.tables import spread
 
 SPAN_S = 60
 STEP_S = 10
@@ -78,7 +79,8 @@ def recent_samples(samples: DataFrame, as_of=None, span: str = "30 minutes") ->
 def one_per_instant(series: DataFrame, drop_nulls: bool = True) -> DataFrame:
     """One sample per series and ts (the greatest value when repeats differ)."""
     src = series.where(F.col("value").isNotNull()) if drop_nulls else series
-    return src.groupBy("series", "cluster", "name", "ts").agg(F.max("value").alias("value"))
+    dealt = spread(src, src.count(), "series", "ts")
+    return dealt.groupBy("series", "cluster", "name", "ts").agg(F.max("value").alias("value"))
 
 
 def with_previous(df: DataFrame, key: str, order: str, carry: list[str], bucket_s: int = 3600) -> DataFrame:
@@ -169,17 +171,32 @@ def counter_rate(series: DataFrame, span_s: int = SPAN_S, step_s: int = STEP_S)
     )
 
 
-def gauge_series(series: DataFrame, lookback_s: int = SPAN_S, step_s: int = STEP_S) -> DataFrame:
+def gauge_series(series: DataFrame, lookback_s: int = SPAN_S, step_s: int = STEP_S, bucket_s: int = 3600) -> DataFrame:
     """Value of each gauge series at each grid ``t``: its newest sample in ``(t - lookback, t]``.
 
-    Output ``(series, cluster, name, t, value)``; no sample in range gives no row.
+    Output ``(series, cluster, name, t, value)``; no sample in range gives no row. A task takes time
+    buckets of series. A sample also goes to the later buckets in which it may still be the newest, so
+    each bucket has all samples of its grid instants.
     """
-    clean = one_per_instant(series)
+    samples = series.where(F.col("value").isNotNull())
+
+    def bucket(us: Column) -> Column:
+        return F.floor(us / F.lit(bucket_s * MICROS_PER_SECOND))
+
+    us = F.unix_micros("ts")
+    buckets = F.sequence(bucket(us), bucket(us + F.lit(lookback_s * MICROS_PER_SECOND)))
+    by_bucket = spread(
+        samples.select("series", "cluster", "name", "ts", "value", F.explode(buckets).alias("bucket")),
+        samples.count() * (lookback_s // step_s),
+        "series",
+        "bucket",
+    )
+    clean = by_bucket.groupBy("series", "cluster", "name", "bucket", "ts").agg(F.max("value").alias("value"))
     exploded = clean.select(
-        "series", "cluster", "name", "ts", "value",
+        "series", "cluster", "name", "bucket", "ts", "value",
         F.explode(grid_instants(F.col("ts"), lookback_s, step_s)).alias("t_us"),
-    )
-    return exploded.groupBy("series", "cluster", "name", "t_us").agg(
+    ).where(bucket(F.col("t_us")) == F.col("bucket"))
+    return exploded.groupBy("series", "cluster", "name", "bucket", "t_us").agg(
         F.max_by("value", "ts").alias("value")
     ).select("series", "cluster", "name", micros_to_ts(F.col("t_us")).alias("t"), "value")
 
