@@ -8,6 +8,7 @@ from viewlens.functions.parsing import file_date, file_hour
 from viewlens.functions.rules import FRENCH_PROJECTS, HOME_TITLES, NAMESPACE_PREFIXES
 from viewlens.operators.traffic import keep_projects, literal_prefixes_regex
 from viewlens.sources.storage import kept
+from viewlens.sources.tables import spread
 
 
 def fill_table(known: np.ndarray) -> np.ndarray:
@@ -80,13 +81,15 @@ def traffic_change_drivers(facts: DataFrame, k: int = 100, projects=FRENCH_PROJE
         return F.sum(F.when(F.col("new") == new, F.col("views")).otherwise(0))
 
     date = F.date_from_unix_date(F.floor(F.col("of") / 24).cast("int"))
-    pages = hourly.join(kept(sides, "compared_hours"), "at").groupBy(date.alias("date"), "project", "page")
+    dealt = spread(hourly, hourly.count(), "project", "page")
+    pages = dealt.join(kept(sides, "compared_hours"), "at").groupBy(date.alias("date"), "project", "page")
     pages = pages.agg(side(False).alias("previous"), side(True).alias("views"))
     pages = pages.withColumn("change", F.col("views") - F.col("previous")).withColumn("kind", page_kind(F.col("page")))
     pages = kept(pages, "page_changes")
 
     largest = Window.partitionBy("date").orderBy(F.abs("change").desc(), "project", "page")
-    titles = kept(pages.withColumn("place", F.row_number().over(largest)).where(F.col("place") <= k), "largest_changes")
+    dealt = spread(pages, pages.count(), "date", "project", "page")
+    titles = kept(dealt.withColumn("place", F.row_number().over(largest)).where(F.col("place") <= k), "largest_changes")
     figures = ["previous", "views", "change"]
 
     def total(rows: DataFrame, *by: str) -> DataFrame:

@@ -47,7 +47,7 @@ def complete_hourly_totals(spark: SparkSession, tables_dir: str, month: str = DE
 
 def traffic_change_drivers(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 100) -> DataFrame:
     """How much each site, kind of page and title added to a day's change in French traffic."""
-    return changes.traffic_change_drivers(facts_of(spark, tables_dir, month, FRENCH_PROJECTS), k)
+    return changes.traffic_change_drivers(facts_of(spark, tables_dir, month, FRENCH_PROJECTS, ["project", "page"]), k)
 
 
 def title_level_shifts(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
