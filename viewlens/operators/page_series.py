@@ -102,27 +102,33 @@ def split_levels(x: np.ndarray, shortest: int = 24, strictness: float = 3.0) ->
     x = x - x.mean(1, keepdims=True)
     scale = np.maximum(np.abs(x).max(1, keepdims=True), 1e-300)
     x = x / scale
-    price = strictness * np.log(n) * (np.diff(x) ** 2).mean(1) / 2
-    sums = np.concatenate([np.zeros((rows, 1)), np.cumsum(x, 1)], 1)
-    squares = np.concatenate([np.zeros((rows, 1)), np.cumsum(x**2, 1)], 1)
-    cost = np.full((rows, n + 1), np.inf)
-    cost[:, 0] = 0
-    came_from = np.zeros((rows, n + 1), int)
-    every = np.arange(rows)
+    price = strictness * np.log(n) * (np.diff(x) ** 2).mean(1) / 2 * (1 + 1e-9)
+    sums = np.concatenate([np.zeros((1, rows)), np.cumsum(x.T, 0)])
+    # Least cost of the values before each end, less their squares, which every division has in common.
+    cost = np.full((n + 1, rows), np.inf)
+    cost[0] = 0
+
+    def by_last_start(end: int, some=slice(None)) -> np.ndarray:
+        """Cost before ``end`` without the last price, for every start of the last stretch but 0."""
+        starts = slice(shortest, max(end - shortest + 1, shortest))
+        gap = sums[end, some] - sums[starts, some]
+        gap *= gap
+        gap *= (1 / np.arange(end - shortest, shortest - 1, -1)).reshape(-1, *[1] * (gap.ndim - 1))
+        return np.subtract(cost[starts, some], gap, out=gap)
+
     for end in range(shortest, n + 1):
-        starts = np.array([0, *range(shortest, end - shortest + 1)])
-        gap = sums[:, [end]] - sums[:, starts]
-        inner = squares[:, [end]] - squares[:, starts] - gap**2 / (end - starts)
-        total = cost[:, starts] + np.maximum(inner, 0) + price[:, None] * (1 + 1e-9)
-        best = total.argmin(1)
-        came_from[:, end], cost[:, end] = starts[best], total[every, best]
-    found = []
-    for row in range(rows):
+        whole = -(sums[end] ** 2) / end
+        cost[end] = by_last_start(end).min(0, initial=np.inf)
+        divided = cost[end] < whole
+        cost[end] = np.minimum(cost[end], whole) + price
+    found = [[0] for _ in range(rows)]
+    for row in np.flatnonzero(divided):
         starts, end = [], n
         while end:
-            end = int(came_from[row, end])
+            costs = by_last_start(end, row)
+            end = shortest + int(costs.argmin()) if len(costs) and costs.min() < -(sums[end, row] ** 2) / end else 0
             starts.append(end)
-        found.append(starts[::-1])
+        found[row] = starts[::-1]
     return found
 
 

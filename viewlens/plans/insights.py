@@ -52,7 +52,7 @@ def traffic_change_drivers(spark: SparkSession, tables_dir: str, month: str = DE
 
 def title_level_shifts(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """French articles whose share of traffic moved to a lasting new level."""
-    return page_series.title_level_shifts(facts_of(spark, tables_dir, month, FRENCH_PROJECTS))
+    return page_series.title_level_shifts(facts_of(spark, tables_dir, month, FRENCH_PROJECTS, ["page"]))
 
 
 def forecast_state(spark: SparkSession, table: str) -> DataFrame:
