@@ -99,7 +99,7 @@ def traffic_rhythms(
 
     The groups' centres go to ``centres_path``, a new folder, as ``(group_id, hour_of_week, weight)``.
     """
-    facts = facts_of(spark, tables_dir, month, FRENCH_PROJECTS)
+    facts = facts_of(spark, tables_dir, month, FRENCH_PROJECTS, ["page"])
     profiles = kept(page_series.weekly_profiles(page_series.page_hours(facts)), "weekly_profiles")
     few = profiles.orderBy("page").limit(groups).collect()
     if len(few) < groups:
