@@ -21,7 +21,8 @@ CELLS = 4_000_000
 
 def page_hours(facts: DataFrame, **rules) -> DataFrame:
     """Views of the ranked articles per hour: ``(page, at, views)``, ``at`` in hours since 1970."""
-    dated = articles(facts, **rules).where(F.col("date").isNotNull() & F.col("hour").between(0, 23))
+    # Only a dated file has an hour.
+    dated = articles(facts, **rules).where(F.col("hour") < 24)
     at = F.unix_date("date").cast("long") * 24 + F.col("hour")
     return dated.groupBy("page", at.alias("at")).agg(F.sum("views").alias("views"))
 

@@ -12,7 +12,7 @@ from viewlens.operators import changes, coverage, facts as fx, incidents, page_s
 from viewlens.plans.health import cluster_health_check
 from viewlens.plans.pageviews import DEFAULT_MONTH, facts_of, lines_of
 from viewlens.sources.storage import kept, new_work_dir
-from viewlens.sources.tables import read_table
+from viewlens.sources.tables import read_table, spread
 from viewlens.streaming.manifest import publish, published
 
 
@@ -76,7 +76,8 @@ def carry_forecasts(lines: DataFrame, table: str) -> None:
         last = np.datetime64(before["last"], "h").item()
         name = F.col("file_name")
         lines = lines.where((name > F.lit(f"pageviews-{last:%Y%m%d-%H}9")) | ~name.startswith("pageviews-"))
-    views = kept(page_series.page_hours(fx.to_facts(lines)).where(F.col("at") > before.get("last", -1)), "page_hours")
+    facts = spread(fx.to_facts(lines), lines.count(), "page")
+    views = kept(page_series.page_hours(facts).where(F.col("at") > before.get("last", -1)), "page_hours")
     hours = [r["at"] for r in views.select("at").distinct().collect()]
     if not hours:
         return
