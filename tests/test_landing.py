@@ -1,13 +1,15 @@
 """Landing coverage and the exactly-once loader."""
 
 import datetime as dt
+import glob
 import gzip
 import os
 
 from tests.fixtures import write_dumps
 from viewlens.operators.coverage import expected_hours, missing_hours
 from viewlens.sources.dumps import list_landed_files, scan_all_dumps
-from viewlens.streaming.ingest import landed_dumps_stream, load_facts, read_facts
+from viewlens.sources.schemas import DUMP_LINES
+from viewlens.streaming.ingest import landed_dumps_stream, load_dumps, load_facts, read_facts
 
 
 def test_expected_and_missing_hours(spark, scratch):
@@ -129,3 +131,11 @@ def test_ingest_incremental_from_gzip(spark, scratch):
     again = ingest_incremental(spark, root, table, os.path.join(scratch, "ckpt"))
     assert again.count() == 17
     assert spark.read.parquet(os.path.join(table, "quarantine")).count() == 5
+
+
+def test_load_gathers_each_date_before_it_sorts(spark, scratch):
+    landed = dt.datetime(2025, 3, 3)
+    rows = [("2025-03", f"pageviews-2025030{1 + i % 2}-000000.gz", landed, f"fr P{i} {i} 0") for i in range(80)]
+    load_dumps(spark.createDataFrame(rows, DUMP_LINES).repartition(4), f"{scratch}/t")
+    for day in (1, 2):
+        assert len(glob.glob(f"{scratch}/t/loads/*/is_fact=true/date=2025-03-0{day}/*.parquet")) == 1

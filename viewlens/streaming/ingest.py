@@ -146,7 +146,8 @@ def load_dumps(lines: DataFrame, table: str) -> None:
         is_fact.alias("is_fact"),
         "date",
     )
-    rows.write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
+    # Every task sorts its rows by date to write them. Rebalancing gives it a bounded part of few dates.
+    rows.hint("rebalance", "is_fact", "date").write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
     fresh.write.parquet(f"{table}/dumps/{load}")
     publish(spark, table, {"loads": [*before.get("loads", []), load]}, before)
 
