@@ -139,3 +139,10 @@ def test_load_gathers_each_date_before_it_sorts(spark, scratch):
     load_dumps(spark.createDataFrame(rows, DUMP_LINES).repartition(4), f"{scratch}/t")
     for day in (1, 2):
         assert len(glob.glob(f"{scratch}/t/loads/*/is_fact=true/date=2025-03-0{day}/*.parquet")) == 1
+
+
+def test_load_gathers_rejected_lines(spark, scratch):
+    landed = dt.datetime(2025, 3, 3)
+    rows = [("2025-03", "pageviews-20250301-000000.gz", landed, f"fr P{i} none 0") for i in range(40)]
+    load_dumps(spark.createDataFrame(rows, DUMP_LINES).repartition(4), f"{scratch}/t")
+    assert len(glob.glob(f"{scratch}/t/loads/*/is_fact=false/date=*/*.parquet")) == 1
