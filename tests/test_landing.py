@@ -9,6 +9,7 @@ from tests.fixtures import write_dumps
 from viewlens.operators.coverage import expected_hours, missing_hours
 from viewlens.sources.dumps import list_landed_files, scan_all_dumps
 from viewlens.sources.schemas import DUMP_LINES
+from viewlens.streaming import ingest
 from viewlens.streaming.ingest import landed_dumps_stream, load_dumps, load_facts, read_facts
 
 
@@ -146,3 +147,14 @@ def test_load_gathers_rejected_lines(spark, scratch):
     rows = [("2025-03", "pageviews-20250301-000000.gz", landed, f"fr P{i} none 0") for i in range(40)]
     load_dumps(spark.createDataFrame(rows, DUMP_LINES).repartition(4), f"{scratch}/t")
     assert len(glob.glob(f"{scratch}/t/loads/*/is_fact=false/date=*/*.parquet")) == 1
+
+
+def test_load_splits_a_long_date_evenly(spark, scratch, monkeypatch):
+    """Also where all its lines are equal and lie in one part of the landing table."""
+    monkeypatch.setattr(ingest, "LINES_A_TASK", 1000)
+    rows = [("2025-03", "pageviews-20250301-000000.gz", dt.datetime(2025, 3, 3), "fr P 1 0")] * 4000
+    load_dumps(spark.createDataFrame(rows, DUMP_LINES).coalesce(1), f"{scratch}/t")
+    files = glob.glob(f"{scratch}/t/loads/*/is_fact=true/date=2025-03-01/*.parquet")
+    sizes = [spark.read.parquet(f).count() for f in files]
+    assert len(sizes) == 4 and sum(sizes) == 4000
+    assert max(sizes) < 1200

@@ -12,10 +12,11 @@ output visible. Lines without a fact go to a quarantine table beside the facts.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlens.functions.parsing import file_date
 from viewlens.operators import facts as fx
 from viewlens.sources.schemas import DUMP_LINES, FACTS
 from viewlens.sources.storage import kept, new_work_dir
@@ -26,6 +27,8 @@ from viewlens.streaming.tables import run_to_end
 #: What identifies a landed dump.
 DUMP = ("month_dir", "file_name")
 QUARANTINE_COLUMNS = ("month_dir", "file_name", "value", "reason")
+#: Lines of one date for which a load makes one more task, and so one more file.
+LINES_A_TASK = 1_000_000
 
 
 def landed_table_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -99,8 +102,9 @@ def dump_lines_stream(spark: SparkSession, tables_dir: str, files_per_batch: int
 
 
 def new_dumps(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The landed dumps ``(month_dir, file_name)`` of ``lines`` that are not in ``known``."""
-    return kept(lines.select(*DUMP).distinct().join(known, list(DUMP), "left_anti"), "new_dumps")
+    """The landed dumps ``(month_dir, file_name)`` of ``lines`` that are not in ``known``, each with its number of ``lines``."""
+    found = lines.groupBy(*DUMP).agg(F.count("*").alias("lines"))
+    return kept(found.join(known, list(DUMP), "left_anti"), "new_dumps")
 
 
 def of_dumps(lines: DataFrame, dumps: DataFrame) -> DataFrame:
@@ -124,6 +128,20 @@ def known_dumps(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{table}/dumps/{load}" for load in loads])
 
 
+def gathered_by_date(rows: DataFrame, dumps: DataFrame) -> DataFrame:
+    """``rows`` of some ``dumps``, each date in a task of its own or, if it is long, in several.
+
+    Tasks get ``LINES_A_TASK`` lines at most, give or take a few: the lines of a date are dealt out at
+    random, so neither a long dump nor a line that repeats often makes one task larger than others.
+    """
+    days = dumps.groupBy(file_date(F.col("file_name")).alias("day")).agg(F.ceil(F.sum("lines") / LINES_A_TASK).alias("tasks"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("first_task", F.coalesce(F.sum("tasks").over(earlier), F.lit(0)))
+    task = (F.col("first_task") + F.floor(F.rand(0) * F.col("tasks"))).cast("int")
+    dealt = rows.join(F.broadcast(days), F.col("date").eqNullSafe(F.col("day"))).select(*rows.columns, task.alias("task"))
+    return dealt.repartitionById(days.agg(F.sum("tasks")).head()[0], "task").drop("task")
+
+
 def load_dumps(lines: DataFrame, table: str) -> None:
     """Add every landed dump that ``table`` does not hold yet, facts and rejected lines in one pass.
 
@@ -146,8 +164,8 @@ def load_dumps(lines: DataFrame, table: str) -> None:
         is_fact.alias("is_fact"),
         "date",
     )
-    # Every task sorts its rows by date to write them. Rebalancing gives it a bounded part of few dates.
-    rows.hint("rebalance", "is_fact", "date").write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
+    # Every task sorts its rows by date to write them, so it gets a bounded part of one date.
+    gathered_by_date(rows, fresh).write.partitionBy("is_fact", "date").parquet(f"{table}/loads/load={load}")
     fresh.write.parquet(f"{table}/dumps/{load}")
     publish(spark, table, {"loads": [*before.get("loads", []), load]}, before)
 
