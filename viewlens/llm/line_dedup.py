@@ -166,8 +166,8 @@ def rare_runs(spark: SparkSession, words: DataFrame) -> DataFrame:
 def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``line`` hashes that have an earlier line within the edit bound."""
     held = distinct.select("line", "n", F.explode("keys").alias("key"))
-    short = F.hash("line")
-    common = held.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a <> b").select("key")
+    # A line holds each of its keys once, so a key that comes twice is in two lines.
+    common = held.groupBy("key").agg(F.count("*").alias("lines")).filter("lines > 1").select("key")
     held = stored(spark, held.join(sized(stored(spark, common, "shared-keys")), "key"), "lines-by-key")
     chosen = stored(spark, distinct.select("line", "place").join(held.select("line").distinct(), "line", "semi"), "near-lines")
 
@@ -176,10 +176,12 @@ def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> D
     wanted = stored(spark, wanted, "near-line-documents")
     texts = docs.select("doc_id", "text").join(sized(wanted), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("wanted")), "semi")
     found = text_lines(texts).select(F.struct(*PLACE).alias("at"), "text")
-    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at"))).dropDuplicates(["line"])
+    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at")))
     found = found.select("line", "place", normal_words(F.col("text")).alias("words"))
     short = F.when(F.size("words") < 2 * WORDS_PER_EDIT, F.col("words"))
     words = stored(spark, found.select("line", "place", short.alias("words"), word_codes(F.col("words")).alias("codes")), "near-line-words")
+    if words.count() > chosen.count():  # rows that repeat an id and text give their lines again
+        words = stored(spark, words.dropDuplicates(["line"]), "near-line-words")
 
     # Most near copies are close to the earliest line of like length with the same mark.
     # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
