@@ -284,6 +284,35 @@ def test_near_copies_of_every_length_match_brute_force(spark):
     assert {r.doc_id for r in found if r.n_removed} == expected
 
 
+def test_near_copies_are_found_in_small_and_large_groups_with_a_common_passage(spark):
+    """Invented lines that share half their words: the near copy of a late one meets no early line first."""
+    expected, rows = set(), []
+    for group, size in enumerate((9, line_dedup.SMALL + 14)):
+        passage = prose(words=24, seed=500 + group)
+        lines = [f"{passage} {prose(words=24, seed=600 + 100 * group + k)}" for k in range(size)]
+        copies = [" ".join(["changed", *lines[k].split()[1:]]) for k in (size - 1, size - 2)]
+        expected |= {1000 * group + size, 1000 * group + size + 1}
+        rows += [(1000 * group + k, line) for k, line in enumerate(lines + copies)]
+    found = line_dedup.remove_repeated_lines(spark, frame(spark, rows)).select("row.doc_id", "n_removed").collect()
+    assert {r.doc_id for r in found if r.n_removed} == expected
+
+
+def test_only_likely_near_copies_are_compared_word_by_word(spark, monkeypatch):
+    """Invented lines that quote one passage are no near copies, and few of their pairs may be kept."""
+    kept = {}
+
+    def counted(spark, df, purpose, stored=line_dedup.stored):
+        result = stored(spark, df, purpose)
+        kept[purpose] = kept.get(purpose, 0) + result.count()
+        return result
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    passage = prose(words=24, seed=700)
+    rows = [(k, f"{passage} {prose(words=24, seed=800 + k)}") for k in range(12)]
+    found = line_dedup.remove_repeated_lines(spark, frame(spark, rows)).select("n_removed").collect()
+    assert not any(r.n_removed for r in found) and kept["near-lines"] == 12 and kept["line-pairs"] == 0
+
+
 # --- near duplicates -------------------------------------------------------------------------
 
 

@@ -7,9 +7,10 @@ make them equal. Only lines that share their first or their last half with anoth
 a single edit leaves one half alone. Longer lines emit marks: a few edits leave a long run of
 words alone, and the least hash in every window shorter than that run is the same in both.
 Lines with the same mark are compared with the earliest of them, those not close to it with the
-next, and so on for a few rounds, which settles small groups. In larger ones the lines still open
-meet all earlier ones that share one of their rarest runs of words, so that quoting a common
-passage pairs nothing. All candidates are held to the edit distance of the whole lines.
+next, and so on for a few rounds. Of the groups that then hold open lines, small ones are compared
+in full. In larger ones the lines still open meet all earlier ones that share one of their rarest
+runs of words, so that quoting a common passage pairs nothing. All candidates are held to the edit
+distance of the whole lines.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MARK = 5
 PLACE_BITS = 31
 #: Rounds in which lines with the same mark meet the earliest one left.
 ROUNDS = 4
+#: Most lines left of a group that are all compared with each other.
+SMALL = 16
 #: Words of the runs by which the last candidates are found.
 RUN = 3
 PLACE = ("doc_id", "text_hash", "line_no")
@@ -38,7 +41,9 @@ PLACE = ("doc_id", "text_hash", "line_no")
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """One row per line: ``doc_id, text_hash, line_no, text``."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    # The text is hashed before it is cut, not once for each of its lines.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    return texts.select("doc_id", "text_hash", F.posexplode("lines").alias("line_no", "text"))
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
@@ -87,55 +92,63 @@ def marks(words: Column) -> Column:
     n, side = F.size(words), MARK // 2
     window = F.ceil((WORDS_PER_EDIT - 1) * n / (n + WORDS_PER_EDIT)).cast("int") - 2 * side
     # A word's hash with its place in the low bits: the least one tells where it stands.
-    placed = F.transform(words, lambda w, i: F.shiftleft(F.shiftright(F.xxhash64(w), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))
+    place = F.lit((1 << PLACE_BITS) - 1).cast("long")
+    least = F.transform(words, lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i))
+    least = F.slice(least, side + 1, n - 2 * side)
 
-    def least(values: Column, first: Column | int, last: Column, steps: list) -> Column:
-        return F.transform(F.sequence(F.lit(first), last), lambda i: F.least(*[F.get(values, i + step) for step in steps]))
+    def least_of_two(values: Column, apart: Column) -> Column:
+        return bound(values, lambda v: F.zip_with(v, F.slice(v, apart + 1, n), lambda a, b: F.least(a, b)))
 
-    # Windows have 9 to 15 words, so four overlapping fours cover each.
-    fours = bound(placed, lambda h: least(h, side, n - side - 4, [0, 1, 2, 3]))
-    steps = F.struct((window - 8).alias("third"), (window - 4).alias("last"))
-    picked = bound(steps, lambda s: bound(fours, lambda f: least(f, 0, n - 2 * side - 4 - s["last"], [0, 4, s["third"], s["last"]])))
-    place = F.lit((1 << PLACE_BITS) - 1).cast("long")
-    return F.transform(F.array_distinct(picked), lambda h: F.xxhash64(F.slice(words, h.bitwiseAND(place).cast("int") + 1 - side, MARK)))
+    # Windows have 9 to 15 words, so two overlapping eights cover each.
+    for apart in (F.lit(1), F.lit(2), F.lit(4), window - 8):
+        least = least_of_two(least, apart)
+    picked = F.array_distinct(F.slice(least, 1, n - 2 * side - window + 1))
+    return F.transform(picked, lambda h: F.xxhash64(F.slice(words, h.bitwiseAND(place).cast("int") + 1 - side, MARK)))
 
 
 def word_codes(words: Column) -> Column:
     """One character per word, drawn by its hash from a million, so that string distance counts words."""
-    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000), 8, "0"))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(code, "000"))), "UTF-32")
+
+
+def word_bits(words: Column) -> Column:
+    """64 bits, of which every word flips one: an edit changes two at most.
+
+    Words with the same code flip the same bit.
+    """
+    flip = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(flip(w)))
 
 
 def variant_pairs(spark: SparkSession, words: DataFrame) -> DataFrame:
-    """Pairs ``line, earlier`` that may be one word apart, from ``line, place, words``."""
-    places = sized(words.select("line", "place"))
+    """Pairs ``line, earlier`` that may be one word apart, from ``line, words``."""
     variants = stored(spark, deletion_variants(words), "line-variants")
     # The same word replaced: all lines of a group are one word apart, so the earliest stands for it.
     cut = variants.filter("deleted > 0")
-    groups = cut.groupBy("variant", "deleted").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = cut.join(sized(stored(spark, groups, "variant-groups")), ["variant", "deleted"]).join(places, "line")
-    members = stored(spark, members, "variant-members")
-    first = members.groupBy("variant", "deleted").agg(F.min(F.struct("place", "line")).alias("first"))
-    replaced = members.join(first, ["variant", "deleted"]).filter(F.col("first.place") < F.col("place"))
-    pairs = replaced.select("line", F.col("first.line").alias("earlier"))
+    first = cut.groupBy("variant", "deleted").agg(F.min("line").alias("earlier"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    replaced = cut.join(sized(stored(spark, first, "variant-groups")), ["variant", "deleted"]).filter("earlier < line")
     # A word more: each shortened line equals one whole line at most.
     whole = variants.filter("deleted = 0").select("variant", F.col("line").alias("whole"))
-    longer = cut.select("variant", "line").join(sized(whole), "variant").join(places, "line")
-    longer = longer.select("whole", F.struct("place", "line").alias("longer"))
-    longer = longer.join(places, F.col("whole") == F.col("line")).select("longer", F.struct("place", "line").alias("whole"))
-    added = longer.select(F.greatest("longer", "whole").alias("later"), F.least("longer", "whole").alias("sooner"))
-    return pairs.union(added.select("later.line", "sooner.line")).distinct()
+    longer = cut.select("variant", "line").join(sized(whole), "variant")
+    return replaced.select("line", "earlier").union(longer.select(F.greatest("line", "whole"), F.least("line", "whole")))
+
 
+def within_bound(spark: SparkSession, pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``line`` of every pair ``line, earlier`` whose edit distance is within the bound.
 
-def within_bound(spark: SparkSession, pairs: DataFrame, codes: DataFrame) -> DataFrame:
-    """The ``line`` of every pair ``line, earlier`` whose edit distance is within the bound."""
-    pairs = stored(spark, pairs.select("line", "earlier").distinct(), "line-pairs")
+    Lengths and bits rule out most pairs before any line's codes are fetched.
+    """
+    edits = F.greatest(F.lit(1), F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int"))
+    brief = sized(words.select("line", "n", "bits"))
+    sooner = sized(words.select(F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("bits").alias("others")))
+    pairs = pairs.select("line", "earlier").distinct().join(brief, "line").join(sooner, "earlier").withColumn("edits", edits)
+    pairs = pairs.filter((F.abs(F.col("n") - F.col("m")) <= F.col("edits")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("others"))) <= 2 * F.col("edits")))
+    pairs = stored(spark, pairs.select("line", "earlier", "edits"), "line-pairs")
     wanted = pairs.select("earlier").distinct()
-    earlier = codes.select(F.col("line").alias("earlier"), F.col("codes").alias("earlier_codes")).join(sized(wanted), "earlier", "semi")
-    both = codes.select("line", "codes").join(sized(pairs), "line").join(earlier, "earlier")
-    longest = F.greatest(F.length("codes"), F.length("earlier_codes"))
-    both = both.withColumn("bound", F.greatest(F.lit(1), F.floor(longest / WORDS_PER_EDIT).cast("int")))
-    near = both.filter("levenshtein(codes, earlier_codes, bound) >= 0").select("line").distinct()
+    earlier = words.select(F.col("line").alias("earlier"), F.col("codes").alias("earlier_codes")).join(sized(wanted), "earlier", "semi")
+    both = words.select("line", "codes").join(sized(pairs), "line").join(earlier, "earlier")
+    near = both.filter("levenshtein(codes, earlier_codes, edits) >= 0").select("line").distinct()
     return stored(spark, near, "near-copies")
 
 
@@ -148,7 +161,7 @@ def rare_runs(spark: SparkSession, words: DataFrame) -> DataFrame:
     """
     # The last runs of a line are shorter. A run that a line repeats counts once.
     runs = bound(F.split("codes", ""), lambda c: F.transform(c, lambda w, i: F.xxhash64(w, *[F.get(c, i + k) for k in range(1, RUN)])))
-    runs = words.select("line", F.length("codes").alias("n"), F.array_distinct(runs).alias("runs"))
+    runs = words.select("line", "n", F.array_distinct(runs).alias("runs"))
     runs = runs.select("line", "n", F.size("runs").alias("held"), F.explode("runs").alias("run"))
     runs = stored(spark, runs, "line-runs")
     common = stored(spark, runs.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1"), "shared-runs")
@@ -164,57 +177,66 @@ def rare_runs(spark: SparkSession, words: DataFrame) -> DataFrame:
 
 
 def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The ``line`` hashes that have an earlier line within the edit bound."""
-    held = distinct.select("line", "n", F.explode("keys").alias("key"))
+    """The lines, as ``line, place``, that have an earlier line within the edit bound."""
+    held = distinct.select("line", "place", "n", F.explode("keys").alias("key"))
     # A line holds each of its keys once, so a key that comes twice is in two lines.
     common = held.groupBy("key").agg(F.count("*").alias("lines")).filter("lines > 1").select("key")
     held = stored(spark, held.join(sized(stored(spark, common, "shared-keys")), "key"), "lines-by-key")
-    chosen = stored(spark, distinct.select("line", "place").join(held.select("line").distinct(), "line", "semi"), "near-lines")
+    # From here on lines go by numbers that rise with their places, so the lesser of two is the earlier.
+    chosen = held.select(F.col("line").alias("hash"), "place").distinct().orderBy("place")
+    chosen = stored(spark, chosen.select(F.monotonically_increasing_id().alias("line"), "hash", "place"), "near-lines")
 
-    where = chosen.select("line", "place", "place.*")
-    wanted = where.select(F.struct("doc_id", "text_hash").alias("wanted")).distinct()
+    document = F.struct("place.doc_id", "place.text_hash").alias("document")
+    wanted = chosen.groupBy(document).agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
     wanted = stored(spark, wanted, "near-line-documents")
-    texts = docs.select("doc_id", "text").join(sized(wanted), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("wanted")), "semi")
-    found = text_lines(texts).select(F.struct(*PLACE).alias("at"), "text")
-    found = found.join(sized(chosen), F.col("place").eqNullSafe(F.col("at")))
-    found = found.select("line", "place", normal_words(F.col("text")).alias("words"))
-    short = F.when(F.size("words") < 2 * WORDS_PER_EDIT, F.col("words"))
-    words = stored(spark, found.select("line", "place", short.alias("words"), word_codes(F.col("words")).alias("codes")), "near-line-words")
+    texts = docs.select("doc_id", "text").join(sized(wanted, "wanted"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).eqNullSafe(F.col("document")))
+    found = bound(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get(lines, x["line_no"]).alias("text"))))
+    found = texts.select(F.explode(found).alias("found")).select("found.line", normal_words(F.col("found.text")).alias("words"))
+    n = F.size("words")
+    short = F.when(n < 2 * WORDS_PER_EDIT, F.col("words"))
+    words = found.select("line", n.alias("n"), short.alias("words"), word_codes(F.col("words")).alias("codes"), word_bits(F.col("words")).alias("bits"))
+    words = stored(spark, words, "near-line-words")
     if words.count() > chosen.count():  # rows that repeat an id and text give their lines again
         words = stored(spark, words.dropDuplicates(["line"]), "near-line-words")
 
     # Most near copies are close to the earliest line of like length with the same mark.
     # Lengths of near copies differ by 5% at most, so they are in the same band of 6% or in neighbours.
-    around = held.filter(F.col("n") >= LONG).join(sized(chosen), "line")
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(1.06)))
-    around = around.select("line", "place", "key", F.explode(F.array(*[F.struct((band + k).alias("band"), F.lit(k == 0).alias("own")) for k in (-1, 0, 1)])).alias("b"))
-    around = around.select("line", "place", "key", "b.*")
-    pairs = variant_pairs(spark, words.filter("words is not null").select("line", "place", "words"))
-    near, around = [within_bound(spark, pairs, words)], around.withColumn("near", F.lit(False))
+    groups = F.array(*[F.struct(F.xxhash64("key", band + k).alias("group"), F.lit(k == 0).alias("own")) for k in (-1, 0, 1)])
+    around = held.filter(F.col("n") >= LONG).select(F.col("line").alias("hash"), "n", "key").join(sized(chosen.select("line", "hash")), "hash")
+    around = around.select("line", F.explode(groups).alias("g")).select("line", "g.*", F.lit(False).alias("near"))
+    near = [within_bound(spark, variant_pairs(spark, words.filter("words is not null").select("line", "words")), words)]
+    is_open = F.max(F.col("own") & ~F.col("near")).alias("open")
     for _ in range(ROUNDS):
-        first = around.groupBy("key", "band").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("size"))
-        first = stored(spark, first.filter("size > 1"), "earliest-by-key")
-        others = around.join(sized(first), ["key", "band"]).filter(F.col("first.place") < F.col("place"))
-        pairs = others.filter("own and not near").select("line", F.col("first.line").alias("earlier"))
-        found = within_bound(spark, pairs, words)
+        first = around.groupBy("group").agg(F.min("line").alias("earlier"), F.count("*").alias("size"), is_open)
+        first = stored(spark, first.filter("size > 1 and open").drop("open"), "earliest-by-group")
+        others = around.join(sized(first), "group").filter("earlier < line")
+        found = within_bound(spark, others.filter("own and not near"), words)
         near.append(found)
         # Groups of two are settled now. Lines found near stay as partners of later ones.
-        others = others.filter("size > 2").select("line", "place", "key", "band", "own", "near")
+        others = others.filter("size > 2").select("line", "group", "own", "near")
         others = others.join(sized(found.withColumn("now", F.lit(True))), "line", "left")
         around = stored(spark, others.withColumn("near", F.col("near") | F.col("now").isNotNull()).drop("now"), "lines-left")
 
+    groups = around.groupBy("group").agg(F.count("*").alias("size"), is_open)
+    groups = stored(spark, groups.filter("size > 1 and open").drop("open"), "open-groups")
+    # In small groups every line still open meets all earlier ones.
+    small = around.join(sized(groups.filter(F.col("size") <= SMALL)), "group")
+    pairs = small.filter("own and not near").join(small.select("group", F.col("line").alias("earlier")), "group").filter("earlier < line")
+    near.append(within_bound(spark, pairs, words))
+
     # What is left of large groups meets by the rarest runs.
-    groups = around.groupBy("key", "band").agg(F.count("*").alias("size"), F.max(F.col("own") & ~F.col("near")).alias("open"))
-    groups = stored(spark, groups.filter("size > 1 and open").select("key", "band"), "open-keys")
-    unsettled = stored(spark, around.join(sized(groups), ["key", "band"], "semi").select("line", "place", "near").distinct(), "open-lines")
+    large = around.join(sized(groups.filter(F.col("size") > SMALL)), "group", "semi")
+    unsettled = stored(spark, large.select("line", "near").distinct(), "open-lines")
     runs = rare_runs(spark, words.join(sized(unsettled), "line", "semi")).join(sized(unsettled), "line")
-    runs = runs.select("line", "place", "near", "n", "runs", F.explode("runs").alias("run"))
-    sooner = runs.select(F.col("run").alias("met"), F.col("line").alias("earlier"), F.col("place").alias("sooner"), F.col("n").alias("m"), F.col("runs").alias("others"))
-    alike = (F.col("sooner") < F.col("place")) & (F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / WORDS_PER_EDIT)
+    runs = runs.select("line", "near", "n", "runs", F.explode("runs").alias("run"))
+    sooner = runs.select(F.col("run").alias("met"), F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("runs").alias("others"))
+    alike = (F.col("earlier") < F.col("line")) & (F.abs(F.col("n") - F.col("m")) <= F.greatest("n", "m") / WORDS_PER_EDIT)
     # Lines that share several runs meet by the first of them only.
     once = F.col("run") == F.get(F.array_intersect("runs", "others"), F.lit(0))
     pairs = runs.filter("not near").join(sooner, (F.col("run") == F.col("met")) & alike & once)
-    return reduce(DataFrame.union, near, within_bound(spark, pairs, words)).distinct()
+    near = stored(spark, reduce(DataFrame.union, [*near, within_bound(spark, pairs, words)]).distinct(), "near-copies")
+    return chosen.join(sized(near), "line", "semi").select(F.col("hash").alias("line"), "place")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 1) -> DataFrame:
@@ -238,8 +260,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     distinct = lines.groupBy("line").agg(first, F.count("*").alias("times"), F.max("n").alias("n"), F.any_value("keys").alias("keys"))
     distinct = stored(spark, distinct, "distinct-lines")
     near = near_repeats(spark, docs, distinct).withColumn("near", F.lit(True))
-    repeated = distinct.join(near, "line", "left").filter("times > 1 or near")
-    repeated = stored(spark, repeated.select("line", "place", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
+    # A line that is both repeated and a near copy comes twice here, which takes no more lines away.
+    repeated = distinct.filter("times > 1").select("line", "place", F.lit(False).alias("near")).union(near)
+    repeated = stored(spark, repeated, "repeated-lines")
 
     gone = lines.select(*PLACE, "line").join(repeated, "line").filter(F.col("near") | ~F.struct(*PLACE).eqNullSafe(F.col("place")))
     gone = gone.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("at"))
