@@ -316,6 +316,22 @@ def test_only_likely_near_copies_are_compared_word_by_word(spark, monkeypatch):
 # --- near duplicates -------------------------------------------------------------------------
 
 
+def test_only_lines_that_come_again_are_gathered(spark, monkeypatch):
+    gathered = []
+
+    def counted(spark, df, purpose, stored=line_dedup.stored):
+        found = stored(spark, df, purpose)
+        if purpose == "lines-held-often":
+            gathered.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rows = [(1, "one\ntwo\nthree"), (2, "four\nTwo!"), (3, "two\nfive")]
+    found = line_dedup.remove_repeated_lines(spark, frame(spark, rows)).select("row.doc_id", "text").collect()
+    assert {tuple(r) for r in found} == {(1, "one\ntwo\nthree"), (2, "four"), (3, "five")}
+    assert gathered == [1]
+
+
 def test_near_duplicate_classes_match_brute_force(spark, odd_rows):
     rows = list(odd_rows)
     for k in range(6):

@@ -106,19 +106,19 @@ def marks(words: Column) -> Column:
     return F.transform(picked, lambda h: F.xxhash64(F.slice(words, h.bitwiseAND(place).cast("int") + 1 - side, MARK)))
 
 
-def word_codes(words: Column) -> Column:
+def word_codes(hashes: Column) -> Column:
     """One character per word, drawn by its hash from a million, so that string distance counts words."""
-    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
+    code = F.transform(hashes, lambda h: F.hex(F.pmod(h, F.lit(0xF0000)) + 0x10000))
     return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(code, "000"))), "UTF-32")
 
 
-def word_bits(words: Column) -> Column:
-    """64 bits, of which every word flips one: an edit changes two at most.
+def word_bits(hashes: Column) -> Column:
+    """64 bits, of which every word's hash flips one: an edit changes two at most.
 
     Words with the same code flip the same bit.
     """
-    flip = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(flip(w)))
+    flip = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flip(h)))
 
 
 def variant_pairs(spark: SparkSession, words: DataFrame) -> DataFrame:
@@ -194,7 +194,8 @@ def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> D
     found = texts.select(F.explode(found).alias("found")).select("found.line", normal_words(F.col("found.text")).alias("words"))
     n = F.size("words")
     short = F.when(n < 2 * WORDS_PER_EDIT, F.col("words"))
-    words = found.select("line", n.alias("n"), short.alias("words"), word_codes(F.col("words")).alias("codes"), word_bits(F.col("words")).alias("bits"))
+    found = found.select("line", n.alias("n"), short.alias("words"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    words = found.select("line", "n", "words", word_codes(F.col("hashes")).alias("codes"), word_bits(F.col("hashes")).alias("bits"))
     words = stored(spark, words, "near-line-words")
     if words.count() > chosen.count():  # rows that repeat an id and text give their lines again
         words = stored(spark, words.dropDuplicates(["line"]), "near-line-words")
@@ -256,9 +257,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     lines = lines.select(*PLACE, n.alias("n"), F.xxhash64("words").alias("line"), F.array_distinct(keys).alias("keys"))
     lines = stored(spark, lines, "lines").filter(F.col("n") >= min_words)
 
+    # Most lines come once. Only the others are gathered with their places and keys.
+    often = lines.groupBy("line").agg(F.count("*").alias("times")).filter("times > 1").select("line")
+    often = sized(stored(spark, often, "lines-held-often"))
+    once = lines.join(often, "line", "anti").select("line", F.struct(*PLACE).alias("place"), F.lit(1).alias("times"), "n", "keys")
     first = F.min(F.struct(*PLACE)).alias("place")
-    distinct = lines.groupBy("line").agg(first, F.count("*").alias("times"), F.max("n").alias("n"), F.any_value("keys").alias("keys"))
-    distinct = stored(spark, distinct, "distinct-lines")
+    gathered = lines.join(often, "line", "semi").groupBy("line")
+    gathered = gathered.agg(first, F.count("*").alias("times"), F.max("n").alias("n"), F.any_value("keys").alias("keys"))
+    distinct = stored(spark, once.union(gathered), "distinct-lines")
     near = near_repeats(spark, docs, distinct).withColumn("near", F.lit(True))
     # A line that is both repeated and a near copy comes twice here, which takes no more lines away.
     repeated = distinct.filter("times > 1").select("line", "place", F.lit(False).alias("near")).union(near)
