@@ -316,6 +316,23 @@ def test_only_likely_near_copies_are_compared_word_by_word(spark, monkeypatch):
 # --- near duplicates -------------------------------------------------------------------------
 
 
+def test_lines_are_broadcast_once_to_compare_pairs(spark, monkeypatch):
+    plans = []
+
+    def planned(spark, df, purpose, stored=line_dedup.stored):
+        if purpose == "line-pairs":
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(spark, df, purpose)
+
+    monkeypatch.setattr(line_dedup, "stored", planned)
+    lines = [(i, 6, 0, "abcdef"[:5] + "xyz"[i]) for i in range(3)]
+    words = line_dedup.stored(spark, spark.createDataFrame(lines, "line long, n int, bits long, codes string"), "words")
+    pairs = line_dedup.stored(spark, spark.createDataFrame([(1, 0), (2, 0), (2, 1)], "line long, earlier long"), "pairs")
+    assert sorted(r.line for r in line_dedup.within_bound(spark, pairs, words).collect()) == [1, 2]
+    assert "ReusedExchange" in plans[0]
+
+
 def test_only_lines_that_come_again_are_gathered(spark, monkeypatch):
     gathered = []
 

@@ -34,6 +34,8 @@ PLACE_BITS = 31
 ROUNDS = 4
 #: Most lines left of a group that are all compared with each other.
 SMALL = 16
+#: Most groups that are broadcast. The driver holds every broadcast, and a shuffle of such narrow rows costs little.
+FEW = 250_000
 #: Words of the runs by which the last candidates are found.
 RUN = 3
 PLACE = ("doc_id", "text_hash", "line_no")
@@ -140,9 +142,11 @@ def within_bound(spark: SparkSession, pairs: DataFrame, words: DataFrame) -> Dat
     Lengths and bits rule out most pairs before any line's codes are fetched.
     """
     edits = F.greatest(F.lit(1), F.floor(F.greatest("n", "m") / WORDS_PER_EDIT).cast("int"))
+    # Both lines of a pair are looked up in the same columns, so that one broadcast serves both joins.
     brief = sized(words.select("line", "n", "bits"))
-    sooner = sized(words.select(F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("bits").alias("others")))
-    pairs = pairs.select("line", "earlier").distinct().join(brief, "line").join(sooner, "earlier").withColumn("edits", edits)
+    pairs = pairs.select("line", "earlier").distinct().join(brief, "line")
+    pairs = pairs.select(F.col("line").alias("later"), F.col("earlier").alias("line"), F.col("n").alias("m"), F.col("bits").alias("others"))
+    pairs = pairs.join(brief, "line").withColumnsRenamed({"line": "earlier", "later": "line"}).withColumn("edits", edits)
     pairs = pairs.filter((F.abs(F.col("n") - F.col("m")) <= F.col("edits")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("others"))) <= 2 * F.col("edits")))
     pairs = stored(spark, pairs.select("line", "earlier", "edits"), "line-pairs")
     wanted = pairs.select("earlier").distinct()
@@ -211,7 +215,7 @@ def near_repeats(spark: SparkSession, docs: DataFrame, distinct: DataFrame) -> D
     for _ in range(ROUNDS):
         first = around.groupBy("group").agg(F.min("line").alias("earlier"), F.count("*").alias("size"), is_open)
         first = stored(spark, first.filter("size > 1 and open").drop("open"), "earliest-by-group")
-        others = around.join(sized(first), "group").filter("earlier < line")
+        others = around.join(sized(first, most=FEW), "group").filter("earlier < line")
         found = within_bound(spark, others.filter("own and not near"), words)
         near.append(found)
         # Groups of two are settled now. Lines found near stay as partners of later ones.
