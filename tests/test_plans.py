@@ -76,3 +76,11 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, folder, query):
     """A task that reads a file's part holds none of its groups."""
     text = plan(query(spark, folder))
     assert "Aggregate" not in text[text.rindex("REPARTITION_BY_NUM"):]
+
+
+def test_lines_are_dealt_out_raw_to_find_repeats(spark, folder, monkeypatch):
+    """Facts with their line are wider; the one shuffle also serves the groups."""
+    monkeypatch.setattr("viewlens.sources.tables.ROWS_A_TASK", 10_000)
+    text = plan(pageviews.repeated_lines(spark, folder))
+    assert text.count("Exchange") == 1 and "AS page" in text
+    assert "AS page" not in text[text.index("REPARTITION_BY_NUM"):]

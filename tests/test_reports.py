@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlens.operators import coverage, panels, traffic
 from viewlens.operators import timeseries as ts
 from viewlens.operators.facts import to_facts
-from viewlens.plans import jobs
+from viewlens.plans import jobs, pageviews
 from viewlens.sources.schemas import METRIC_SAMPLES
 
 START = dt.datetime(2025, 3, 1)
@@ -53,6 +53,16 @@ def test_late_dumps_move_pages_in_the_ranking(spark):
     assert traffic.ranking_revision(totals.limit(0), 2).count() == 0
 
 
+def test_repeated_lines_with_odd_rows(spark, tmp_path):
+    rows = [(0, "fr A 1 0"), (0, "fr A 1 0"), (0, "fr A 2 0"), (0, "fr A x 0"), (1, "fr A 1 0"), (1, "fr  3 0"), (1, "fr  3 0"),
+            (1, "fr B"), (1, "fr B"), (1, ""), (1, ""), (1, None), (1, None)]
+    lines(spark, *rows).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    assert tuples(pageviews.repeated_lines(spark, str(tmp_path))) == [
+        ("2025-03", "pageviews-20250301-000000.gz", "fr", "A", 3, 2, 4),
+        ("2025-03", "pageviews-20250301-010000.gz", "fr", "", 2, 1, 6),
+    ]
+
+
 def test_first_landed_copy_of_a_dump_counts(spark):
     landed = lines(
         spark, ("2025-04", 0, 1, "fr A 1 0"), ("2025-03", 0, 2, "fr A 5 0"), ("2025-03", 0, 2, "fr B 5 0"),

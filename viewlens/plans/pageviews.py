Shuffle raw lines instead of parsed facts (repeated_lines)

Symptom: repeated_lines spilled its whole shuffle to disk while it dealt lines out to tasks.
Evidence: Spark's event log over 55.8 million lines (128 MB splits, 8 cores, 7.2 GB heap) showed 2561 MB spilled in the stage that writes the shuffle. Each row carried the raw line and the project, title and count parsed from it.
Fix: Deal out the raw lines by the project and title in them, and parse them after the shuffle. The groups still need no other shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 914 s, shuffle 3.74 -> 2.05 GB, spill 2.90 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 1107 -> 772 MB; at 6 GB of input CPU 4364 -> 4123 s, shuffle 24.38 -> 13.08 GB, spill 23.50 -> 0.00 GB, read 4.96 -> 4.96 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1141 -> 805 MB; with hot keys, at 1 GB of input CPU 911 -> 894 s, shuffle 3.74 -> 2.05 GB, spill 2.90 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1107 -> 772 MB.

@@ -7,6 +7,7 @@ at the Parquet scan, and aggregates with partial sums before its single shuffle.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.functions.parsing import token, tokens
 from viewlens.functions.rules import FRENCH_PROJECTS
 from viewlens.operators import coverage, facts as fx, sketches, traffic
 from viewlens.sources.storage import kept, new_work_dir, shared_dir
@@ -94,8 +95,10 @@ def hour_coverage(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MON
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project and title pairs on several lines of one file, all folders."""
     lines = lines_of(spark, tables_dir)
-    facts = fx.to_facts(lines, keep=["value"])
-    return traffic.repeated_lines(spread(facts, lines.count(), "month_dir", "file_name", "project", "page"))
+    # A fact repeats the text of its line, so lines are dealt out raw and parsed where they arrive.
+    parts = tokens(F.col("value"))
+    dealt = spread(lines, lines.count(), "month_dir", "file_name", token(parts, 0), token(parts, 1))
+    return traffic.repeated_lines(fx.to_facts(dealt, keep=["value"]))
 
 
 def title_variants(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
